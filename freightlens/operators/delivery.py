@@ -14,7 +14,7 @@ from freightlens.operators.routes import with_known_route
 DELIVERED = "delivered"
 
 
-def _delivered(shipments: DataFrame) -> DataFrame:
+def delivered_with_actual(shipments: DataFrame) -> DataFrame:
     """Delivered shipments with a valid actual date not before the shipment date."""
     s = shipments.filter(F.col("shipment_status") == DELIVERED).withColumn("actual", parse_date("actual_delivery"))
     return s.filter(F.col("actual").isNotNull() & (F.col("actual") >= F.col("shipment_date")))
@@ -28,7 +28,7 @@ def on_time_delivery(shipments: DataFrame) -> DataFrame:
     One row per shipment month: ``month, total_delivered, on_time, late,
     on_time_pct``.
     """
-    kept = _delivered(shipments.filter(F.col("estimated_delivery").isNotNull()))
+    kept = delivered_with_actual(shipments.filter(F.col("estimated_delivery").isNotNull()))
     by_month = kept.groupBy(month_start("shipment_date").alias("month")).agg(
         F.count(F.lit(1)).alias("total_delivered"),
         F.count_if(F.col("actual") <= F.col("estimated_delivery")).alias("on_time"),
@@ -50,7 +50,7 @@ def delivery_time_by_route(shipments: DataFrame, warehouses: DataFrame, order_sh
     shipment, so a shipment with many links is one weighted row, and days are
     reduced to a frequency table before the exact mean and median.
     """
-    kept = _delivered(shipments.filter(F.col("carrier").isNotNull()))
+    kept = delivered_with_actual(shipments.filter(F.col("carrier").isNotNull()))
     routed = with_known_route(kept, warehouses)
     links = order_shipments.groupBy("shipment_id").agg(F.count(F.lit(1)).alias("links"))
     keys = ["carrier", "route_type", "origin_region", "dest_region"]

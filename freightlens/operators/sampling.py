@@ -31,6 +31,11 @@ DEFAULT_CARRIER_WEIGHTS = {
 }
 
 
+def _marked(df: DataFrame, hit, mark: str | None) -> DataFrame:
+    """Optionally record which rows an injector chose, as boolean column ``mark``."""
+    return df.withColumn(mark, F.coalesce(hit, F.lit(False))) if mark else df
+
+
 def assign_weighted(df: DataFrame, key: str, choices: dict[str, float] | None = None, seed: int = 42, name: str = "assigned", salt: str = "assign_weighted") -> DataFrame:
     """Add ``name``: one of ``choices`` per row, with replacement, in proportion to weight."""
     c = DEFAULT_CARRIER_WEIGHTS if choices is None else choices
@@ -101,7 +106,7 @@ def draw_by_group(df: DataFrame, key: str, group: str, params: dict[str, tuple],
     return df.withColumn(name, expr)
 
 
-def inject_nulls(df: DataFrame, key: str, column: str, rate: str = "0.04", seed: int = 42, exact: bool = True) -> DataFrame:
+def inject_nulls(df: DataFrame, key: str, column: str, rate: str = "0.04", seed: int = 42, exact: bool = True, mark: str | None = None) -> DataFrame:
     """Set ``column`` to NULL on exactly ``floor(n·rate)`` rows (or each row with chance ``rate``)."""
     salt = f"inject_nulls:{column}"
     if exact:
@@ -109,10 +114,10 @@ def inject_nulls(df: DataFrame, key: str, column: str, rate: str = "0.04", seed:
     else:
         hit = uniform(seed, salt, key) < F.lit(float(rate))
     dtype = df.schema[column].dataType
-    return df.withColumn(column, F.when(hit, F.lit(None).cast(dtype)).otherwise(F.col(column)))
+    return _marked(df, hit, mark).withColumn(column, F.when(hit, F.lit(None).cast(dtype)).otherwise(F.col(column)))
 
 
-def inject_duplicate_keys(df: DataFrame, key: str, column: str, rate: str = "0.005", seed: int = 42) -> DataFrame:
+def inject_duplicate_keys(df: DataFrame, key: str, column: str, rate: str = "0.005", seed: int = 42, mark: str | None = None) -> DataFrame:
     """Copy ``column`` from ``floor(n·rate)`` donor rows onto as many distinct other rows.
 
     The ``2k`` rows with the smallest hashes are numbered by a distributed
@@ -126,29 +131,29 @@ def inject_duplicate_keys(df: DataFrame, key: str, column: str, rate: str = "0.0
     donors = numbered.filter(F.col("_no") <= k).select((F.col("_no") + k).alias("_no"), F.col(column).alias("_donated"))
     recipients = numbered.filter(F.col("_no") > k).select(F.col(key).alias("_rk"), "_no")
     moves = recipients.join(donors, "_no").select("_rk", "_donated")
-    out = df.join(moves, df[key] == moves["_rk"], "left")
+    out = _marked(df.join(moves, df[key] == moves["_rk"], "left"), F.col("_rk").isNotNull(), mark)
     return out.withColumn(column, F.when(F.col("_rk").isNotNull(), F.col("_donated")).otherwise(F.col(column))).drop("_rk", "_donated")
 
 
-def inject_orphans(df: DataFrame, key: str, column: str, parents: DataFrame, parent_key: str, rate: str = "0.09", seed: int = 42, span: int = 4999) -> DataFrame:
+def inject_orphans(df: DataFrame, key: str, column: str, parents: DataFrame, parent_key: str, rate: str = "0.09", seed: int = 42, span: int = 4999, mark: str | None = None) -> DataFrame:
     """Point exactly ``floor(n·rate)`` foreign keys at ids 1..``span`` above the parents' maximum."""
     salt = f"inject_orphans:{column}"
     top = parents.agg(F.max(parent_key)).scalar()
     hit = choose(df, key, seed, salt, share_of(count_of(df), rate))
     orphan = top + uniform_int(1, span, seed, salt + ":id", key)
     dtype = df.schema[column].dataType
-    return df.withColumn(column, F.when(hit, orphan.cast(dtype)).otherwise(F.col(column)))
+    return _marked(df, hit, mark).withColumn(column, F.when(hit, orphan.cast(dtype)).otherwise(F.col(column)))
 
 
-def inject_backdated(df: DataFrame, key: str, column: str, anchor: str, rate: str = "0.05", seed: int = 42, max_days: int = 9) -> DataFrame:
+def inject_backdated(df: DataFrame, key: str, column: str, anchor: str, rate: str = "0.05", seed: int = 42, max_days: int = 9, mark: str | None = None) -> DataFrame:
     """Move exactly ``floor(n·rate)`` date texts to 1..``max_days`` days before ``anchor``."""
     salt = f"inject_backdated:{column}"
     hit = choose(df, key, seed, salt, share_of(count_of(df), rate))
     moved = format_date(F.date_sub(F.col(anchor), uniform_int(1, max_days, seed, salt + ":days", key).cast("int")))
-    return df.withColumn(column, F.when(hit, moved).otherwise(F.col(column)))
+    return _marked(df, hit, mark).withColumn(column, F.when(hit, moved).otherwise(F.col(column)))
 
 
-def inject_negatives(df: DataFrame, key: str, column: str, rate: str = "0.03", seed: int = 42) -> DataFrame:
+def inject_negatives(df: DataFrame, key: str, column: str, rate: str = "0.03", seed: int = 42, mark: str | None = None) -> DataFrame:
     """Leave exactly ``floor(n·rate)`` negatives among the known values of ``column``.
 
     With ``c`` negatives now and target ``k``: if ``c < k``, ``k - c``
@@ -170,7 +175,7 @@ def inject_negatives(df: DataFrame, key: str, column: str, rate: str = "0.03", s
         .when(make_pos, uniform_int(1, 99, seed, salt + ":value", key))
         .otherwise(v)
     )
-    return df.withColumn(column, new.cast(dtype))
+    return _marked(df, make_neg | make_pos, mark).withColumn(column, new.cast(dtype))
 
 
 def drop_children(children: DataFrame, parent_key: str, rate: str = "0.15", seed: int = 42) -> DataFrame:
