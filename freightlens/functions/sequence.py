@@ -1,15 +1,20 @@
 """Gap-free global sequence numbers in a total order.
 
 ``row_number()`` over an unpartitioned window sorts the whole table in one
-task.  Instead the table is range-partitioned on the full ordering key (so a
-hot value of the leading column still spreads over several partitions), each
-partition is sorted locally, and a row's number is the count of rows in all
-earlier partitions plus its position inside its own.  Partition sizes form a
-small table (one row per partition) whose running sum gives the offsets,
-attached back by partition id as a broadcast.
-
-The ordering must be total (end it with a unique key) so that recomputation
-after a lost executor yields the same numbers.
+task.  Instead rows are split into contiguous buckets of the ordering key,
+counted per bucket, and numbered inside their bucket; a row's number is the
+size of all earlier buckets plus its rank in its own.
+
+Bucket bounds come from a sorted sample of the *full* composite key, taken
+once and fixed as literals, so a hot value of the leading column still
+spreads over several buckets, and every evaluation of the plan (including
+the recomputation of a lost partition) assigns the same buckets and numbers.
+A row finds its bucket by a binary search written as nested ``CASE``
+expressions, which whole-stage code generation compiles.
+
+The key must be total (end it with a unique column).  Keys sort ascending
+with NULL first; pass ``[c.isNull(), c]`` for NULL last and a negated value
+for descending order.
 """
 
 from __future__ import annotations
@@ -17,30 +22,64 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LOW_BITS = (1 << 33) - 1
+# Sample points drawn per bucket when choosing bounds.
+SAMPLE_PER_BUCKET = 20
 
 
-def _partitions(df: DataFrame, partitions: int | None) -> int:
-    if partitions:
-        return int(partitions)
-    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200"))
+def _buckets(df: DataFrame, buckets: int | None) -> int:
+    if buckets:
+        return max(1, int(buckets))
+    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
 
 
-def with_sequence(df: DataFrame, order: list[Column], name: str = "seq", start: int = 1, partitions: int | None = None) -> DataFrame:
-    """Add ``name``: position in ``order`` from ``start``, with no gaps."""
-    n = _partitions(df, partitions)
-    placed = (
-        df.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(LOW_BITS)))
-    )
-    sizes = placed.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
-    offsets = sizes.withColumn(
-        "_offset",
+def _literal(value, dtype) -> Column:
+    return F.lit(value).cast(dtype)
+
+
+def _bound_structs(keyed: DataFrame, buckets: int, seed: int) -> list[Column]:
+    total = keyed.count()
+    if total == 0 or buckets == 1:
+        return []
+    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
+    sample = keyed.select("_sq_key").sample(False, fraction, seed).orderBy("_sq_key").collect()
+    if not sample:
+        return []
+    fields = keyed.schema["_sq_key"].dataType.fields
+    step = len(sample) / buckets
+    picked, seen = [], set()
+    for i in range(1, buckets):
+        row = sample[min(len(sample) - 1, int(i * step))]["_sq_key"]
+        marker = tuple(row)
+        if marker in seen:
+            continue
+        seen.add(marker)
+        picked.append(F.struct(*[_literal(row[j], f.dataType).alias(f.name) for j, f in enumerate(fields)]))
+    return picked
+
+
+def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
+    """Number of bounds in ``bounds[lo:hi]`` that are <= key (bounds ascending)."""
+    if lo >= hi:
+        return F.lit(lo)
+    mid = (lo + hi) // 2
+    return F.when(bounds[mid] <= key, _search(key, bounds, mid + 1, hi)).otherwise(_search(key, bounds, lo, mid))
+
+
+def with_sequence(df: DataFrame, keys: list[Column], name: str = "seq", start: int = 1, buckets: int | None = None, seed: int = 17) -> DataFrame:
+    """Add ``name``: position of the row in ascending ``keys`` order, from ``start``, no gaps."""
+    b = _buckets(df, buckets)
+    key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
+    keyed = df.withColumn("_sq_key", key)
+    bounds = _bound_structs(keyed, b, seed)
+    placed = keyed.withColumn("_sq_bucket", _search(F.col("_sq_key"), bounds, 0, len(bounds)))
+    sizes = placed.groupBy("_sq_bucket").agg(F.count(F.lit(1)).alias("_sq_size"))
+    offsets = sizes.select(
+        "_sq_bucket",
         F.coalesce(
-            F.sum("_size").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ),
-    ).select("_part", "_offset")
-    numbered = placed.join(F.broadcast(offsets), "_part")
-    return numbered.withColumn(name, F.col("_offset") + F.col("_pos") + F.lit(start)).drop("_part", "_pos", "_offset")
+            F.sum("_sq_size").over(Window.orderBy("_sq_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
+        ).alias("_sq_offset"),
+    )
+    ranked = placed.join(F.broadcast(offsets), "_sq_bucket").withColumn(
+        "_sq_rank", F.row_number().over(Window.partitionBy("_sq_bucket").orderBy("_sq_key"))
+    )
+    return ranked.withColumn(name, F.col("_sq_offset") + F.col("_sq_rank") + F.lit(start - 1)).drop("_sq_bucket", "_sq_offset", "_sq_rank", "_sq_key")

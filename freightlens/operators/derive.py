@@ -188,7 +188,7 @@ def link_by_rank(orders: DataFrame, shipments: DataFrame, statuses: tuple[str, .
 def assign_sequence(delivery_events: DataFrame) -> DataFrame:
     """``(event_id, seq)``: gap-free numbers by shipment, parsed time (unparseable last), event id."""
     e = distinct_events(delivery_events, "shipment_id", "event_timestamp").withColumn("_t", parse_timestamp("event_timestamp"))
-    order = [F.col("shipment_id").asc(), F.col("_t").asc_nulls_last(), F.col("event_id").asc()]
+    order = [F.col("shipment_id"), F.col("_t").isNull(), F.col("_t"), F.col("event_id")]
     return with_sequence(e, order, "seq").select("event_id", "seq")
 
 

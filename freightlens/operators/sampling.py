@@ -61,7 +61,7 @@ def allocate_total(df: DataFrame, key: str, weight: str, total: int, minimum: in
     base = F.when(wsum > 0, ((share - rem) / safe).cast(WIDE)).otherwise(F.lit(0).cast(WIDE))
     parts = df.withColumn("_base", base).withColumn("_rem", rem)
     leftover = (rest - parts.agg(F.sum("_base")).scalar()).cast("long")
-    ranked = with_sequence(parts, [F.col("_rem").desc(), F.col(key).asc()], "_rank")
+    ranked = with_sequence(parts, [-F.col("_rem"), F.col(key)], "_rank")
     extra = F.when((wsum > 0) & (F.col("_rank") <= leftover), 1).otherwise(0)
     return ranked.withColumn(name, (F.lit(int(minimum)) + F.col("_base") + extra).cast("long")).drop("_base", "_rem", "_rank")
 
