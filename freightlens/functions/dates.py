@@ -26,7 +26,7 @@ def parse_date(text: Column | str) -> Column:
     """``DATE`` for text that is exactly a real ``yyyy-MM-dd`` date, else NULL."""
     t = _col(text)
     shaped = (F.length(t) == 10) & t.rlike(DATE_PATTERN)
-    return F.when(shaped, F.try_to_date(t, "yyyy-MM-dd"))
+    return F.when(shaped, t.try_cast("date"))
 
 
 def parse_timestamp(text: Column | str) -> Column:
@@ -37,7 +37,7 @@ def parse_timestamp(text: Column | str) -> Column:
     """
     t = _col(text)
     shaped = (F.length(t) == 19) & t.rlike(TIMESTAMP_PATTERN)
-    day = F.try_to_date(F.substring(t, 1, 10), "yyyy-MM-dd")
+    day = F.substring(t, 1, 10).try_cast("date")
     stamp = F.try_make_timestamp_ntz(
         F.year(day),
         F.month(day),

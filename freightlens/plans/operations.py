@@ -16,7 +16,7 @@ from freightlens import schemas
 from freightlens.operators import approx, derive, parsing, quality, sampling, validation
 from freightlens.plans import quality as quality_jobs
 from freightlens.plans import reports as report_jobs
-from freightlens.session import fresh_dir
+from freightlens.session import fresh_dir, parallel
 from freightlens.sources import snapshots
 from freightlens.sources.constraints import check_all
 from freightlens.sources import csv
@@ -101,12 +101,14 @@ def publish_analysis_reports(spark: SparkSession, root: str, out_dir: str | None
     Returns ``report, kind, rows, path`` per report.
     """
     out = (out_dir or fresh_dir(spark, "analysis_reports")).rstrip("/")
-    rows = []
-    for kind, names, module in (("business", BUSINESS_REPORTS, report_jobs), ("quality", QUALITY_REPORTS, quality_jobs)):
-        for name in names:
-            path = f"{out}/{name}"
-            getattr(module, name)(spark, root).write.mode("overwrite").parquet(path)
-            rows.append((name, kind, spark.read.parquet(path).count(), path))
+    work = [(name, kind, module) for kind, names, module in (("business", BUSINESS_REPORTS, report_jobs), ("quality", QUALITY_REPORTS, quality_jobs)) for name in names]
+
+    def publish(name: str, kind: str, module):
+        path = f"{out}/{name}"
+        getattr(module, name)(spark, root).write.mode("overwrite").parquet(path)
+        return (name, kind, spark.read.parquet(path).count(), path)
+
+    rows = parallel(spark, [lambda n=n, k=k, m=m: publish(n, k, m) for n, k, m in work])
     return spark.createDataFrame(rows, "report string, kind string, rows bigint, path string")
 
 
@@ -134,8 +136,13 @@ def run_quality_gate(spark: SparkSession, root: str, out_dir: str | None = None,
     """
     out = (out_dir or fresh_dir(spark, "quality_run")).rstrip("/")
     run = quality_run(spark, root, expected)
-    run.gate.write.mode("overwrite").parquet(f"{out}/gate")
-    run.reconcile.write.mode("overwrite").parquet(f"{out}/reconcile")
+    parallel(
+        spark,
+        [
+            lambda: run.gate.write.mode("overwrite").parquet(f"{out}/gate"),
+            lambda: run.reconcile.write.mode("overwrite").parquet(f"{out}/reconcile"),
+        ],
+    )
     spark.read.parquet(f"{out}/gate").transform(validation.quality_gate_summary).write.mode("overwrite").parquet(f"{out}/summary")
     return spark.read.parquet(f"{out}/gate")
 
@@ -205,10 +212,8 @@ def defect_injection_audit(spark: SparkSession, root: str, seed: int = AUDIT_SEE
             quality.dq_missing_events(shipments, e1).select(F.col("missing_count").alias("c")),
         ),
     ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
-    return out
+    collected = parallel(spark, [lambda r=r: r.first() for r in rows])
+    return spark.createDataFrame([tuple(r) for r in collected], "defect string, planted bigint, detected_before bigint, detected_after bigint")
 
 
 def approx_order_count_percentiles(spark: SparkSession, root: str) -> DataFrame:

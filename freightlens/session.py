@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +33,21 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unused folder path under the checkpoint root."""
     return f"{checkpoint_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
+
+
+# Session setting: how many independent Spark jobs a multi-table job submits at once.
+PARALLEL_JOBS_CONF = "freightlens.parallelJobs"
+
+
+def parallel(spark: SparkSession, tasks: list[Callable[[], object]]) -> list[object]:
+    """Run independent Spark actions from a few driver threads; results in task order.
+
+    Each task is small next to the cluster (one table or one report), so
+    submitting several at once keeps executors busy while one job waits on a
+    small stage.  The scheduler interleaves their tasks; failures propagate.
+    """
+    workers = int(spark.conf.get(PARALLEL_JOBS_CONF, "4"))
+    if workers <= 1 or len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(workers, len(tasks))) as pool:
+        return [f.result() for f in [pool.submit(t) for t in tasks]]

@@ -14,6 +14,7 @@ from freightlens import schemas
 from freightlens.schemas import TableSpec
 from freightlens.sources.constraints import violation_columns
 from freightlens.sources.csv import bind, declared_columns, read_csv_text, repair_integer_text, typed_columns, write_csv_table
+from freightlens.session import parallel
 from freightlens.tables import table_path
 
 LOADED = "LOADED"
@@ -63,22 +64,22 @@ def load_dataset(spark: SparkSession, source_dir: str, target_dir: str, specs: t
     missing folder loads an empty table.  Returns ``table_name, rows_read,
     rows_loaded, status`` per table plus a ``TOTAL`` row.
     """
-    results = []
-    for spec in specs:
+
+    def one(spec: TableSpec) -> tuple:
         loaded = load_table(spark, source_dir, spec)
         target = table_path(target_dir, spec.name)
         if loaded is None:
             spark.createDataFrame([], spec.schema).write.mode("overwrite").parquet(target)
-            results.append((spec.report_name, 0, 0, LOADED))
-            continue
+            return (spec.report_name, 0, 0, LOADED)
         typed, checks = loaded
         c = checks.first()
         bad = c.key_violations + c.not_null_violations + c.length_violations + c.type_violations
         if bad:
-            results.append((spec.report_name, int(c.rows), 0, REJECTED))
-            continue
+            return (spec.report_name, int(c.rows), 0, REJECTED)
         typed.write.mode("overwrite").parquet(target)
-        results.append((spec.report_name, int(c.rows), int(c.rows), LOADED))
+        return (spec.report_name, int(c.rows), int(c.rows), LOADED)
+
+    results = parallel(spark, [lambda s=s: one(s) for s in specs])
     total = ("TOTAL", sum(r[1] for r in results), sum(r[2] for r in results), None)
     return spark.createDataFrame(results + [total], "table_name string, rows_read bigint, rows_loaded bigint, status string")
 
@@ -86,11 +87,11 @@ def load_dataset(spark: SparkSession, source_dir: str, target_dir: str, specs: t
 def export_dataset(tables: dict[str, DataFrame], out_dir: str, specs: tuple[TableSpec, ...] = schemas.TABLES) -> DataFrame:
     """Write each table as a CSV folder (overwrite) and report rows written per folder."""
     spark = next(iter(tables.values())).sparkSession
-    results = []
-    for spec in specs:
-        if spec.name not in tables:
-            continue
+
+    def one(spec: TableSpec) -> tuple:
         df = tables[spec.name]
         write_csv_table(df, f"{out_dir.rstrip('/')}/{spec.report_name}", mode="overwrite")
-        results.append((spec.report_name, int(df.count())))
+        return (spec.report_name, int(df.count()))
+
+    results = parallel(spark, [lambda s=s: one(s) for s in specs if s.name in tables])
     return spark.createDataFrame(results, "table_name string, rows_written bigint")
