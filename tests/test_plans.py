@@ -26,8 +26,12 @@ def test_plan_has_no_python_and_no_pairwise_join(spark, data_dir, name):
         assert bad not in text, (name, bad)
 
 
+def formatted(spark, df) -> str:
+    return spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+
+
 def test_scan_prunes_columns_and_pushes_filters(spark, data_dir):
     df = job("on_time_delivery")(spark, os.path.join(data_dir, "sf0.001"))
-    text = plan_text(df)
-    assert "PushedFilters: [IsNotNull(shipment_status), EqualTo(shipment_status,delivered)" in text.replace("\n", " ") or "EqualTo(shipment_status,delivered)" in text
+    text = formatted(spark, df)
+    assert "EqualTo(shipment_status,delivered)" in text and "IsNotNull(estimated_delivery)" in text
     assert "ReadSchema: struct<shipment_date:date,estimated_delivery:date,actual_delivery:string,shipment_status:string>" in text
