@@ -1,23 +1,24 @@
 """Choosing exactly ``k`` rows by keyed hash, without a global sort.
 
 Rows are ordered by ``(hash(seed, salt, key), key)``; the chosen rows are the
-``k`` smallest.  The ``k``-th smallest pair is found in three distributed
-steps, none of which moves a table through one task:
+``k`` smallest.  The ``k``-th smallest pair is found with small distributed
+jobs, none of which moves a table through one task:
 
 1. count rows per hash bucket (the top ``bits`` bits of the hash): a partial
-   aggregate whose result has at most ``2^bits`` rows;
-2. a running sum over those bucket counts locates the bucket holding rank
-   ``k`` and the rank inside it;
-3. only that bucket's rows (about ``n / 2^bits``, since the hash is uniform
+   aggregate whose result has at most ``2^bits`` rows, over which a running
+   sum locates the bucket holding rank ``k`` and the rank inside it;
+2. only that bucket's rows (about ``n / 2^bits``, since the hash is uniform
    over distinct keys) are ranked to read off the cut-off pair.
 
-The cut-off is returned as a scalar subquery, which Spark evaluates once and
-substitutes as a value, so marking or filtering the chosen rows is a plain
-projection inside whole-stage code generation.
+The cut-off is two scalars, so marking or filtering the chosen rows is a
+plain predicate against literals inside whole-stage code generation.  The
+scalars are computed when the predicate is built.
 """
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,65 +27,61 @@ from freightlens.functions.draws import key_hash
 DEFAULT_BITS = 16
 
 
-def _as_col(k: int | Column) -> Column:
-    return F.lit(int(k)) if isinstance(k, int) else k
-
-
-def count_of(df: DataFrame) -> Column:
-    """Row count of ``df`` as a scalar subquery."""
-    return df.agg(F.count(F.lit(1))).scalar()
-
+def count_of(df: DataFrame) -> int:
+    return int(df.count())
 
-def share_of(n: Column, fraction: str) -> Column:
-    """``floor(n · fraction)`` in exact integer arithmetic (``fraction`` as text)."""
-    from fractions import Fraction
 
-    f = Fraction(fraction)
-    return F.floor(n.cast("decimal(38,0)") * F.lit(f.numerator) / F.lit(f.denominator)).cast("long")
+def share_of(n: int, fraction: str) -> int:
+    """``floor(n · fraction)`` in exact arithmetic (``fraction`` given as text)."""
+    return int(n * Fraction(fraction))
 
 
-def cutoff(df: DataFrame, key: str, seed: int, salt: str, k: int | Column, bits: int = DEFAULT_BITS) -> Column:
-    """Struct ``(k, th, tk)``: the ``k``-th smallest ``(hash, key)`` over ``df``.
+def cutoff(df: DataFrame, key: str, seed: int, salt: str, k: int, bits: int = DEFAULT_BITS) -> tuple | None:
+    """The ``k``-th smallest ``(hash, key)`` over the non-null keys of ``df``.
 
-    ``k`` is an int or a scalar Column.  ``th`` is NULL when ``k`` exceeds the
-    number of distinct non-null keys (everything is chosen); ``k <= 0`` chooses
-    nothing.
+    None when ``k`` reaches or exceeds the number of keys (everything is chosen).
     """
-    want = _as_col(k).cast("long")
+    if k <= 0:
+        return None
     keyed = (
         df.select(F.col(key).alias("_key"))
         .filter(F.col("_key").isNotNull())
         .withColumn("_h", key_hash(seed, salt, "_key"))
         .withColumn("_b", F.shiftright("_h", 63 - bits))
     )
+    # At most 2^bits rows, so the running sum below may use one partition.
     counts = keyed.groupBy("_b").agg(F.count(F.lit(1)).alias("_c"))
     running = counts.withColumn(
         "_cum", F.sum("_c").over(Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, Window.currentRow))
     )
     located = (
-        running.filter(F.col("_cum") >= want)
-        .agg(F.min_by(F.struct(F.col("_b").alias("b"), (want - F.col("_cum") + F.col("_c")).alias("r")), F.col("_b")))
-        .scalar()
+        running.filter(F.col("_cum") >= k)
+        .agg(F.min_by(F.struct("_b", (F.lit(k) - F.col("_cum") + F.col("_c")).alias("_r")), F.col("_b")).alias("at"))
+        .first()["at"]
     )
+    if located is None:
+        return None
     edge = (
-        keyed.filter(F.col("_b") == located.getField("b"))
+        keyed.filter(F.col("_b") == located["_b"])
         .withColumn("_rn", F.row_number().over(Window.partitionBy("_b").orderBy("_h", "_key")))
-        .filter(F.col("_rn") == located.getField("r"))
-        .agg(F.first(F.struct(F.col("_h").alias("th"), F.col("_key").alias("tk"))))
-        .scalar()
+        .filter(F.col("_rn") == located["_r"])
+        .select("_h", "_key")
+        .first()
     )
-    return F.struct(want.alias("k"), edge.getField("th").alias("th"), edge.getField("tk").alias("tk"))
+    return (edge["_h"], edge["_key"])
 
 
-def is_chosen(key: str, seed: int, salt: str, cut: Column) -> Column:
+def is_chosen(key: str, seed: int, salt: str, k: int, cut: tuple | None) -> Column:
     """Whether the row's ``(hash, key)`` lies within the cut-off from :func:`cutoff`."""
+    if k <= 0:
+        return F.lit(False)
+    if cut is None:
+        return F.col(key).isNotNull()
     h = key_hash(seed, salt, key)
-    th = cut.getField("th")
-    tk = cut.getField("tk")
-    within = th.isNull() | (h < th) | ((h == th) & (F.col(key) <= tk))
-    return (cut.getField("k") > 0) & F.col(key).isNotNull() & within
+    th, tk = F.lit(cut[0]), F.lit(cut[1])
+    return F.col(key).isNotNull() & ((h < th) | ((h == th) & (F.col(key) <= tk)))
 
 
-def choose(df: DataFrame, key: str, seed: int, salt: str, k: int | Column, bits: int = DEFAULT_BITS) -> Column:
-    """Flag for the ``k`` rows of ``df`` with the smallest ``(hash, key)``."""
-    return is_chosen(key, seed, salt, cutoff(df, key, seed, salt, k, bits))
+def choose(df: DataFrame, key: str, seed: int, salt: str, k: int, bits: int = DEFAULT_BITS) -> Column:
+    """Predicate for the ``k`` rows of ``df`` with the smallest ``(hash, key)``."""
+    return is_chosen(key, seed, salt, k, cutoff(df, key, seed, salt, k, bits))

@@ -72,6 +72,7 @@ def with_sequence(df: DataFrame, keys: list[Column], name: str = "seq", start: i
     keyed = df.withColumn("_sq_key", key)
     bounds = _bound_structs(keyed, b, seed)
     placed = keyed.withColumn("_sq_bucket", _search(F.col("_sq_key"), bounds, 0, len(bounds)))
+    # One row per bucket (at most ``buckets``): the running sum and the broadcast stay that small.
     sizes = placed.groupBy("_sq_bucket").agg(F.count(F.lit(1)).alias("_sq_size"))
     offsets = sizes.select(
         "_sq_bucket",

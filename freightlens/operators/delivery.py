@@ -83,6 +83,7 @@ def delay_reasons_by_route(shipments: DataFrame, delivery_events: DataFrame, war
         .groupBy("delay_reason", "route_type")
         .agg(F.sum("events").alias("event_count"))
     )
+    # One partition over the grouped rows: at most one per (reason, route type).
     total = F.sum("event_count").over(Window.partitionBy())
     return grouped.select(
         "delay_reason", "route_type", "event_count", pct(F.col("event_count"), total).alias("pct_of_total")
@@ -113,6 +114,7 @@ def failure_reasons(delivery_events: DataFrame, shipments: DataFrame) -> DataFra
     per_shipment = event_counts(delivery_events, F.col("eventType") == FAILED, ["delay_reason"])
     known = per_shipment.join(shipments.select("shipment_id"), "shipment_id", "left_semi")
     grouped = known.groupBy("delay_reason").agg(F.sum("events").alias("failed_count"))
+    # One partition over the grouped rows: one per reason.
     total = F.sum("failed_count").over(Window.partitionBy())
     return grouped.select(
         "delay_reason", "failed_count", pct(F.col("failed_count"), total).alias("pct_of_failures")

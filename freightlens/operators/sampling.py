@@ -52,17 +52,19 @@ def allocate_total(df: DataFrame, key: str, weight: str, total: int, minimum: in
     come from a distributed global sequence, not a sort in one task.
     """
     w = F.coalesce(F.col(weight).cast(WIDE), F.lit(0).cast(WIDE))
-    n = count_of(df)
-    wsum = df.agg(F.sum(F.coalesce(F.col(weight).cast(WIDE), F.lit(0).cast(WIDE)))).scalar()
-    rest = (F.lit(int(total)).cast(WIDE) - n.cast(WIDE) * F.lit(int(minimum))).cast(WIDE)
-    share = rest * w
-    safe = F.when(wsum > 0, wsum).otherwise(F.lit(1).cast(WIDE))
-    rem = F.when(wsum > 0, share % safe).otherwise(F.lit(0).cast(WIDE))
-    base = F.when(wsum > 0, ((share - rem) / safe).cast(WIDE)).otherwise(F.lit(0).cast(WIDE))
+    stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(w).alias("w")).first()
+    n, wsum = int(stats["n"]), int(stats["w"] or 0)
+    rest = int(total) - n * int(minimum)
+    share = F.lit(rest).cast(WIDE) * w
+    if wsum > 0:
+        rem = share % F.lit(wsum).cast(WIDE)
+        base = ((share - rem) / F.lit(wsum).cast(WIDE)).cast(WIDE)
+    else:
+        rem = base = F.lit(0).cast(WIDE)
     parts = df.withColumn("_base", base).withColumn("_rem", rem)
-    leftover = (rest - parts.agg(F.sum("_base")).scalar()).cast("long")
+    leftover = rest - int(parts.agg(F.sum("_base")).first()[0] or 0) if wsum > 0 else 0
     ranked = with_sequence(parts, [-F.col("_rem"), F.col(key)], "_rank")
-    extra = F.when((wsum > 0) & (F.col("_rank") <= leftover), 1).otherwise(0)
+    extra = F.when(F.col("_rank") <= F.lit(leftover), 1).otherwise(0)
     return ranked.withColumn(name, (F.lit(int(minimum)) + F.col("_base") + extra).cast("long")).drop("_base", "_rem", "_rank")
 
 
@@ -126,7 +128,7 @@ def inject_duplicate_keys(df: DataFrame, key: str, column: str, rate: str = "0.0
     """
     salt = f"inject_duplicate_keys:{column}"
     k = share_of(count_of(df), rate)
-    picked = df.filter(choose(df, key, seed, salt, k * 2)).select(key, column, key_hash(seed, salt, key).alias("_h"))
+    picked = df.filter(choose(df, key, seed, salt, 2 * k)).select(key, column, key_hash(seed, salt, key).alias("_h"))
     numbered = with_sequence(picked, [F.col("_h"), F.col(key)], "_no")
     donors = numbered.filter(F.col("_no") <= k).select((F.col("_no") + k).alias("_no"), F.col(column).alias("_donated"))
     recipients = numbered.filter(F.col("_no") > k).select(F.col(key).alias("_rk"), "_no")
@@ -138,9 +140,9 @@ def inject_duplicate_keys(df: DataFrame, key: str, column: str, rate: str = "0.0
 def inject_orphans(df: DataFrame, key: str, column: str, parents: DataFrame, parent_key: str, rate: str = "0.09", seed: int = 42, span: int = 4999, mark: str | None = None) -> DataFrame:
     """Point exactly ``floor(n·rate)`` foreign keys at ids 1..``span`` above the parents' maximum."""
     salt = f"inject_orphans:{column}"
-    top = parents.agg(F.max(parent_key)).scalar()
+    top = parents.agg(F.max(parent_key)).first()[0]
     hit = choose(df, key, seed, salt, share_of(count_of(df), rate))
-    orphan = top + uniform_int(1, span, seed, salt + ":id", key)
+    orphan = F.lit(top if top is not None else 0) + uniform_int(1, span, seed, salt + ":id", key)
     dtype = df.schema[column].dataType
     return _marked(df, hit, mark).withColumn(column, F.when(hit, orphan.cast(dtype)).otherwise(F.col(column)))
 
@@ -162,13 +164,11 @@ def inject_negatives(df: DataFrame, key: str, column: str, rate: str = "0.03", s
     """
     salt = f"inject_negatives:{column}"
     v = F.col(column)
-    known = df.filter(v.isNotNull())
-    k = share_of(count_of(known), rate)
-    c = known.agg(F.count_if(v < 0)).scalar()
-    pos = df.filter(v > 0)
-    neg = df.filter(v < 0)
-    make_neg = (v > 0) & choose(pos, key, seed, salt + ":neg", F.greatest(k - c, F.lit(0)))
-    make_pos = (v < 0) & choose(neg, key, seed, salt + ":pos", F.greatest(c - k, F.lit(0)))
+    counts = df.agg(F.count(v).alias("known"), F.count_if(v < 0).alias("negative")).first()
+    k = share_of(int(counts["known"]), rate)
+    c = int(counts["negative"])
+    make_neg = (v > 0) & choose(df.filter(v > 0), key, seed, salt + ":neg", max(k - c, 0))
+    make_pos = (v < 0) & choose(df.filter(v < 0), key, seed, salt + ":pos", max(c - k, 0))
     dtype = df.schema[column].dataType
     new = (
         F.when(make_neg, uniform_int(-49, -1, seed, salt + ":value", key))

@@ -55,6 +55,7 @@ def validate_row_counts(tables: dict[str, DataFrame], expected: dict[str, int] |
     expected = dict(expected or REFERENCE_ROW_COUNTS)
     spark = next(iter(tables.values())).sparkSession
     counts = _counts_frame(spark, tables, [n for n in VALIDATION_ORDER if n in expected])
+    # The expectations are a parameter with one row per table.
     return counts.join(F.broadcast(_expected_frame(spark, expected)), "table_name").select(
         "table_name", "row_count", "expected"
     ).orderBy("table_name")

@@ -51,6 +51,7 @@ def stream_failure_reasons(spark: SparkSession, source_dir: str, shipments: Data
 def failure_reasons_report(spark: SparkSession, out_dir: str) -> DataFrame:
     """The failure-reason breakdown from the latest published counts."""
     counts = snapshots.read_latest(spark, out_dir)
+    # One partition over the published counts: one row per reason.
     total = F.sum("failed_count").over(Window.partitionBy())
     return counts.select(
         "delay_reason", "failed_count", pct(F.col("failed_count"), total).alias("pct_of_failures")
