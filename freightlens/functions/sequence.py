@@ -24,21 +24,21 @@ from pyspark.sql import functions as F
 
 # Sample points drawn per bucket when choosing bounds.
 SAMPLE_PER_BUCKET = 20
-
-
-def _buckets(df: DataFrame, buckets: int | None) -> int:
-    if buckets:
-        return max(1, int(buckets))
-    return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions", "200")))
+# Rows one task ranks when the bucket count is derived from the data size.
+ROWS_PER_BUCKET = 2_000_000
+# Upper bound on derived bucket counts; it also bounds the bound literals in the plan.
+MAX_BUCKETS = 4096
 
 
 def _literal(value, dtype) -> Column:
     return F.lit(value).cast(dtype)
 
 
-def _bound_structs(keyed: DataFrame, buckets: int, seed: int) -> list[Column]:
+def _bound_structs(keyed: DataFrame, buckets: int | None, seed: int) -> list[Column]:
     total = keyed.count()
-    if total == 0 or buckets == 1:
+    if buckets is None:
+        buckets = min(MAX_BUCKETS, -(-total // ROWS_PER_BUCKET))
+    if total == 0 or buckets <= 1:
         return []
     fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
     sample = keyed.select("_sq_key").sample(False, fraction, seed).orderBy("_sq_key").collect()
@@ -66,11 +66,13 @@ def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
 
 
 def with_sequence(df: DataFrame, keys: list[Column], name: str = "seq", start: int = 1, buckets: int | None = None, seed: int = 17) -> DataFrame:
-    """Add ``name``: position of the row in ascending ``keys`` order, from ``start``, no gaps."""
-    b = _buckets(df, buckets)
+    """Add ``name``: position of the row in ascending ``keys`` order, from ``start``, no gaps.
+
+    ``buckets`` defaults to one per ``ROWS_PER_BUCKET`` rows, at most ``MAX_BUCKETS``.
+    """
     key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
     keyed = df.withColumn("_sq_key", key)
-    bounds = _bound_structs(keyed, b, seed)
+    bounds = _bound_structs(keyed, buckets, seed)
     placed = keyed.withColumn("_sq_bucket", _search(F.col("_sq_key"), bounds, 0, len(bounds)))
     # One row per bucket (at most ``buckets``): the running sum and the broadcast stay that small.
     sizes = placed.groupBy("_sq_bucket").agg(F.count(F.lit(1)).alias("_sq_size"))

@@ -323,7 +323,8 @@ def format_labels(warehouses: DataFrame, products: DataFrame) -> DataFrame:
 def calendar_weights(spark, start: str, end: str) -> DataFrame:
     """One row per day from ``start`` to ``end`` with a seasonal weight normalised to 1.
 
-    Weight = weekday factor (Saturday 0.6, Sunday 0.4, else 1) × month
+    The days come from one generated sequence, so the row count is the
+    number of days in the span, not the size of any table.  Weight = weekday factor (Saturday 0.6, Sunday 0.4, else 1) × month
     factor (Jan–Mar 0.8, Apr–Sep 1, Oct 1.5, Nov 1.75, Dec 2) × 1.15 to the
     power of years since the start year.
     """

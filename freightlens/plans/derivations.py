@@ -126,3 +126,9 @@ def drop_children(spark: SparkSession, root: str) -> DataFrame:
 def perturb_values(spark: SparkSession, root: str) -> DataFrame:
     s = Tables(spark, root).shipments.select("shipment_id", "totalWeight")
     return sampling.perturb_values(s, "shipment_id", "totalWeight", "0.5", "1.8", "0.10", seed=SEED)
+
+
+def calendar_weights(spark: SparkSession, root: str) -> DataFrame:
+    """Seasonal daily weights over the span of order dates in the dataset."""
+    span = Tables(spark, root).orders.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
+    return derive.calendar_weights(spark, str(span["lo"]), str(span["hi"]))
