@@ -73,6 +73,10 @@ def with_sequence(df: DataFrame, keys: list[Column], name: str = "seq", start: i
     key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
     keyed = df.withColumn("_sq_key", key)
     bounds = _bound_structs(keyed, buckets, seed)
+    if not bounds:
+        # A single bucket of at most ROWS_PER_BUCKET rows (or as the caller asked): rank it directly.
+        ranked = keyed.withColumn("_sq_rank", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("_sq_key")))
+        return ranked.withColumn(name, F.col("_sq_rank") + F.lit(start - 1)).drop("_sq_rank", "_sq_key")
     placed = keyed.withColumn("_sq_bucket", _search(F.col("_sq_key"), bounds, 0, len(bounds)))
     # One row per bucket (at most ``buckets``): the running sum and the broadcast stay that small.
     sizes = placed.groupBy("_sq_bucket").agg(F.count(F.lit(1)).alias("_sq_size"))
