@@ -14,13 +14,6 @@ from pyspark.sql import functions as F
 from freightlens.functions.dates import parse_date
 
 
-def null_counts(df: DataFrame, columns: list[str]) -> DataFrame:
-    """``total`` plus ``<column>`` = NULL count for each column, in one pass."""
-    return df.agg(
-        F.count(F.lit(1)).alias("total"), *[F.count_if(F.col(c).isNull()).alias(c) for c in columns]
-    )
-
-
 def orphan_counts(children: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """``total`` child rows and ``orphaned``: those whose key matches no parent."""
     keys = parents.select(F.col(parent_key).alias("_pk")).distinct().withColumn("_hit", F.lit(True))
@@ -35,8 +28,8 @@ def childless_counts(parents: DataFrame, key: str, children: DataFrame, child_ke
     return joined.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("_hit").isNull()).alias("missing"))
 
 
-def date_order_counts(df: DataFrame, text_column: str, anchor: str, exclude_blank: bool) -> DataFrame:
-    """``total`` rows with date text and ``before``: valid dates earlier than ``anchor``.
+def date_order_aggs(text_column: str, anchor: str, exclude_blank: bool, prefix: str = "") -> list[Column]:
+    """Aggregates ``<prefix>total`` (rows with date text) and ``<prefix>before`` (valid dates before ``anchor``).
 
     The denominator tests the raw text: non-null, and also not ``''`` when
     ``exclude_blank``; malformed text counts there but never as ``before``.
@@ -44,13 +37,32 @@ def date_order_counts(df: DataFrame, text_column: str, anchor: str, exclude_blan
     text = F.col(text_column)
     present = text.isNotNull() & (text != F.lit("")) if exclude_blank else text.isNotNull()
     early = present & (parse_date(text) < F.col(anchor))
-    return df.agg(F.count_if(present).alias("total"), F.count_if(early).alias("before"))
+    return [F.count_if(present).alias(f"{prefix}total"), F.count_if(early).alias(f"{prefix}before")]
 
 
-def negative_counts(df: DataFrame, column: str) -> DataFrame:
-    """``total`` non-null values of ``column`` and ``negative``: those below zero."""
+def date_order_counts(df: DataFrame, text_column: str, anchor: str, exclude_blank: bool) -> DataFrame:
+    """One row: ``total`` rows with date text and ``before`` (see :func:`date_order_aggs`)."""
+    return df.agg(*date_order_aggs(text_column, anchor, exclude_blank))
+
+
+def negative_aggs(column: str, prefix: str = "") -> list[Column]:
+    """Aggregates ``<prefix>total`` non-null values of ``column`` and ``<prefix>negative`` below zero."""
     c = F.col(column)
-    return df.agg(F.count(c).alias("total"), F.count_if(c < 0).alias("negative"))
+    return [F.count(c).alias(f"{prefix}total"), F.count_if(c < 0).alias(f"{prefix}negative")]
+
+
+def negative_counts(df: DataFrame, column: str) -> DataFrame:
+    return df.agg(*negative_aggs(column))
+
+
+def null_aggs(columns: list[str], prefix: str = "") -> list[Column]:
+    """Aggregates ``<prefix>rows`` and ``<prefix><column>`` = NULL count per column."""
+    return [F.count(F.lit(1)).alias(f"{prefix}rows"), *[F.count_if(F.col(c).isNull()).alias(f"{prefix}{c}") for c in columns]]
+
+
+def as_rows(one_row: DataFrame, rows: list[tuple[str, Column]], name: str = "measure", value: str = "value") -> DataFrame:
+    """Turn a one-row aggregate into ``(name, value)`` rows without scanning its input again."""
+    return one_row.select(F.inline(F.array(*[F.struct(F.lit(label).alias(name), v.alias(value)) for label, v in rows])))
 
 
 def sku_counts(products: DataFrame) -> DataFrame:

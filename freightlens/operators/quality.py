@@ -103,29 +103,20 @@ NULL_PROFILE = (
 )
 
 
-def _null_rows(df: DataFrame, table: str, columns: list[str], label) -> DataFrame:
-    c = checks.null_counts(df, columns)
-    parts = [
-        c.select(
-            F.lit(label(table, col)).alias("_label"),
-            F.col("total"),
-            F.col(col).alias("null_count"),
-        )
-        for col in columns
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def null_profile_rows(orders: DataFrame, shipments: DataFrame, inventory: DataFrame, label) -> DataFrame:
     """``(_label, total, null_count)`` for the six critical columns, one aggregate per table."""
     frames = {"orders": orders, "shipments": shipments, "inventory": inventory}
     out = None
     for table in ("orders", "shipments", "inventory"):
         cols = [c for t, c in NULL_PROFILE if t == table]
-        part = _null_rows(frames[table], table, cols, label)
+        agg = frames[table].agg(*checks.null_aggs(cols))
+        part = agg.select(
+            F.inline(
+                F.array(
+                    *[F.struct(F.lit(label(table, c)).alias("_label"), F.col("rows").alias("total"), F.col(c).alias("null_count")) for c in cols]
+                )
+            )
+        )
         out = part if out is None else out.unionByName(part)
     return out
 

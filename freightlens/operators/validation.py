@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from freightlens.functions.numeric import pct
 from freightlens.operators import checks
 from freightlens.operators.checks import rate
 from freightlens.operators.quality import null_profile_rows
@@ -179,21 +178,42 @@ DEFAULT_RULES: tuple[Rule, ...] = (
 
 
 def gate_measures(orders: DataFrame, inventory: DataFrame, shipments: DataFrame, products: DataFrame, shipment_items: DataFrame, delivery_events: DataFrame) -> DataFrame:
-    """``(measure, value)`` for every measure a rule can name; one aggregate per source."""
-    nulls = null_profile_rows(orders, shipments, inventory, lambda t, c: f"null:{t}.{c}").select(
-        F.col("_label").alias("measure"), pct(F.col("null_count"), F.col("total")).alias("value")
-    )
-    singles = {
+    """``(measure, value)`` for every measure a rule can name.
+
+    Single-table measures share one aggregate per table (NULL rates and the
+    table's date or sign check in one pass); the key-set measures each join
+    once.
+    """
+    o = orders.agg(*checks.null_aggs(["orderPriority", "fulfillment_warehouse_id"]), *checks.date_order_aggs("requested_delivery_date", "order_date", True, "rdd_"))
+    i = inventory.agg(*checks.null_aggs(["quantity_on_hand", "reorder_level"]), *checks.negative_aggs("quantity_on_hand", "q_"))
+    s = shipments.agg(*checks.null_aggs(["carrier", "shipment_cost"]), *checks.date_order_aggs("actual_delivery", "shipment_date", True, "act_"))
+    per_table = [
+        checks.as_rows(o, [
+            ("null:orders.orderPriority", rate("orderPriority", "rows")),
+            ("null:orders.fulfillment_warehouse_id", rate("fulfillment_warehouse_id", "rows")),
+            ("past_requested_dates", rate("rdd_before", "rdd_total")),
+        ]),
+        checks.as_rows(i, [
+            ("null:inventory.quantity_on_hand", rate("quantity_on_hand", "rows")),
+            ("null:inventory.reorder_level", rate("reorder_level", "rows")),
+            ("negative_inventory", rate("q_negative", "q_total")),
+        ]),
+        checks.as_rows(s, [
+            ("null:shipments.carrier", rate("carrier", "rows")),
+            ("null:shipments.shipment_cost", rate("shipment_cost", "rows")),
+            ("impossible_dates", rate("act_before", "act_total")),
+        ]),
+    ]
+    joined = {
         "duplicate_skus": validate_duplicate_skus(products).select(F.col("duplicate_pct").alias("value")),
         "orphan_products": validate_orphan_products(shipment_items, products).select(F.col("orphaned_pct").alias("value")),
-        "impossible_dates": validate_impossible_dates(shipments).select(F.col("impossible_pct").alias("value")),
         "missing_events": validate_missing_events(shipments, delivery_events).select(F.col("missing_pct").alias("value")),
         "weight_mismatch": validate_weight_mismatch(shipments, shipment_items, products).select(F.col("mismatch_pct").alias("value")),
-        "negative_inventory": validate_negative_inventory(inventory).select(F.col("negative_pct").alias("value")),
-        "past_requested_dates": validate_past_requested_dates(orders).select(F.col("past_rdd_pct").alias("value")),
     }
-    out = nulls
-    for name, frame in singles.items():
+    out = per_table[0]
+    for part in per_table[1:]:
+        out = out.unionByName(part)
+    for name, frame in joined.items():
         out = out.unionByName(frame.select(F.lit(name).alias("measure"), "value"))
     return out
 
