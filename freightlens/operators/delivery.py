@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.dates import month_start, parse_date
 from freightlens.functions.distribution import summarize
-from freightlens.functions.numeric import pct, round_ratio
+from freightlens.functions.numeric import mean_decimal, pct, round_ratio
 from freightlens.operators.events import FAILED, event_counts, real_delay, shipments_with
 from freightlens.operators.routes import with_known_route
 
@@ -128,3 +128,42 @@ def monthly_failure_rate(shipments: DataFrame, delivery_events: DataFrame) -> Da
     """
     flagged = shipments_with(delivery_events, F.col("eventType") == FAILED)
     return _monthly_share(shipments, flagged, "failed_shipments", "failed_pct")
+
+
+def carrier_scorecard(shipments: DataFrame, delivery_events: DataFrame) -> DataFrame:
+    """Monthly carrier scorecard: volume, delivered, on-time and failure shares, mean cost.
+
+    Per carrier (non-null) and shipment month: ``shipments``; ``delivered_pct``
+    of them with status ``delivered``; ``on_time_pct`` of the delivered ones
+    with an estimate and a valid actual date not before the shipment date
+    that arrived by the estimate; ``failed_pct`` of shipments with at least
+    one ``failed`` event; ``avg_cost`` = exact mean of the non-null
+    ``shipment_cost``.  Events are first reduced to distinct failing
+    shipments, so the feed is joined once, one row per shipment.
+    """
+    failing = shipments_with(delivery_events, F.col("eventType") == FAILED).withColumn("_failed", F.lit(True))
+    s = shipments.filter(F.col("carrier").isNotNull()).withColumn("actual", parse_date("actual_delivery"))
+    delivered = F.col("shipment_status") == DELIVERED
+    timed = delivered & F.col("estimated_delivery").isNotNull() & F.col("actual").isNotNull() & (F.col("actual") >= F.col("shipment_date"))
+    g = (
+        s.join(failing, "shipment_id", "left")
+        .groupBy("carrier", month_start("shipment_date").alias("month"))
+        .agg(
+            F.count(F.lit(1)).alias("shipments"),
+            F.count_if(delivered).alias("_delivered"),
+            F.count_if(timed).alias("_timed"),
+            F.count_if(timed & (F.col("actual") <= F.col("estimated_delivery"))).alias("_on_time"),
+            F.count("_failed").alias("_failed"),
+            F.sum("shipment_cost").alias("_cost"),
+            F.count("shipment_cost").alias("_cost_n"),
+        )
+    )
+    return g.select(
+        "carrier",
+        "month",
+        "shipments",
+        pct(F.col("_delivered"), F.col("shipments")).alias("delivered_pct"),
+        pct(F.col("_on_time"), F.col("_timed")).alias("on_time_pct"),
+        pct(F.col("_failed"), F.col("shipments")).alias("failed_pct"),
+        mean_decimal(F.col("_cost"), F.col("_cost_n"), 2, 2).alias("avg_cost"),
+    ).orderBy("carrier", "month")

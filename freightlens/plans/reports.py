@@ -97,3 +97,8 @@ def monthly_orders_by_type(spark: SparkSession, root: str) -> DataFrame:
 
 def order_count_percentiles(spark: SparkSession, root: str) -> DataFrame:
     return orders.order_count_percentiles(Tables(spark, root).orders)
+
+
+def carrier_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return delivery.carrier_scorecard(t.shipments, t.delivery_events)

@@ -34,6 +34,17 @@ def test_csv_round_trip_keeps_text_byte_for_byte(spark, scratch):
     assert head.startswith(b"total_amount,") and b"\r\n" not in head.split(b"\n", 1)[0]
 
 
+def test_write_csv_append_keeps_earlier_files(spark, scratch):
+    path = os.path.join(scratch, "events")
+    first = spark.createDataFrame([(1, "a"), (1, "a")], "event_id long, location string")
+    csv.write_csv_table(first, path)
+    csv.write_csv_table(spark.createDataFrame([(2, None)], "event_id long, location string"), path, mode="append")
+    back = sorted((r.event_id, r.location) for r in csv.read_csv_text(spark, path).collect())
+    assert back == [("1", "a"), ("1", "a"), ("2", None)]
+    csv.write_csv_table(first.limit(1), path, mode="overwrite")
+    assert csv.read_csv_text(spark, path).count() == 1
+
+
 def test_apply_defaults_fills_only_absent_columns(spark):
     df = spark.createDataFrame([(1, 2, dt.date(2024, 1, 1), None)], "order_id long, customer_id long, order_date date, order_status string")
     out = csv.apply_defaults(df, schemas.ORDERS).first()
