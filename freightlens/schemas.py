@@ -248,7 +248,7 @@ def max_length(table: TableSpec, column: str) -> int:
     return table.lengths.get(column, DEFAULT_TEXT_LENGTH)
 
 
-# Row counts the original generator targets; callers with other data pass their own.
+# Default expected row counts of a full-size dataset; callers with other data pass their own.
 REFERENCE_ROW_COUNTS: dict[str, int] = {
     "warehouses": 50,
     "products": 10000,
