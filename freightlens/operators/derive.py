@@ -155,8 +155,8 @@ def throughput_weights(warehouses: DataFrame, budgets: dict[str, float] | None =
     budget = F.coalesce(_lookup({k: float(v) for k, v in budgets.items()}, F.col("warehouse_type")), F.lit(0.0))
     raw = F.when(F.col("_type_cap") > 0, budget * F.col("capacitySqft") / F.col("_type_cap")).otherwise(F.lit(0.0))
     with_raw = w.withColumn("_raw", raw)
-    total = with_raw.agg(F.sum("_raw")).scalar()
-    return with_raw.select("warehouse_id", F.when(total > 0, F.col("_raw") / total).alias("throughput_weight"))
+    total = with_raw.agg(F.sum("_raw")).first()[0] or 0.0
+    return with_raw.select("warehouse_id", (F.col("_raw") / F.lit(total) if total > 0 else F.lit(None).cast("double")).alias("throughput_weight"))
 
 
 def link_by_rank(orders: DataFrame, shipments: DataFrame, statuses: tuple[str, ...] = ("delivered", "shipped"), seed: int = 42) -> DataFrame:
@@ -170,13 +170,12 @@ def link_by_rank(orders: DataFrame, shipments: DataFrame, statuses: tuple[str, .
     """
     o = orders.filter(F.col("order_status").isin(*statuses)).select("order_id", "order_date")
     s = shipments.select("shipment_id", "shipment_date")
-    n = o.agg(F.count(F.lit(1))).scalar()
-    m = s.agg(F.count(F.lit(1))).scalar()
+    n, m = o.count(), s.count()
     ro = with_sequence(o, [F.col("order_date"), F.col("order_id")], "_i", start=0)
     rs = with_sequence(s, [F.col("shipment_date"), F.col("shipment_id")], "_j", start=0)
-    a = F.col("_i").cast(WIDE) * (m - 1).cast(WIDE)
-    b = F.when(n > 1, n - 1).otherwise(F.lit(1)).cast(WIDE)
-    target = F.when(n > 1, ((a - a % b) / b).cast("long")).otherwise(F.lit(0).cast("long"))
+    a = F.col("_i").cast(WIDE) * F.lit(max(m - 1, 0)).cast(WIDE)
+    b = F.lit(max(n - 1, 1)).cast(WIDE)
+    target = ((a - a % b) / b).cast("long") if n > 1 else F.lit(0).cast("long")
     linked = ro.withColumn("_j", target).join(rs, "_j")
     gap = F.abs(F.datediff("shipment_date", "order_date"))
     span = F.greatest(gap, F.lit(1))
@@ -335,6 +334,6 @@ def calendar_weights(spark, start: str, end: str) -> DataFrame:
     month = F.when(m <= 3, 0.8).when(m <= 9, 1.0).when(m == 10, 1.5).when(m == 11, 1.75).otherwise(2.0)
     growth = F.pow(F.lit(1.15), F.year("day") - F.lit(int(start[:4])))
     raw = days.withColumn("_raw", weekday * month * growth)
-    total = raw.agg(F.sum("_raw")).scalar()
-    return raw.select("day", (F.col("_raw") / total).alias("weight"))
+    total = raw.agg(F.sum("_raw")).first()[0]
+    return raw.select("day", (F.col("_raw") / F.lit(total)).alias("weight"))
 
