@@ -106,3 +106,17 @@ def test_streams_count_each_event_once_across_restarts(spark, data_dir, scratch)
     from freightlens.operators.delivery import failure_reasons
 
     assert set(map(tuple, failures.failure_reasons_report(spark, out).collect())) == set(map(tuple, failure_reasons(events, shipments).collect()))
+
+
+def test_refresh_is_idempotent_and_keeps_other_columns(spark, data_dir, scratch):
+    from freightlens.plans import operations
+
+    root = os.path.join(data_dir, "sf0.001")
+    table = os.path.join(scratch, "shipments")
+    first = operations.refresh_shipment_weights(spark, root, table)
+    second = operations.refresh_shipment_weights(spark, root, table)
+    assert len(snapshots.committed_versions(spark, table)) == 2
+    assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
+    stored = Tables(spark, root).shipments
+    assert first.columns == stored.columns
+    assert first.drop("totalWeight").exceptAll(stored.drop("totalWeight")).count() == 0
