@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.dates import parse_date, parse_timestamp
+from freightlens.operators.events import distinct_events
 
 PARSERS = {"date": parse_date, "timestamp": parse_timestamp}
 
@@ -27,7 +28,7 @@ def shipment_and_event_dates(shipments: DataFrame, delivery_events: DataFrame) -
     """
     s = parse_text_dates(shipments.select("shipment_id", "actual_delivery"), {"actual_date": ("actual_delivery", "date")})
     e = parse_text_dates(
-        delivery_events.select("event_id", "event_timestamp").dropDuplicates(["event_id"]),
+        distinct_events(delivery_events, "event_timestamp"),
         {"event_time": ("event_timestamp", "timestamp")},
     )
     return s.select(
