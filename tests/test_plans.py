@@ -4,14 +4,16 @@ import os
 
 import pytest
 
-from tests.jobs import job
-
-QUERIES = [
-    "on_time_delivery", "delivery_time_by_route", "delay_reasons_by_route", "monthly_failure_rate", "cost_by_carrier_route",
-    "monthly_cost", "warehouse_utilization", "inventory_turnover", "fulfillment_time", "volume_by_customer_type", "top_customers",
-    "order_count_percentiles", "dq_orphan_products", "dq_weight_mismatch", "dq_missing_events", "quality_gate", "dq_summary",
-    "backfill_shipment_weight", "assign_sequence", "sample_exact", "inject_nulls", "drop_children", "explode_counts",
-]
+from tests.jobs import MODULES, job
+
+WRITERS = {"write_csv_table", "export_dataset_csv", "refresh_shipment_weights", "publish_analysis_reports", "run_quality_gate", "defect_injection_audit"}
+QUERIES = sorted(
+    name
+    for module in MODULES
+    for name, fn in vars(module).items()
+    if callable(fn) and getattr(fn, "__module__", "") == module.__name__ and not name.startswith("_")
+    and name not in WRITERS and name not in {"report_tables", "quality_run", "refreshed_shipments", "GateRun"}
+)
 
 
 def plan_text(df) -> str:
