@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.dates import parse_date
+from freightlens.functions.numeric import pct
 
 
 def orphan_counts(children: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
@@ -111,6 +112,5 @@ def weight_mismatch_counts(shipments: DataFrame, shipment_items: DataFrame, prod
 
 
 def rate(part: str, whole: str) -> Column:
-    from freightlens.functions.numeric import pct
-
+    """``100·part/whole`` of two count columns, rounded to 2 places; NULL on an empty whole."""
     return pct(F.col(part), F.col(whole))
