@@ -18,7 +18,7 @@ MEAN_SCALE = 11
 
 
 def _weights(products: DataFrame) -> DataFrame:
-    return products.select(F.col("product_id").alias("_pid"), F.col("weightKg").alias("_w"), F.lit(True).alias("_known"))
+    return products.select(F.col("product_id").alias("_pid"), F.col("weightKg").alias("_w"))
 
 
 def warehouse_utilization(warehouses: DataFrame, inventory: DataFrame, products: DataFrame, over: str = "0.5", under: str = "0.05") -> DataFrame:
