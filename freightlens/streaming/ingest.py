@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from freightlens.functions.dates import parse_timestamp
 from freightlens.streaming.feed import prefer_disk_state, read_feed
@@ -10,9 +11,24 @@ from freightlens.streaming.feed import prefer_disk_state, read_feed
 EVENT_COLUMNS = ["event_id", "shipment_id", "eventType", "event_timestamp", "event_time", "location", "delay_reason"]
 
 
-def typed_events(feed: DataFrame) -> DataFrame:
-    """One row per ``event_id`` with ``event_time`` parsed strictly from the text."""
-    return feed.dropDuplicates(["event_id"]).select(
+def typed_events(feed: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+    """One row per ``event_id`` with ``event_time`` parsed strictly from the text.
+
+    By default every event id stays in the deduplication state, so a repeat
+    is dropped however late it arrives.  ``dedup_horizon`` (for example
+    ``"7 days"``) bounds that state instead: ids are remembered for that long
+    after their arrival, measured by the micro-batch time, and a repeat
+    arriving later is ingested again.
+    """
+    if dedup_horizon:
+        unique = (
+            feed.withColumn("_arrived", F.current_timestamp())
+            .withWatermark("_arrived", dedup_horizon)
+            .dropDuplicatesWithinWatermark(["event_id"])
+        )
+    else:
+        unique = feed.dropDuplicates(["event_id"])
+    return unique.select(
         "event_id",
         "shipment_id",
         "eventType",
@@ -23,7 +39,15 @@ def typed_events(feed: DataFrame) -> DataFrame:
     )
 
 
-def ingest_delivery_events(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, available_now: bool = True, max_files_per_trigger: int | None = None):
+def ingest_delivery_events(
+    spark: SparkSession,
+    source_dir: str,
+    table_dir: str,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    max_files_per_trigger: int | None = None,
+    dedup_horizon: str | None = None,
+):
     """Start the ingest stream from ``source_dir`` into the Parquet table ``table_dir``.
 
     Exactly once across restarts: the file source and the deduplication state
@@ -35,7 +59,7 @@ def ingest_delivery_events(spark: SparkSession, source_dir: str, table_dir: str,
     prefer_disk_state(spark)
     feed = read_feed(spark, source_dir, max_files_per_trigger)
     writer = (
-        typed_events(feed)
+        typed_events(feed, dedup_horizon)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", table_dir)
@@ -50,9 +74,9 @@ def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(*EVENT_COLUMNS)
 
 
-def run_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
+def run_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, dedup_horizon: str | None = None) -> DataFrame:
     """Process everything that has arrived, then return the event table."""
-    q = ingest_delivery_events(spark, source_dir, table_dir, checkpoint_dir, available_now=True)
+    q = ingest_delivery_events(spark, source_dir, table_dir, checkpoint_dir, available_now=True, dedup_horizon=dedup_horizon)
     q.awaitTermination()
     return read_event_table(spark, table_dir)
 
