@@ -18,6 +18,7 @@ from freightlens.operators import checks
 from freightlens.operators.checks import rate
 from freightlens.operators.quality import null_profile_rows
 from freightlens.schemas import REFERENCE_ROW_COUNTS
+from freightlens.session import parallel
 
 VALIDATION_ORDER = (
     "warehouses",
@@ -33,13 +34,14 @@ VALIDATION_ORDER = (
 
 
 def _counts_frame(spark: SparkSession, tables: dict[str, DataFrame], names) -> DataFrame:
-    parts = [tables[n].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(n).alias("table_name"), "row_count") for n in names if n in tables]
-    if not parts:
-        return spark.createDataFrame([], "table_name string, row_count bigint")
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """``(table_name, row_count)`` of the named tables present, counted concurrently.
+
+    A Parquet row count reads only file footers, so nine counts are nine small
+    jobs; their results are nine numbers.
+    """
+    present = [n for n in names if n in tables]
+    counts = parallel(spark, [lambda n=n: (n, int(tables[n].count())) for n in present])
+    return spark.createDataFrame(counts, "table_name string, row_count bigint")
 
 
 def _expected_frame(spark: SparkSession, expected: dict[str, int]) -> DataFrame:
