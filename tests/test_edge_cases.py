@@ -219,3 +219,38 @@ def test_parse_dates_rejects_malformed_text(spark):
     assert [r[0] is not None for r in df.select(parse_date("t")).collect()] == [True] + [False] * 7
     ts = spark.createDataFrame([("2024-05-21 02:34:38",), ("2024-05-21T02:34:38Z",), ("2024-05-21 24:00:00",), ("2024-05-21 10:00:60",)], "t string")
     assert [r[0] is not None for r in ts.select(parse_timestamp("t")).collect()] == [True, False, False, False]
+
+
+def test_check_constraints_counts_each_kind(spark):
+    from freightlens.sources.constraints import check_constraints
+
+    w = frame(
+        spark,
+        schemas.WAREHOUSES,
+        [
+            {"warehouse_id": 1, "warehouse_name": "a", "warehouse_type": "hub", "country": "A", "city": "C", "region": "R", "capacitySqft": 1},
+            {"warehouse_id": 1, "warehouse_name": "b", "warehouse_type": "hub", "country": "A", "city": "C", "region": "R", "capacitySqft": 1},
+            {"warehouse_id": None, "warehouse_name": "c", "warehouse_type": "hub", "country": "A", "city": "C", "region": "R", "capacitySqft": 1},
+            {"warehouse_id": 4, "warehouse_name": "x" * 101, "warehouse_type": "hub", "country": "A", "city": None, "region": "R", "capacitySqft": 1},
+        ],
+    )
+    r = rows(check_constraints(w, schemas.WAREHOUSES))[0]
+    # 4 rows - 2 distinct keys + 1 NULL key; NULL key and NULL city are NOT NULL violations.
+    assert (r["key_violations"], r["not_null_violations"], r["length_violations"], r["valid"]) == (3, 2, 1, False)
+
+
+def test_link_by_rank_single_order_takes_first_shipment(spark):
+    o = frame(spark, schemas.ORDERS, [{"order_id": 5, "customer_id": 1, "order_date": d("2024-01-05"), "order_status": "shipped"},
+                                      {"order_id": 6, "customer_id": 1, "order_date": d("2024-01-01"), "order_status": "cancelled"}])
+    s = frame(spark, schemas.SHIPMENTS, [{"shipment_id": i, "origin_warehouse_id": 1, "shipment_date": d(f"2024-01-0{i}")} for i in (3, 1, 2)])
+    (r,) = rows(derive.link_by_rank(o, s))
+    assert r["order_id"] == 5 and r["shipment_id"] == 1
+    assert d("2024-01-01") <= r["fulfillment_date"] < d("2024-01-05")
+
+
+def test_throughput_weights_zero_capacity_and_unlisted_type(spark):
+    w = warehouses(spark, [{"warehouse_id": 1, "capacitySqft": 300}, {"warehouse_id": 2, "capacitySqft": 0},
+                           {"warehouse_id": 3, "warehouse_type": "regional", "capacitySqft": 50}, {"warehouse_id": 4, "warehouse_type": "depot", "capacitySqft": 90}])
+    got = {r["warehouse_id"]: r["throughput_weight"] for r in rows(derive.throughput_weights(w))}
+    assert got[2] == 0.0 and got[4] == 0.0
+    assert abs(got[1] - 0.6 / 0.9) < 1e-12 and abs(got[3] - 0.3 / 0.9) < 1e-12
