@@ -254,3 +254,50 @@ def test_throughput_weights_zero_capacity_and_unlisted_type(spark):
     got = {r["warehouse_id"]: r["throughput_weight"] for r in rows(derive.throughput_weights(w))}
     assert got[2] == 0.0 and got[4] == 0.0
     assert abs(got[1] - 0.6 / 0.9) < 1e-12 and abs(got[3] - 0.3 / 0.9) < 1e-12
+
+
+def test_price_shipments_factors_and_surcharge(spark):
+    w = warehouses(spark, [{"warehouse_id": 1, "country": "A"}, {"warehouse_id": 2, "country": "B"}])
+    base = {"origin_warehouse_id": 1, "shipment_date": d("2024-01-01")}
+    s = frame(spark, schemas.SHIPMENTS, [
+        {**base, "shipment_id": 1, "carrier": "AeroParcel", "totalWeight": money("10.00"), "dest_warehouse_id": 2},
+        {**base, "shipment_id": 2, "carrier": "DeltaLink", "totalWeight": money("3.33")},
+        {**base, "shipment_id": 3, "carrier": None, "totalWeight": money("1.01"), "dest_warehouse_id": 99},
+        {**base, "shipment_id": 4, "carrier": "UniFreight", "totalWeight": None},
+    ])
+    got = {r["shipment_id"]: r["priced_cost"] for r in rows(derive.price_shipments(s, w))}
+    assert got == {1: Decimal("54.00"), 2: Decimal("9.57"), 3: Decimal("2.53"), 4: None}
+
+
+def test_assign_reorder_level_defaults_and_offset(spark):
+    p = frame(spark, schemas.PRODUCTS, [{"product_id": 1, "sku": "s", "product_name": "n", "productCategory": "food"},
+                                        {"product_id": 2, "sku": "s", "product_name": "n", "productCategory": "garden"}])
+    inv = frame(spark, schemas.INVENTORY, [{"inventory_id": i, "warehouse_id": 1, "product_id": pid} for i, pid in ((1, 1), (2, 2), (3, 9))])
+    got = {r["inventory_id"]: r["assigned_reorder_level"] for r in rows(derive.assign_reorder_level(inv, p))}
+    assert got == {1: 200, 2: 100, 3: 100}
+    shifted = {r["inventory_id"]: r["assigned_reorder_level"] for r in rows(derive.assign_reorder_level(inv, p, offset=F.lit(-5)))}
+    assert shifted == {1: 195, 2: 95, 3: 95}
+
+
+def test_delay_rules_first_match_wins(spark):
+    e = frame(spark, schemas.DELIVERY_EVENTS, [
+        {"event_id": 1, "shipment_id": 1, "eventType": "failed", "event_timestamp": "2024-12-05 10:00:00"},
+        {"event_id": 2, "shipment_id": 1, "eventType": "failed", "event_timestamp": "2024-11-05 10:00:00"},
+        {"event_id": 3, "shipment_id": 1, "eventType": "failed", "event_timestamp": "bad"},
+        {"event_id": 4, "shipment_id": 1, "eventType": "picked", "event_timestamp": "2024-06-05 10:00:00"},
+    ])
+    zero = {rule: F.lit(0) for rule in derive.DEFAULT_DELAY_CHANCES}
+    got = {r["event_id"]: r["derived_reason"] for r in rows(derive.label_delay_reasons(e, zero))}
+    assert got == {1: "weather", 2: "capacity", 3: "customs", 4: "customs"}
+    no_customs = {**zero, "customs": F.lit(99)}
+    got = {r["event_id"]: r["derived_reason"] for r in rows(derive.label_delay_reasons(e, no_customs))}
+    assert got == {1: "weather", 2: "capacity", 3: "address_issue", 4: "none"}
+
+
+def test_injectors_with_a_zero_quota_change_nothing(spark):
+    from freightlens.operators import sampling
+
+    df = spark.createDataFrame([(i, f"v{i}") for i in range(1, 20)], "k long, v string")
+    assert sampling.inject_nulls(df, "k", "v", "0.04").exceptAll(df).count() == 0
+    assert sampling.sample_exact(df, "k", "0").count() == 0
+    assert sampling.drop_children(df, "k", "0.05").count() == 19
