@@ -182,3 +182,17 @@ def test_specs_cover_stored_schemas(t):
     for spec in schemas.TABLES:
         stored = getattr(t, spec.name if spec.name != "customer_orders" else "orders").schema
         assert [(f.name, f.dataType) for f in stored.fields] == list(spec.columns)
+
+
+def test_approx_percentiles_stay_within_rank_error(t):
+    from freightlens.operators import approx
+
+    counts = sorted(r["count"] for r in t.orders.groupBy("customer_id").count().collect())
+    n = len(counts)
+    got = approx.approx_order_count_percentiles(t.orders).first()
+    for name, p in (("p50_orders", 0.5), ("p75_orders", 0.75), ("p90_orders", 0.9), ("p95_orders", 0.95), ("p99_orders", 0.99)):
+        v = got[name]
+        assert v in counts
+        lo, hi = counts.index(v), n - 1 - counts[::-1].index(v)
+        assert lo - 0.01 * n <= p * n <= hi + 1 + 0.01 * n, name
+    assert got["max_orders"] == counts[-1]
