@@ -131,3 +131,17 @@ def test_bounded_dedup_horizon_drops_repeats_inside_it(spark, data_dir, scratch)
         ingest.run_ingest(spark, landing, table, ckpt, dedup_horizon="1 hour")
     got = ingest.read_event_table(spark, table)
     assert got.count() == events.select("event_id").distinct().count() == got.select("event_id").distinct().count()
+
+
+def test_monthly_failure_stream_matches_batch_after_restarts(spark, data_dir, scratch):
+    from freightlens.operators.delivery import monthly_failure_rate
+
+    t = Tables(spark, os.path.join(data_dir, "sf0.001"))
+    events, shipments = t.delivery_events, t.shipments
+    landing, out, ckpt = (os.path.join(scratch, x) for x in ("landing", "months", "ckpt"))
+    third = F.pmod(F.xxhash64("event_id"), F.lit(3))
+    for part in (events.filter(third == 0), events.filter(third == 1), events.filter(third != 1)):
+        part.write.mode("append").parquet(landing)
+        failures.stream_monthly_failure_rate(spark, landing, shipments, out, ckpt).awaitTermination()
+    got = set(map(tuple, failures.monthly_failure_rate_report(spark, shipments, out).collect()))
+    assert got == set(map(tuple, monthly_failure_rate(shipments, events).collect()))
