@@ -8,8 +8,9 @@ which can't reach the threshold.  A retrieved item counts as found only if the
 passage also holds most of its question's five-word shingles, and its answer.
 
 Most passages share only frequent words with the items.  Before the index is
-asked, a sum over the passage's rarer words, with the most that frequent words
-could add to any item, rules those out; it is an upper bound, so no item is lost.
+asked, the passage's rarer words are summed up for small groups of items, with
+the most that frequent words could add to any item.  That is an upper bound, so
+ruling out passages below the threshold loses no item.
 
 Items are indexed in shards of bounded size, and each shard's index is sent to
 all tasks.  The corpus is neither shuffled nor collected.
@@ -33,6 +34,8 @@ from freightlens.llm import text_arrays as ta
 
 K1, B = 1.2, 0.75
 BLOCK = 64
+# Neighbouring items that share one bound before the index is asked; one gives the closest bound.
+GROUP = 1
 # Items of one index, and the fewest words of a passage.
 SHARD = 20_000
 PASSAGE = 128
@@ -102,6 +105,15 @@ class Index:
         rare = sorted(set(found) - common)
         self.rare = np.array(rare, np.uint64)
         self.most = np.array([self.postings[w].most for w in rare])
+        # The most that each rarer word adds to any item of each group of neighbouring items.
+        self.groups = -(-len(items) // GROUP)
+        parts = [(t, i // GROUP, x) for t, w in enumerate(rare) for i, x in zip(self.postings[w].items, self.postings[w].weights, strict=True)]
+        term, group, weight = (np.array(c) for c in zip(*parts, strict=True)) if parts else (np.zeros(0, np.int64),) * 3
+        new = ta.changes(term, group)
+        self.group, self.group_most = group[new], np.maximum.reduceat(weight, new) if len(new) else weight
+        # What frequent words can't add must come from rarer ones.
+        self.group_needed = threshold - 1e-9 - np.maximum.reduceat(added, np.arange(0, len(items), GROUP)) if items else added
+        self.group_first = np.searchsorted(term[new], np.arange(len(rare) + 1))
         self.maybe = np.zeros(1 << 20, bool)
         self.maybe[(self.rare >> np.uint64(44)).astype(np.int64)] = True
 
@@ -109,14 +121,29 @@ class Index:
     def _hashes(text: str) -> np.ndarray:
         return ta.word_hashes(plain_words([text.encode()]))
 
-    def bounds(self, words: np.ndarray) -> np.ndarray:
-        """The most that each word can add to any item; 0 for frequent and unknown words."""
-        out = np.zeros(len(words))
+    def rare_words(self, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Positions of the index's rarer words, and which ones they are."""
         at = np.flatnonzero(self.maybe[(words >> np.uint64(44)).astype(np.int64)])
         place = np.minimum(np.searchsorted(self.rare, words[at]), len(self.rare) - 1)
-        hit = self.rare[place] == words[at]
-        out[at[hit]] = self.most[place[hit]]
-        return out
+        hit = self.rare[place] == words[at] if len(self.rare) else np.zeros(len(at), bool)
+        return at[hit], place[hit]
+
+    def promising(self, words: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+        """Passages ``words[start:stop]`` that may reach the threshold for some item."""
+        at, term = self.rare_words(words)
+        sums = np.concatenate(([0.0], np.cumsum(self.most[term])))
+        low, high = np.searchsorted(at, start), np.searchsorted(at, stop)
+        passage = np.flatnonzero(sums[high] - sums[low] >= self.needed)
+        if not len(passage) or self.needed <= 0:
+            return passage
+        # Each of a passage's words once, then its share for each group of items.
+        pair = np.unique(np.repeat(np.arange(len(passage)) * len(self.rare), (high - low)[passage]) + term[_spread(low[passage], high[passage])])
+        row, term = np.divmod(pair, len(self.rare))
+        low, high = self.group_first[term], self.group_first[term + 1]
+        place = _spread(low, high)
+        cell, where = np.unique(np.repeat(row, high - low) * self.groups + self.group[place], return_inverse=True)
+        most = np.bincount(where, self.group_most[place], len(cell))
+        return passage[np.unique(cell[most >= self.group_needed[cell % self.groups]] // self.groups)]
 
     def search(self, words: np.ndarray) -> list[tuple[int, float]]:
         """All items whose score for the set of words reaches the threshold, by block-max WAND."""
@@ -160,6 +187,12 @@ class Index:
         return found
 
 
+def _spread(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All positions of the ranges, one range after another."""
+    size = high - low
+    return np.arange(size.sum()) + np.repeat(low - ta.offsets(size)[:-1], size)
+
+
 def _shingles(words: np.ndarray) -> np.ndarray:
     return np.unique(ta.gram_hashes(words, min(SHINGLE, len(words)))) if len(words) else words
 
@@ -185,13 +218,12 @@ def _matches(index: Index, overlap: float):
             for i, j in ta.runs(texts):
                 words = plain_words(texts[i:j])
                 value = ta.word_hashes(words)
-                sums = np.concatenate(([0.0], np.cumsum(index.bounds(value))))
                 counts = np.maximum(1, -(-(np.diff(words.first) - index.longest) // step))
                 before = ta.offsets(counts)
                 document = np.repeat(np.arange(j - i), counts)
                 start = words.first[document] + step * (np.arange(before[-1]) - before[document])
                 stop = np.minimum(start + size, words.first[document + 1])
-                for k in np.flatnonzero(sums[stop] - sums[start] >= index.needed).tolist():
+                for k in index.promising(value, start, stop).tolist():
                     a, b, row = int(start[k]), int(stop[k]), i + int(document[k])
                     for item, score in index.search(value[a:b]):
                         question, answer = (_overlap(x[item], value[a:b]) for x in (index.questions, index.answers))

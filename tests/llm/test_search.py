@@ -52,7 +52,7 @@ def test_index_returns_what_scoring_every_item_returns():
             scores[index.postings[w].items] += index.postings[w].weights
         assert sorted(i for i, _ in index.search(words)) == np.flatnonzero(scores >= 0.25).tolist()
         if (scores >= 0.25).any():
-            assert index.bounds(words).sum() >= index.needed
+            assert index.promising(words, np.array([0]), np.array([len(words)])).tolist() == [0]
 
 
 def test_notices_are_found_with_small_changes(spark):
