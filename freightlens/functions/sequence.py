@@ -1,16 +1,12 @@
 """Gap-free global sequence numbers in a total order.
 
 ``row_number()`` over an unpartitioned window sorts the whole table in one
-task.  Instead rows are split into contiguous buckets of the ordering key,
-counted per bucket, and numbered inside their bucket; a row's number is the
-size of all earlier buckets plus its rank in its own.
-
-Bucket bounds come from a sorted sample of the *full* composite key, taken
-once and fixed as literals, so a hot value of the leading column still
-spreads over several buckets, and every evaluation of the plan (including
-the recomputation of a lost partition) assigns the same buckets and numbers.
-A row finds its bucket by a binary search written as nested ``CASE``
-expressions, which whole-stage code generation compiles.
+task.  Instead rows are range-partitioned by the *full* composite key, so a hot
+value of the leading column still spreads over several partitions.  Each row is
+tagged with its partition and the result is written to the checkpoint folder:
+the bounds come from a sample, and a recomputed partition must not get others.
+A row's number is then the size of all earlier partitions plus its rank in its
+own.  The same steps serve every size of table.
 
 The key must be total (end it with a unique column).  Keys sort ascending
 with NULL first; pass ``[c.isNull(), c]`` for NULL last and a negated value
@@ -22,71 +18,21 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Sample points drawn per bucket when choosing bounds.
-SAMPLE_PER_BUCKET = 20
-# Rows one task ranks when the bucket count is derived from the data size.
-ROWS_PER_BUCKET = 2_000_000
-# Upper bound on derived bucket counts; it also bounds the bound literals in the plan.
-MAX_BUCKETS = 4096
-
-
-def _literal(value, dtype) -> Column:
-    return F.lit(value).cast(dtype)
-
-
-def _bound_structs(keyed: DataFrame, buckets: int | None, seed: int) -> list[Column]:
-    total = keyed.count()
-    if buckets is None:
-        buckets = min(MAX_BUCKETS, -(-total // ROWS_PER_BUCKET))
-    if total == 0 or buckets <= 1:
-        return []
-    fraction = min(1.0, SAMPLE_PER_BUCKET * buckets / total)
-    sample = keyed.select("_sq_key").sample(False, fraction, seed).orderBy("_sq_key").collect()
-    if not sample:
-        return []
-    fields = keyed.schema["_sq_key"].dataType.fields
-    step = len(sample) / buckets
-    picked, seen = [], set()
-    for i in range(1, buckets):
-        row = sample[min(len(sample) - 1, int(i * step))]["_sq_key"]
-        marker = tuple(row)
-        if marker in seen:
-            continue
-        seen.add(marker)
-        picked.append(F.struct(*[_literal(row[j], f.dataType).alias(f.name) for j, f in enumerate(fields)]))
-    return picked
-
-
-def _search(key: Column, bounds: list[Column], lo: int, hi: int) -> Column:
-    """Number of bounds in ``bounds[lo:hi]`` that are <= key (bounds ascending)."""
-    if lo >= hi:
-        return F.lit(lo)
-    mid = (lo + hi) // 2
-    return F.when(bounds[mid] <= key, _search(key, bounds, mid + 1, hi)).otherwise(_search(key, bounds, lo, mid))
+from freightlens.session import checkpoint_root
 
 
-def with_sequence(df: DataFrame, keys: list[Column], name: str = "seq", start: int = 1, buckets: int | None = None, seed: int = 17) -> DataFrame:
+def with_sequence(df: DataFrame, keys: list[Column], name: str = "seq", start: int = 1, partitions: int | None = None) -> DataFrame:
     """Add ``name``: position of the row in ascending ``keys`` order, from ``start``, no gaps.
 
-    ``buckets`` defaults to one per ``ROWS_PER_BUCKET`` rows, at most ``MAX_BUCKETS``.
+    ``partitions`` defaults to the session's number of shuffle partitions.
     """
-    key = F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)])
-    keyed = df.withColumn("_sq_key", key)
-    bounds = _bound_structs(keyed, buckets, seed)
-    if not bounds:
-        # A single bucket of at most ROWS_PER_BUCKET rows (or as the caller asked): rank it directly.
-        ranked = keyed.withColumn("_sq_rank", F.row_number().over(Window.partitionBy(F.lit(0)).orderBy("_sq_key")))
-        return ranked.withColumn(name, F.col("_sq_rank") + F.lit(start - 1)).drop("_sq_rank", "_sq_key")
-    placed = keyed.withColumn("_sq_bucket", _search(F.col("_sq_key"), bounds, 0, len(bounds)))
-    # One row per bucket (at most ``buckets``): the running sum and the broadcast stay that small.
-    sizes = placed.groupBy("_sq_bucket").agg(F.count(F.lit(1)).alias("_sq_size"))
-    offsets = sizes.select(
-        "_sq_bucket",
-        F.coalesce(
-            F.sum("_sq_size").over(Window.orderBy("_sq_bucket").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
-        ).alias("_sq_offset"),
-    )
-    ranked = placed.join(F.broadcast(offsets), "_sq_bucket").withColumn(
-        "_sq_rank", F.row_number().over(Window.partitionBy("_sq_bucket").orderBy("_sq_key"))
-    )
-    return ranked.withColumn(name, F.col("_sq_offset") + F.col("_sq_rank") + F.lit(start - 1)).drop("_sq_bucket", "_sq_offset", "_sq_rank", "_sq_key")
+    checkpoint_root(df.sparkSession)
+    keyed = df.withColumn("_sq_key", F.struct(*[k.alias(f"k{i}") for i, k in enumerate(keys)]))
+    ranged = keyed.repartitionByRange(partitions, "_sq_key") if partitions else keyed.repartitionByRange("_sq_key")
+    placed = ranged.withColumn("_sq_part", F.spark_partition_id()).checkpoint()
+    before = Window.orderBy("_sq_part").rowsBetween(Window.unboundedPreceding, -1)
+    # One row for each partition.
+    offsets = placed.groupBy("_sq_part").agg(F.count(F.lit(1)).alias("_sq_size")).select("_sq_part", F.coalesce(F.sum("_sq_size").over(before), F.lit(0)).alias("_sq_offset"))
+    rank = F.row_number().over(Window.partitionBy("_sq_part").orderBy("_sq_key"))
+    numbered = placed.withColumn("_sq_rank", rank).join(F.broadcast(offsets), "_sq_part")
+    return numbered.withColumn(name, F.col("_sq_offset") + F.col("_sq_rank") + F.lit(start - 1)).drop("_sq_part", "_sq_offset", "_sq_rank", "_sq_key")

@@ -18,8 +18,11 @@ from freightlens.functions.numeric import pct
 def orphan_counts(children: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
     """``total`` child rows and ``orphaned``: those whose key matches no parent."""
     keys = parents.select(F.col(parent_key).alias("_pk")).distinct().withColumn("_hit", F.lit(True))
-    joined = children.select(key).join(keys, F.col(key) == F.col("_pk"), "left")
-    return joined.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("_hit").isNull()).alias("orphaned"))
+    # Counted per key first, so that a hot key reaches the join as one row.
+    counts = children.groupBy(F.col(key).alias("_ck")).agg(F.count(F.lit(1)).alias("_n"))
+    joined = counts.join(keys, F.col("_ck") == F.col("_pk"), "left")
+    orphaned = F.sum(F.when(F.col("_hit").isNull(), F.col("_n")).otherwise(F.lit(0)))
+    return joined.agg(F.coalesce(F.sum("_n"), F.lit(0)).alias("total"), F.coalesce(orphaned, F.lit(0)).alias("orphaned"))
 
 
 def childless_counts(parents: DataFrame, key: str, children: DataFrame, child_key: str) -> DataFrame:

@@ -13,8 +13,10 @@ OVER_UTILIZED = "Over-utilized"
 UNDER_UTILIZED = "Under-utilized"
 NORMAL = "Normal"
 
-# Per-product mean stock is kept to this many decimals before it is summed.
-MEAN_SCALE = 11
+# Decimals that a category's summed mean stock is rounded to.
+MEAN_SCALE = 8
+# Decimals of one product's mean.
+PRODUCT_SCALE = 17
 
 
 def _weights(products: DataFrame) -> DataFrame:
@@ -104,18 +106,18 @@ def inventory_turnover(products: DataFrame, shipment_items: DataFrame, inventory
 
     Shipped units and stock are aggregated per product first (partial
     aggregation collapses hot products), then joined to the catalogue.
-    Per-product mean stock keeps 11 decimals before the category sums.
+    Per-product mean stock keeps 17 decimals; the category sums are rounded to
+    8, so that thirds add up to wholes and ties round as they should.
     """
     shipped = shipment_items.groupBy("product_id").agg(F.sum("quantity").alias("_shipped"))
+    units = F.col("_qsum").cast(WIDE) * F.lit(10**PRODUCT_SCALE).cast(WIDE)
     stock = (
         inventory.filter(F.col("quantity_on_hand").isNotNull())
         .groupBy("product_id")
         .agg(F.sum("quantity_on_hand").alias("_qsum"), F.count(F.lit(1)).alias("_qn"))
         .select(
             "product_id",
-            (F.col("_qsum").cast("decimal(20,0)") / F.col("_qn").cast("decimal(10,0)"))
-            .cast(f"decimal(38,{MEAN_SCALE})")
-            .alias("_stock"),
+            ((units - units % F.col("_qn")) / F.col("_qn")).cast(WIDE).alias("_stock"),
         )
     )
     p = products.select("product_id", "productCategory").join(shipped, "product_id", "left").join(stock, "product_id", "left")
@@ -126,7 +128,8 @@ def inventory_turnover(products: DataFrame, shipment_items: DataFrame, inventory
         F.sum("_shipped").alias("_shipped_sum"),
         F.count("_shipped").alias("_shipped_n"),
     )
-    stock_units = unscaled(F.col("_stock_sum"), MEAN_SCALE)
+    drop = PRODUCT_SCALE - MEAN_SCALE
+    stock_units = (F.round("_stock_sum", -drop) / F.lit(10**drop)).cast(WIDE)
     turnover = round_ratio(F.col("_shipped_sum").cast(WIDE) * F.lit(10**MEAN_SCALE), stock_units, 2)
     out = g.select(
         "productCategory",

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens.operators import quality, validation
-from freightlens.tables import Tables
+from freightlens.tables import Tables, read_table
 
 
 def report_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
@@ -14,6 +15,18 @@ def report_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: getattr(t, "orders" if name == "orders" else name) for name in validation.VALIDATION_ORDER}
 
 
+def stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+    """The nine tables keyed by report name, without those that the folder lacks."""
+    found = {}
+    for name in validation.VALIDATION_ORDER:
+        try:
+            found[name] = read_table(spark, root, name)
+        except AnalysisException as exc:
+            if exc.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return found
+
+
 def dq_orphan_products(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return quality.dq_orphan_products(t.shipment_items, t.products)
@@ -105,4 +118,4 @@ def quality_gate_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    return validation.reconcile_row_counts(spark, report_tables(spark, root))
+    return validation.reconcile_row_counts(spark, stored_tables(spark, root))

@@ -7,6 +7,7 @@ stored name, readable with :class:`freightlens.tables.Tables`.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +23,7 @@ REJECTED = "REJECTED"
 
 
 def _missing(exc: Exception) -> bool:
-    text = str(exc)
-    return "PATH_NOT_FOUND" in text or "does not exist" in text
+    return isinstance(exc, AnalysisException) and exc.getCondition() == "PATH_NOT_FOUND"
 
 
 def load_table(spark: SparkSession, source_dir: str, spec: TableSpec) -> tuple[DataFrame, DataFrame] | None:

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import time
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,8 +30,8 @@ def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
     """Committed versions, ascending."""
     try:
         rows = spark.read.parquet(_log(table_dir)).select("version").distinct().collect()
-    except Exception as exc:
-        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc) or "UNABLE_TO_INFER_SCHEMA" in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             return []
         raise
     return sorted(int(r.version) for r in rows)
@@ -41,7 +42,8 @@ def publish(df: DataFrame, table_dir: str, version: int | None = None) -> int:
 
     Without ``version`` the number is the current time in milliseconds (and
     above every committed version).  An explicit ``version``, such as a
-    stream's batch id, may be rewritten when its batch is retried.
+    stream's batch id, is written again only until it is committed: a batch
+    retried after that leaves what readers see alone.
     """
     spark = df.sparkSession
     existing = committed_versions(spark, table_dir)
@@ -50,11 +52,11 @@ def publish(df: DataFrame, table_dir: str, version: int | None = None) -> int:
         mode = "error"
     else:
         v, mode = int(version), "overwrite"
+        if v in existing:
+            return v
     df.write.mode(mode).parquet(_data(table_dir, v))
-    if v not in existing:
-        spark.range(1).select(F.lit(v).cast("long").alias("version"), F.current_timestamp().alias("committed_at")).coalesce(1).write.mode(
-            "append"
-        ).parquet(_log(table_dir))
+    commit = spark.range(1).select(F.lit(v).cast("long").alias("version"), F.current_timestamp().alias("committed_at"))
+    commit.coalesce(1).write.mode("append").parquet(_log(table_dir))
     return v
 
 

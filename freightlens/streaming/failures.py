@@ -20,7 +20,7 @@ from freightlens.streaming.feed import prefer_disk_state, read_feed
 
 def _publisher(out_dir: str):
     def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshots.publish(batch.coalesce(1), out_dir, version=batch_id)
+        snapshots.publish(batch.repartition(1), out_dir, version=batch_id)
 
     return publish
 

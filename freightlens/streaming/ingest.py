@@ -11,24 +11,13 @@ from freightlens.streaming.feed import prefer_disk_state, read_feed
 EVENT_COLUMNS = ["event_id", "shipment_id", "eventType", "event_timestamp", "event_time", "location", "delay_reason"]
 
 
-def typed_events(feed: DataFrame, dedup_horizon: str | None = None) -> DataFrame:
+def typed_events(feed: DataFrame) -> DataFrame:
     """One row per ``event_id`` with ``event_time`` parsed strictly from the text.
 
-    By default every event id stays in the deduplication state, so a repeat
-    is dropped however late it arrives.  ``dedup_horizon`` (for example
-    ``"7 days"``) bounds that state instead: ids are remembered for that long
-    after their arrival, measured by the micro-batch time, and a repeat
-    arriving later is ingested again.
+    Every event id stays in the deduplication state, so a repeat is dropped
+    however late it arrives.
     """
-    if dedup_horizon:
-        unique = (
-            feed.withColumn("_arrived", F.current_timestamp())
-            .withWatermark("_arrived", dedup_horizon)
-            .dropDuplicatesWithinWatermark(["event_id"])
-        )
-    else:
-        unique = feed.dropDuplicates(["event_id"])
-    return unique.select(
+    return feed.dropDuplicates(["event_id"]).select(
         "event_id",
         "shipment_id",
         "eventType",
@@ -46,7 +35,6 @@ def ingest_delivery_events(
     checkpoint_dir: str,
     available_now: bool = True,
     max_files_per_trigger: int | None = None,
-    dedup_horizon: str | None = None,
 ):
     """Start the ingest stream from ``source_dir`` into the Parquet table ``table_dir``.
 
@@ -59,7 +47,7 @@ def ingest_delivery_events(
     prefer_disk_state(spark)
     feed = read_feed(spark, source_dir, max_files_per_trigger)
     writer = (
-        typed_events(feed, dedup_horizon)
+        typed_events(feed)
         .writeStream.format("parquet")
         .outputMode("append")
         .option("path", table_dir)
@@ -74,9 +62,9 @@ def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:
     return spark.read.parquet(table_dir).select(*EVENT_COLUMNS)
 
 
-def run_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, dedup_horizon: str | None = None) -> DataFrame:
+def run_ingest(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str) -> DataFrame:
     """Process everything that has arrived, then return the event table."""
-    q = ingest_delivery_events(spark, source_dir, table_dir, checkpoint_dir, available_now=True, dedup_horizon=dedup_horizon)
+    q = ingest_delivery_events(spark, source_dir, table_dir, checkpoint_dir, available_now=True)
     q.awaitTermination()
     return read_event_table(spark, table_dir)
 

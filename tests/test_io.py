@@ -122,17 +122,6 @@ def test_refresh_is_idempotent_and_keeps_other_columns(spark, data_dir, scratch)
     assert first.drop("totalWeight").exceptAll(stored.drop("totalWeight")).count() == 0
 
 
-def test_bounded_dedup_horizon_drops_repeats_inside_it(spark, data_dir, scratch):
-    events = Tables(spark, os.path.join(data_dir, "sf0.001")).delivery_events
-    landing, table, ckpt = (os.path.join(scratch, x) for x in ("landing", "table", "ckpt"))
-    half = F.pmod(F.xxhash64("event_id"), F.lit(2))
-    for part in (events.filter(half == 0), events.filter(half == 1).unionByName(events.filter(half == 0))):
-        part.write.mode("append").parquet(landing)
-        ingest.run_ingest(spark, landing, table, ckpt, dedup_horizon="1 hour")
-    got = ingest.read_event_table(spark, table)
-    assert got.count() == events.select("event_id").distinct().count() == got.select("event_id").distinct().count()
-
-
 def test_monthly_failure_stream_matches_batch_after_restarts(spark, data_dir, scratch):
     from freightlens.operators.delivery import monthly_failure_rate
 

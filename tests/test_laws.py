@@ -19,7 +19,7 @@ def t(spark, data_dir):
 def test_sequence_is_gap_free_and_ordered_with_a_hot_key(spark):
     # One key holds a third of the rows.
     df = spark.range(0, 30000).select(F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"), F.col("id"))
-    seq = with_sequence(df.repartition(5), [F.col("k"), F.col("id")], buckets=16).collect()
+    seq = with_sequence(df.repartition(5), [F.col("k"), F.col("id")], partitions=16).collect()
     by_seq = sorted(seq, key=lambda r: r.seq)
     assert [r.seq for r in by_seq] == list(range(1, 30001))
     assert [(r.k, r.id) for r in by_seq] == sorted((r.k, r.id) for r in seq)

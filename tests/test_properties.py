@@ -71,6 +71,6 @@ def test_sequence_matches_python_sort(spark, rows, buckets):
 
     df = spark.createDataFrame([(a, b, i) for i, (a, b) in enumerate(rows)], "a int, b int, i int")
     keys = [F.col("a"), F.col("b").isNull(), F.col("b"), F.col("i")]
-    got = sorted((r.seq, r.i) for r in with_sequence(df, keys, buckets=buckets).collect())
+    got = sorted((r.seq, r.i) for r in with_sequence(df, keys, partitions=buckets).collect())
     want = sorted(range(len(rows)), key=lambda i: (rows[i][0], rows[i][1] is None, rows[i][1] or 0, i))
     assert [i for _, i in got] == want and [s for s, _ in got] == list(range(1, len(rows) + 1))
