@@ -136,7 +136,7 @@ def _send_minimizers(units, window: int, gram: int, groups: int):
                 (False, (value[new] % np.uint64(groups)).astype(np.int64), least, value[new]),
                 (True, _home(known_doc, groups), known_doc, known_value),
             ):
-                by = np.argsort(key, kind="stable")
+                by = np.lexsort((docs, key))  # equal neighbours compress well
                 keys, packed = _packed(key[by], docs[by], values[by])
                 yield pa.RecordBatch.from_arrays([keys, pa.array([known] * len(keys)), *packed], ["bucket", "known", "docs", "hashes"])
 
@@ -168,15 +168,26 @@ def _keep_shared(groups: int):
     return keep
 
 
-REGIONS = "bucket int, home int, known boolean, docs binary, starts binary, stops binary, sizes binary, strings binary"
+def _small(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Ranges as they are exchanged: a text has fewer than 2^31 bytes, so its positions fit into 32 bits."""
+    return doc, start.astype(np.int32), (stop - start).astype(np.int32)
+
+
+def _ranges(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    doc = ta.joined(table.column("docs"), np.int64)[0]
+    start, length = (ta.joined(table.column(c), np.int32)[0].astype(np.int64) for c in ("starts", "lengths"))
+    return doc, start, start + length
+
+
+REGIONS = "bucket int, home int, known boolean, docs binary, starts binary, lengths binary, sizes binary, strings binary"
 
 
 def _cut_regions(units, window: int, gram: int, groups: int):
     names = [f.strip().split()[0] for f in REGIONS.split(",")]
 
-    def rows(bucket, home, known, docs, starts, stops, sizes, strings) -> pa.Table:
+    def rows(bucket, home, known, docs, starts, lengths, sizes, strings) -> pa.Table:
         n = len(bucket)
-        return pa.Table.from_arrays([bucket, pa.array([home] * n, pa.int32()), pa.array([known] * n, pa.bool_()), docs, starts, stops, sizes, strings], names)
+        return pa.Table.from_arrays([bucket, pa.array([home] * n, pa.int32()), pa.array([known] * n, pa.bool_()), docs, starts, lengths, sizes, strings], names)
 
     def cut(documents: pa.Table, shared: pa.Table) -> pa.Table:
         empty = pa.array([], pa.binary())
@@ -207,31 +218,30 @@ def _cut_regions(units, window: int, gram: int, groups: int):
         if len(settled[0]):
             bounds = np.array([0, len(settled[0])])
             none = ta.binary_rows(np.zeros(0, np.uint8), np.zeros(2, np.int64))
-            known = [rows(pa.array([home], pa.int32()), home, True, *[ta.binary_rows(c, bounds) for c in settled], none, none)]
+            known = [rows(pa.array([home], pa.int32()), home, True, *[ta.binary_rows(c, bounds) for c in _small(*settled)], none, none)]
         open_ = np.flatnonzero(~later)
         open_ = open_[np.argsort(bucket[open_], kind="stable")]
-        keys, packed = _packed(bucket[open_], doc[open_], start[open_], stop[open_], np.array([len(strings[k]) for k in open_.tolist()], np.int64))
+        size = np.array([len(strings[k]) for k in open_.tolist()], np.int32)
+        keys, packed = _packed(bucket[open_], *_small(doc[open_], start[open_], stop[open_]), size)
         text = np.frombuffer(b"".join([strings[k] for k in open_.tolist()]), np.uint8)
-        per_row = ta.joined(packed[3], np.int64)
-        ends = ta.offsets(per_row[0])[ta.offsets(per_row[1])]
+        ends = ta.offsets(size)[ta.offsets(ta.joined(packed[3], np.int32)[1])]
         return pa.concat_tables([rows(keys, home, False, *packed, ta.binary_rows(text, ends)), *known])
 
     return cut
 
 
-RANGES = "home int, docs binary, starts binary, stops binary"
+RANGES = "home int, docs binary, starts binary, lengths binary"
 
 
 def _settle(index: Index, window: int, groups: int):
     def settle(table: pa.Table) -> pa.Table:
         known = table.column("known").to_numpy()
-        start, sizes = ta.joined(table.column("starts"), np.int64)
-        doc, stop = (ta.joined(table.column(c), np.int64)[0] for c in ("docs", "stops"))
-        known = np.repeat(known, sizes)
+        doc, start, stop = _ranges(table)
+        known = np.repeat(known, ta.joined(table.column("docs"), np.int64)[1])
         out = [(doc[known], start[known], stop[known])]
         doc, start, stop = doc[~known], start[~known], stop[~known]
         if len(doc):
-            ends = ta.offsets(ta.joined(table.column("sizes"), np.int64)[0]).tolist()
+            ends = ta.offsets(ta.joined(table.column("sizes"), np.int32)[0]).tolist()
             text = b"".join(table.column("strings").to_pylist())
             number: dict[bytes, int] = {}
             string = np.array([number.setdefault(text[a:b], len(number)) for a, b in pairwise(ends)], np.int64)
@@ -252,8 +262,8 @@ def _settle(index: Index, window: int, groups: int):
         doc, start, stop = merge_ranges(*(np.concatenate(c) for c in zip(*out, strict=True)))
         home = _home(doc, groups)
         order = np.argsort(home, kind="stable")
-        keys, packed = _packed(home[order], doc[order], start[order], stop[order])
-        return pa.Table.from_arrays([keys, *packed], ["home", "docs", "starts", "stops"])
+        keys, packed = _packed(home[order], *_small(doc[order], start[order], stop[order]))
+        return pa.Table.from_arrays([keys, *packed], ["home", "docs", "starts", "lengths"])
 
     return settle
 
@@ -261,7 +271,7 @@ def _settle(index: Index, window: int, groups: int):
 def _remove(units):
     def remove(documents: pa.Table, ranges: pa.Table) -> pa.Table:
         ids, texts = _ids(documents.column("doc_id")), ta.utf8(documents.column("text"))
-        doc, start, stop = merge_ranges(*(ta.joined(ranges.column(c), np.int64)[0] for c in ("docs", "starts", "stops")))
+        doc, start, stop = merge_ranges(*_ranges(ranges))
         low, high = np.searchsorted(doc, ids, "left"), np.searchsorted(doc, ids, "right")
         high = np.where(ids == NO_ID, low, high)
         totals, kept = [], []

@@ -20,7 +20,7 @@ from freightlens.llm import repeats
 from freightlens.llm import text_arrays as ta
 
 # Units of the shorter gram whose smallest hash names a window.
-GRAM = 20
+GRAM = 16
 
 
 def _eights(text: np.ndarray) -> np.ndarray:
