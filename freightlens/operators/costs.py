@@ -62,3 +62,24 @@ def monthly_cost(shipments: DataFrame) -> DataFrame:
         "median_cost",
         (F.col("total") / F.lit(100)).cast("decimal(22,2)").alias("total_cost_sum"),
     ).orderBy("month")
+
+
+def arrival_losses(shipment_items: DataFrame, shipments: DataFrame, products: DataFrame) -> DataFrame:
+    """Value of goods that arrived damaged or missing, by carrier and product category.
+
+    Covers lines with a known condition, shipment and product.  Lines without
+    a unit cost count as lines and add no value.
+    """
+    lines = shipment_items.filter(F.col("conditionOnArrival").isNotNull()).select("shipment_id", "product_id", "quantity", "conditionOnArrival")
+    known = lines.join(products.select("product_id", "productCategory", "unitCost"), "product_id").join(shipments.select("shipment_id", "carrier"), "shipment_id")
+    value = F.coalesce(F.col("quantity") * F.col("unitCost"), F.lit(0).cast("decimal(10,2)"))
+    damaged, missing = F.col("conditionOnArrival") == "damaged", F.col("conditionOnArrival") == "missing"
+    totals = known.groupBy("carrier", "productCategory").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count_if(damaged).alias("damaged_lines"),
+        F.count_if(missing).alias("missing_lines"),
+        F.sum(F.when(damaged | missing, value).otherwise(F.lit(0).cast("decimal(10,2)"))).cast("decimal(22,2)").alias("lost_value"),
+        F.sum(value).alias("_value"),
+    )
+    share = F.try_divide(100 * F.col("lost_value").cast("double"), F.col("_value").cast("double"))
+    return totals.withColumn("loss_pct", share).drop("_value")

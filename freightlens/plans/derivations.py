@@ -132,3 +132,10 @@ def calendar_weights(spark: SparkSession, root: str) -> DataFrame:
     """Seasonal daily weights over the span of order dates in the dataset."""
     span = Tables(spark, root).orders.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).first()
     return derive.calendar_weights(spark, str(span["lo"]), str(span["hi"]))
+
+
+def shift_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Simulated actual delivery dates: each estimate moved by -2 to 3 whole days."""
+    s = Tables(spark, root).shipments.select("shipment_id", F.col("estimated_delivery").alias("actual_delivery"))
+    shifted = sampling.shift_dates(s, "shipment_id", "actual_delivery", -2, 3, seed=SEED)
+    return shifted.withColumn("actual_delivery", F.date_format("actual_delivery", "yyyy-MM-dd"))

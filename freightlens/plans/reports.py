@@ -50,6 +50,11 @@ def monthly_cost(spark: SparkSession, root: str) -> DataFrame:
     return costs.monthly_cost(Tables(spark, root).shipments)
 
 
+def arrival_losses(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return costs.arrival_losses(t.shipment_items, t.shipments, t.products)
+
+
 def warehouse_utilization(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return stock.warehouse_utilization(t.warehouses, t.inventory, t.products)

@@ -3,8 +3,8 @@
 from pyspark.sql import functions as F
 
 from freightlens.functions.sequence import with_sequence
-from freightlens.operators import checks, stock, validation
-from freightlens.plans import quality
+from freightlens.operators import checks, costs, stock, validation
+from freightlens.plans import derivations, quality
 from freightlens.sources import snapshots
 from freightlens.tables import read_table
 
@@ -47,3 +47,26 @@ def test_retried_batch_leaves_a_committed_version_alone(spark, scratch):
     snapshots.publish(spark.range(3), scratch, version=1)
     snapshots.publish(spark.range(9), scratch, version=1)
     assert snapshots.read_latest(spark, scratch).count() == 3
+
+
+def test_losses_on_arrival_by_hand(spark):
+    items = spark.createDataFrame(
+        [(1, 1, 2, "good"), (1, 1, 1, "damaged"), (1, 2, 5, "missing"), (1, 1, 9, None), (1, 8, 9, "damaged"), (9, 1, 9, "damaged")],
+        "shipment_id long, product_id long, quantity int, conditionOnArrival string",
+    )
+    products = spark.createDataFrame([(1, "toys"), (2, "toys")], "product_id long, productCategory string").withColumn("unitCost", F.when(F.col("product_id") == 1, F.lit("1.50")).cast("decimal(10,2)"))
+    shipments = spark.createDataFrame([(1, None)], "shipment_id long, carrier string")
+    (row,) = costs.arrival_losses(items, shipments, products).collect()
+    assert (row.carrier, row.lines, row.damaged_lines, row.missing_lines, str(row.lost_value)) == (None, 3, 1, 1, "1.50")
+    assert abs(row.loss_pct - 100 / 3) < 1e-9
+
+
+def test_dates_shift_by_each_number_of_days_alike(spark, data_dir):
+    root = f"{data_dir}/sf0.01"
+    estimates = read_table(spark, root, "shipments").select("shipment_id", "estimated_delivery")
+    days = F.datediff(F.to_date("actual_delivery"), "estimated_delivery").alias("days")
+    got = {r.days: r["count"] for r in derivations.shift_dates(spark, root).join(estimates, "shipment_id").groupBy(days).count().collect()}
+    nulls, n = got.pop(None, 0), sum(got.values())
+    assert nulls == estimates.where("estimated_delivery is null").count()
+    assert sorted(got) == [-2, -1, 0, 1, 2, 3]
+    assert all(abs(c - n / 6) <= 5 * (n * 5 / 36) ** 0.5 for c in got.values())
