@@ -15,7 +15,7 @@ def report_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: getattr(t, "orders" if name == "orders" else name) for name in validation.VALIDATION_ORDER}
 
 
-def stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
+def _stored_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The nine tables keyed by report name, without those that the folder lacks."""
     found = {}
     for name in validation.VALIDATION_ORDER:
@@ -118,4 +118,4 @@ def quality_gate_summary(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconcile_row_counts(spark: SparkSession, root: str) -> DataFrame:
-    return validation.reconcile_row_counts(spark, stored_tables(spark, root))
+    return validation.reconcile_row_counts(spark, _stored_tables(spark, root))
