@@ -10,7 +10,7 @@ than the corpus, so the work is narrowed without losing any of them:
    mostly share one.  Minimizers are exchanged by value; those found in one
    document only are dropped, and their windows with them.
 2. Each run of windows with a shared minimizer is cut out as a short string and
-   sent to the group of that minimizer.  So equal windows always meet.
+   sent, compressed, to the group of that minimizer.  So equal windows always meet.
 3. Each group is indexed in memory by the caller's index (a suffix array or
    suffix trees), which says which windows an earlier document has too.
 4. The ranges found return to their documents and are merged there.
@@ -224,8 +224,9 @@ def _cut_regions(units, window: int, gram: int, groups: int):
         size = np.array([len(strings[k]) for k in open_.tolist()], np.int32)
         keys, packed = _packed(bucket[open_], *_small(doc[open_], start[open_], stop[open_]), size)
         text = np.frombuffer(b"".join([strings[k] for k in open_.tolist()]), np.uint8)
-        ends = ta.offsets(size)[ta.offsets(ta.joined(packed[3], np.int32)[1])]
-        return pa.concat_tables([rows(keys, home, False, *packed, ta.binary_rows(text, ends)), *known])
+        ends = ta.offsets(size)[ta.offsets(ta.joined(packed[3], np.int32)[1])].tolist()
+        squeezed = [pa.compress(text[a:b], codec="zstd", asbytes=True) for a, b in pairwise(ends)]
+        return pa.concat_tables([rows(keys, home, False, *packed, pa.array(squeezed, pa.binary())), *known])
 
     return cut
 
@@ -241,8 +242,12 @@ def _settle(index: Index, window: int, groups: int):
         out = [(doc[known], start[known], stop[known])]
         doc, start, stop = doc[~known], start[~known], stop[~known]
         if len(doc):
-            ends = ta.offsets(ta.joined(table.column("sizes"), np.int32)[0]).tolist()
-            text = b"".join(table.column("strings").to_pylist())
+            size, count = ta.joined(table.column("sizes"), np.int32)
+            ends = ta.offsets(size)
+            volume = np.diff(ends[ta.offsets(count)]).tolist()
+            squeezed = table.column("strings").to_pylist()
+            text = b"".join(pa.decompress(s, n, codec="zstd", asbytes=True) for s, n in zip(squeezed, volume, strict=True) if n)
+            ends = ends.tolist()
             number: dict[bytes, int] = {}
             string = np.array([number.setdefault(text[a:b], len(number)) for a, b in pairwise(ends)], np.int64)
             owner = np.full(len(number), np.iinfo(np.int64).max)
