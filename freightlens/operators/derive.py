@@ -79,16 +79,20 @@ DEFAULT_REORDER_LEVELS = {
 DEFAULT_REORDER_LEVEL = 100
 
 
+def category_reorder_level(category: Column, levels: dict[str, int] | None = None, default: int = DEFAULT_REORDER_LEVEL) -> Column:
+    """The reorder level of a product category; ``default`` for NULL and unlisted ones."""
+    return F.coalesce(_lookup(DEFAULT_REORDER_LEVELS if levels is None else levels, category), F.lit(default))
+
+
 def assign_reorder_level(inventory: DataFrame, products: DataFrame, levels: dict[str, int] | None = None, default: int = DEFAULT_REORDER_LEVEL, offset: Column | None = None) -> DataFrame:
     """``(inventory_id, assigned_reorder_level)`` from the product's category.
 
     Unknown products and unlisted categories get ``default``; ``offset`` is
     an optional per-row adjustment added to the level.
     """
-    levels = DEFAULT_REORDER_LEVELS if levels is None else levels
     cats = products.select(F.col("product_id"), F.col("productCategory"))
     joined = inventory.select("inventory_id", "product_id").join(cats, "product_id", "left")
-    level = F.coalesce(_lookup(levels, F.col("productCategory")), F.lit(default))
+    level = category_reorder_level(F.col("productCategory"), levels, default)
     if offset is not None:
         level = level + offset
     return joined.select("inventory_id", level.cast("int").alias("assigned_reorder_level"))

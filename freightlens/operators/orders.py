@@ -147,3 +147,34 @@ def order_count_percentiles(orders: DataFrame) -> DataFrame:
         F.col("max").cast("long").alias("max_orders"),
         round_ratio(F.col("total"), F.col("count"), 1).alias("avg_orders"),
     )
+
+
+def perfect_order_rate(orders: DataFrame, order_shipments: DataFrame, shipments: DataFrame, shipment_items: DataFrame) -> DataFrame:
+    """Monthly share of delivered orders that arrived complete, undamaged and by the requested date.
+
+    Orders with a delivered shipment whose actual date is missing or before
+    its shipment date can't be judged and are left out.
+    """
+    harmed = shipment_items.filter(F.col("conditionOnArrival").isin("damaged", "missing")).select("shipment_id").distinct()
+    arrived = F.coalesce(F.col("shipment_status") == DELIVERED, F.lit(False))
+    trips = shipments.select("shipment_id", "shipment_date", arrived.alias("_arrived"), parse_date("actual_delivery").alias("_actual")).join(
+        harmed.withColumn("_harmed", F.lit(True)), "shipment_id", "left"
+    )
+    undated = F.col("_arrived") & (F.col("_actual").isNull() | (F.col("_actual") < F.col("shipment_date")))
+    per_order = (
+        order_shipments.select("order_id", "shipment_id")
+        .distinct()
+        .join(trips, "shipment_id")
+        .groupBy("order_id")
+        .agg(F.bool_or(undated).alias("_undated"), F.bool_and("_arrived").alias("_complete"), F.max("_actual").alias("_last"), F.count("_harmed").alias("_harmed"))
+    )
+    due = parse_date("requested_delivery_date")
+    wanted = orders.filter((F.col("order_status") == DELIVERED) & (due >= F.col("order_date"))).select("order_id", "order_date", due.alias("_due"))
+    on_time, intact = F.col("_complete") & (F.col("_last") <= F.col("_due")), F.col("_harmed") == 0
+    counts = wanted.join(per_order.filter(~F.col("_undated")), "order_id").groupBy(month_start("order_date").alias("month")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(on_time).alias("on_time_orders"),
+        F.count_if(intact).alias("intact_orders"),
+        F.count_if(on_time & intact).alias("perfect_orders"),
+    )
+    return counts.withColumn("perfect_pct", 100 * F.col("perfect_orders") / F.col("orders"))

@@ -8,8 +8,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.operators import costs, delivery, orders, stock
-from freightlens.tables import Tables
+from freightlens.operators import costs, delivery, orders, planning, stock, tracking
+from freightlens.tables import Tables, table_path
 
 
 def on_time_delivery(spark: SparkSession, root: str) -> DataFrame:
@@ -107,3 +107,28 @@ def order_count_percentiles(spark: SparkSession, root: str) -> DataFrame:
 def carrier_scorecard(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return delivery.carrier_scorecard(t.shipments, t.delivery_events)
+
+
+def perfect_order_rate(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return orders.perfect_order_rate(t.orders, t.order_shipments, t.shipments, t.shipment_items)
+
+
+def warehouse_flow_vs_budget(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return planning.warehouse_flow_vs_budget(t.warehouses, t.shipments, t.shipment_items, t.products)
+
+
+def replenishment_plan(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return planning.replenishment_plan(t.inventory, t.products, t.shipments, t.shipment_items)
+
+
+def tracking_dwell_times(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tracking.tracking_dwell_times(t.delivery_events, t.shipments)
+
+
+def late_tracking_events(spark: SparkSession, root: str) -> DataFrame:
+    receipts = spark.read.parquet(table_path(root, "event_receipts"))
+    return tracking.late_tracking_events(Tables(spark, root).delivery_events, receipts)

@@ -20,6 +20,7 @@ TABLE_NAMES = (
     "order_shipments",
     "shipment_items",
     "delivery_events",
+    "event_receipts",
 )
 
 SQL_DIR = Path(__file__).resolve().parent.parent / "freightlens" / "operators" / "sql"
