@@ -71,17 +71,16 @@ def approx_delivery_time_by_route(shipments: DataFrame, warehouses: DataFrame, o
 def approx_monthly_active_customers(orders: DataFrame, customers: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
     """Monthly orders, revenue and approximate distinct buyers per customer type.
 
-    Orders are first reduced to one row per customer and month, so the join
-    to customers is skew-free; the distinct count is a HyperLogLog sketch.
+    Each order goes into its group's HyperLogLog sketch, so no row per customer
+    and month is ever exchanged; a hot customer's orders are split by the join.
     """
-    per = orders.groupBy("customer_id", month_start("order_date").alias("month")).agg(
-        F.count(F.lit(1)).alias("_orders"), F.sum("total_amount").alias("_amount")
+    typed = orders.select("customer_id", "total_amount", month_start("order_date").alias("month")).join(
+        customers.select("customer_id", "customerType"), "customer_id"
     )
-    typed = per.join(customers.select("customer_id", "customerType"), "customer_id")
     g = typed.groupBy("month", "customerType").agg(
-        F.sum("_orders").alias("order_count"),
+        F.count(F.lit(1)).alias("order_count"),
         F.approx_count_distinct("customer_id", rsd).alias("approx_active_customers"),
-        F.sum("_amount").alias("_amount"),
+        F.sum("total_amount").alias("_amount"),
     )
     return g.select(
         "month",

@@ -95,6 +95,19 @@ def line_weights(shipment_items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def weight_aggs(tolerance: str, strict: bool, prefix: str = "") -> list[Column]:
+    """Aggregates ``<prefix>total`` and ``<prefix>mismatched`` over ``totalWeight`` beside ``calc``."""
+    tol = F.lit(tolerance).cast("decimal(10,6)")
+    gap = F.abs(F.col("totalWeight") - F.col("calc"))
+    if strict:
+        compared = F.col("totalWeight").isNotNull() & (F.col("calc") > 0)
+        off = compared & (gap > tol * F.greatest(F.col("calc"), F.lit("0.001").cast("decimal(10,3)")))
+    else:
+        compared = F.col("totalWeight").isNotNull()
+        off = (F.col("calc") > 0) & (gap > tol * F.col("calc"))
+    return [F.count_if(compared).alias(f"{prefix}total"), F.count_if(off).alias(f"{prefix}mismatched")]
+
+
 def weight_mismatch_counts(shipments: DataFrame, shipment_items: DataFrame, products: DataFrame, tolerance: str, strict: bool) -> DataFrame:
     """``total`` shipments compared and ``mismatched`` beyond ``tolerance`` (exact decimals).
 
@@ -104,14 +117,7 @@ def weight_mismatch_counts(shipments: DataFrame, shipment_items: DataFrame, prod
     """
     calc = line_weights(shipment_items, products)
     s = shipments.filter(F.col("totalWeight").isNotNull()).select("shipment_id", "totalWeight").join(calc, "shipment_id")
-    tol = F.lit(tolerance).cast("decimal(10,6)")
-    gap = F.abs(F.col("totalWeight") - F.col("calc"))
-    if strict:
-        s = s.filter(F.col("calc") > 0)
-        off = gap > tol * F.greatest(F.col("calc"), F.lit("0.001").cast("decimal(10,3)"))
-    else:
-        off = (F.col("calc") > 0) & (gap > tol * F.col("calc"))
-    return s.agg(F.count(F.lit(1)).alias("total"), F.count_if(off).alias("mismatched"))
+    return s.agg(*weight_aggs(tolerance, strict))
 
 
 def rate(part: str, whole: str) -> Column:

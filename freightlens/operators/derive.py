@@ -26,22 +26,25 @@ def _lookup(mapping: dict, key: Column) -> Column:
     return F.element_at(F.create_map(*pairs), key) if pairs else F.lit(None)
 
 
+def shipped_weights(shipment_items: DataFrame, products: DataFrame) -> DataFrame:
+    """``(shipment_id, shipped_weight)``: Σ quantity × stored ``weightKg``, unknown weights adding 0."""
+    per = (
+        shipment_items.select("shipment_id", "product_id", "quantity")
+        .join(products.select("product_id", "weightKg"), "product_id", "left")
+        .groupBy("shipment_id")
+        .agg(F.sum(F.col("quantity") * F.coalesce(F.col("weightKg"), F.lit(0).cast("decimal(8,2)"))).alias("_w"))
+    )
+    return per.select("shipment_id", F.round("_w", 2).cast("decimal(12,2)").alias("shipped_weight"))
+
+
 def backfill_shipment_weight(shipments: DataFrame, shipment_items: DataFrame, products: DataFrame) -> DataFrame:
     """``(shipment_id, totalWeight)``: Σ quantity × stored ``weightKg`` over the shipment's lines.
 
     Lines of unknown products or products without a weight add 0, so an
     all-orphan shipment gets 0.00; a shipment without lines gets NULL.
     """
-    w = products.select(F.col("product_id"), F.col("weightKg"))
-    per = (
-        shipment_items.select("shipment_id", "product_id", "quantity")
-        .join(w, "product_id", "left")
-        .groupBy("shipment_id")
-        .agg(F.sum(F.col("quantity") * F.coalesce(F.col("weightKg"), F.lit(0).cast("decimal(8,2)"))).alias("_w"))
-    )
-    return shipments.select("shipment_id").join(per, "shipment_id", "left").select(
-        "shipment_id", F.round(F.col("_w"), 2).cast("decimal(12,2)").alias("totalWeight")
-    )
+    weights = shipped_weights(shipment_items, products)
+    return shipments.select("shipment_id").join(weights, "shipment_id", "left").withColumnRenamed("shipped_weight", "totalWeight")
 
 
 OUT_OF_STOCK = "out_of_stock"

@@ -85,7 +85,7 @@ def volume_by_customer_type(customers: DataFrame, orders: DataFrame) -> DataFram
     per = _orders_per_customer(orders)
     c = customers.select("customer_id", "customerType").join(per, "customer_id", "left")
     g = c.groupBy("customerType").agg(
-        F.countDistinct("customer_id").alias("customer_count"),
+        F.count("customer_id").alias("customer_count"),
         F.sum(F.coalesce(F.col("_orders"), F.lit(0))).alias("total_orders"),
         F.sum("_amount").alias("_amount"),
         F.sum("_amount_n").alias("_amount_n"),
@@ -120,7 +120,7 @@ def monthly_orders_by_type(orders: DataFrame, customers: DataFrame) -> DataFrame
     c = per.join(customers.select("customer_id", "customerType"), "customer_id")
     g = c.groupBy("month", "customerType").agg(
         F.sum("_orders").alias("order_count"),
-        F.countDistinct("customer_id").alias("active_customers"),
+        F.count("customer_id").alias("active_customers"),
         F.sum("_amount").alias("_amount"),
     )
     return g.select(

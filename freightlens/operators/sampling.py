@@ -11,7 +11,7 @@ arithmetic.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.choice import choose, count_of, share_of
@@ -42,6 +42,28 @@ def assign_weighted(df: DataFrame, key: str, choices: dict[str, float] | None =
     return df.withColumn(name, weighted_choice(c, seed, salt, key))
 
 
+def draw_from_table(df: DataFrame, key: str, weights: DataFrame, value: str, weight: str, seed: int = 42, name: str = "drawn", salt: str = "draw_from_table", slots: int = 1024) -> DataFrame:
+    """Add ``name``: a ``value`` of the table ``weights`` per row, with replacement, in proportion to ``weight``.
+
+    The values divide [0, 1) between them.  That range is cut into ``slots``,
+    and a row's draw meets only the values that reach into its slot, so the join
+    has a key and Spark can split or broadcast it.  Needs distinct values.
+    """
+    drawable = weights.filter(F.col(weight) > 0).select(F.col(value).alias(name), F.col(weight).cast("double").alias("_w"))
+    total = drawable.agg(F.sum("_w")).first()[0]
+    if not total:
+        raise ValueError("at least one value needs a positive weight")
+    # One task over the weight table: one row per value to draw, such as days or warehouses.
+    order = Window.orderBy(name)
+    upto = F.sum("_w").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)) / F.lit(total)
+    ends = drawable.select(name, F.when(F.lead(name).over(order).isNull(), F.lit(1.0)).otherwise(upto).alias("_hi"))
+    parts = ends.withColumn("_lo", F.coalesce(F.lag("_hi").over(order), F.lit(0.0)))
+    reach = F.sequence(F.floor(F.col("_lo") * slots), F.least(F.floor(F.col("_hi") * slots), F.lit(slots - 1).cast("long")))
+    draws = df.withColumn("_u", uniform(seed, salt, key)).withColumn("_slot", F.floor(F.col("_u") * slots))
+    inside = (F.col("_u") >= F.col("_lo")) & (F.col("_u") < F.col("_hi"))
+    return draws.join(parts.withColumn("_slot", F.explode(reach)), "_slot").filter(inside).select(*df.columns, name)
+
+
 def allocate_total(df: DataFrame, key: str, weight: str, total: int, minimum: int = 1, name: str = "allocated") -> DataFrame:
     """Split the integer ``total`` across rows by ``weight`` with a floor of ``minimum`` each.
 
@@ -55,6 +77,8 @@ def allocate_total(df: DataFrame, key: str, weight: str, total: int, minimum: in
     stats = df.agg(F.count(F.lit(1)).alias("n"), F.sum(w).alias("w")).first()
     n, wsum = int(stats["n"]), int(stats["w"] or 0)
     rest = int(total) - n * int(minimum)
+    if n and (rest < 0 or (rest > 0 and wsum <= 0)):
+        raise ValueError(f"can't split {total} across {n} rows with at least {minimum} each and weights that sum to {wsum}")
     share = F.lit(rest).cast(WIDE) * w
     if wsum > 0:
         rem = share % F.lit(wsum).cast(WIDE)

@@ -1,22 +1,24 @@
--- Six defect rates against their targets with a PASS or REVIEW status (tolerance 3 points).
-WITH rates AS (
-  SELECT 'Orphaned Product IDs' AS issue, '8-10%' AS target, 9 AS goal,
-         (SELECT CASE WHEN count(*) > 0 THEN CAST((2 * 10000 * (count(*) FILTER (WHERE product_id NOT IN (SELECT product_id FROM products)))::HUGEINT + count(*)) // (2 * count(*)) AS DOUBLE) / 100 END FROM shipment_items) AS actual_pct
-  UNION ALL
-  SELECT 'Impossible Delivery Dates', '5%', 5,
-         (SELECT CASE WHEN count(actual_delivery) > 0 THEN CAST((2 * 10000 * (count(*) FILTER (WHERE length(actual_delivery) = 10 AND regexp_full_match(actual_delivery, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(actual_delivery, '%Y-%m-%d')::DATE < shipment_date))::HUGEINT + count(actual_delivery)) // (2 * count(actual_delivery)) AS DOUBLE) / 100 END FROM shipments)
-  UNION ALL
-  SELECT 'Shipments Missing Events', '15%', 15,
-         (SELECT CASE WHEN count(*) > 0 THEN CAST((2 * 10000 * (count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM delivery_events e WHERE e.shipment_id = s.shipment_id)))::HUGEINT + count(*)) // (2 * count(*)) AS DOUBLE) / 100 END FROM shipments s)
-  UNION ALL
-  SELECT 'Past Requested Delivery Date', '5%', 5,
-         (SELECT CASE WHEN count(requested_delivery_date) > 0 THEN CAST((2 * 10000 * (count(*) FILTER (WHERE length(requested_delivery_date) = 10 AND regexp_full_match(requested_delivery_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND try_strptime(requested_delivery_date, '%Y-%m-%d')::DATE < order_date))::HUGEINT + count(requested_delivery_date)) // (2 * count(requested_delivery_date)) AS DOUBLE) / 100 END FROM customer_orders)
-  UNION ALL
-  SELECT 'Negative Inventory', '~3%', 3,
-         (SELECT CASE WHEN count(quantity_on_hand) > 0 THEN CAST((2 * 10000 * (count(*) FILTER (WHERE quantity_on_hand < 0))::HUGEINT + count(quantity_on_hand)) // (2 * count(quantity_on_hand)) AS DOUBLE) / 100 END FROM inventory)
-  UNION ALL
-  SELECT 'Duplicate SKUs', '2%', 2,
-         (SELECT CASE WHEN count(*) > 0 THEN CAST((2 * 10000 * (count(*) - count(DISTINCT sku))::HUGEINT + count(*)) // (2 * count(*)) AS DOUBLE) / 100 END FROM products)
-)
+-- Six defect rates against their targets; REVIEW beyond 3 points.
+-- One scan per table counts the faulty rows ("bad") among those that could be ("n").
+WITH targets(issue, goal, target) AS (
+  VALUES ('Orphaned Product IDs', 9, '8-10%'), ('Impossible Delivery Dates', 5, '5%'), ('Shipments Missing Events', 15, '15%'),
+         ('Past Requested Delivery Date', 5, '5%'), ('Negative Inventory', 3, '~3%'), ('Duplicate SKUs', 2, '2%')
+),
+trips AS (
+  SELECT s.shipment_id, actual_delivery, e.shipment_id IS NULL AS untracked,
+         CASE WHEN regexp_full_match(actual_delivery, '\d{4}-\d\d-\d\d') THEN try_cast(actual_delivery AS DATE) END < shipment_date AS early
+  FROM shipments s LEFT JOIN (SELECT DISTINCT shipment_id FROM delivery_events) e USING (shipment_id)
+),
+counts(issue, bad, n) AS (
+  SELECT 'Impossible Delivery Dates', count_if(early), count(actual_delivery) FROM trips
+  UNION ALL SELECT 'Shipments Missing Events', count_if(untracked), count(*) FROM trips
+  UNION ALL SELECT 'Orphaned Product IDs', count(*) - count(p.product_id), count(*) FROM shipment_items i LEFT JOIN products p USING (product_id)
+  UNION ALL SELECT 'Duplicate SKUs', count(*) - count(DISTINCT sku), count(*) FROM products
+  UNION ALL SELECT 'Negative Inventory', count_if(quantity_on_hand < 0), count(quantity_on_hand) FROM inventory
+  UNION ALL SELECT 'Past Requested Delivery Date',
+    count_if(CASE WHEN regexp_full_match(requested_delivery_date, '\d{4}-\d\d-\d\d') THEN try_cast(requested_delivery_date AS DATE) END < order_date),
+    count(requested_delivery_date) FROM customer_orders
+),
+rates AS (SELECT issue, CASE WHEN n > 0 THEN ((20000 * bad::HUGEINT + n) // (2 * n))::DOUBLE / 100 END AS actual_pct FROM counts)
 SELECT issue, actual_pct, target, CASE WHEN abs(actual_pct - goal) <= 3 THEN 'PASS' ELSE 'REVIEW' END AS status
-FROM rates ORDER BY issue
+FROM targets JOIN rates USING (issue) ORDER BY issue

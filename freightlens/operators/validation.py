@@ -20,6 +20,9 @@ from freightlens.operators.quality import null_profile_rows
 from freightlens.schemas import REFERENCE_ROW_COUNTS
 from freightlens.session import parallel
 
+# Share of the lines' weight by which a declared weight may be off.
+WEIGHT_TOLERANCE = "0.01"
+
 VALIDATION_ORDER = (
     "warehouses",
     "products",
@@ -118,7 +121,7 @@ def validate_missing_events(shipments: DataFrame, delivery_events: DataFrame) ->
     )
 
 
-def validate_weight_mismatch(shipments: DataFrame, shipment_items: DataFrame, products: DataFrame, tolerance: str = "0.01") -> DataFrame:
+def validate_weight_mismatch(shipments: DataFrame, shipment_items: DataFrame, products: DataFrame, tolerance: str = WEIGHT_TOLERANCE) -> DataFrame:
     """Shipments whose declared weight is off the lines' weight by more than 1% (``calc > 0``)."""
     c = checks.weight_mismatch_counts(shipments, shipment_items, products, tolerance, strict=True)
     return c.select(
@@ -182,13 +185,19 @@ DEFAULT_RULES: tuple[Rule, ...] = (
 def gate_measures(orders: DataFrame, inventory: DataFrame, shipments: DataFrame, products: DataFrame, shipment_items: DataFrame, delivery_events: DataFrame) -> DataFrame:
     """``(measure, value)`` for every measure a rule can name.
 
-    Single-table measures share one aggregate per table (NULL rates and the
-    table's date or sign check in one pass); the key-set measures each join
-    once.
+    Each table's NULL rates and date, sign, event and weight checks share one
+    aggregate, so orders, stock and shipments are scanned once.
     """
     o = orders.agg(*checks.null_aggs(["orderPriority", "fulfillment_warehouse_id"]), *checks.date_order_aggs("requested_delivery_date", "order_date", True, "rdd_"))
     i = inventory.agg(*checks.null_aggs(["quantity_on_hand", "reorder_level"]), *checks.negative_aggs("quantity_on_hand", "q_"))
-    s = shipments.agg(*checks.null_aggs(["carrier", "shipment_cost"]), *checks.date_order_aggs("actual_delivery", "shipment_date", True, "act_"))
+    tracked = delivery_events.select("shipment_id").distinct().withColumn("_tracked", F.lit(True))
+    weighed = checks.line_weights(shipment_items, products)
+    s = shipments.join(tracked, "shipment_id", "left").join(weighed, "shipment_id", "left").agg(
+        *checks.null_aggs(["carrier", "shipment_cost"]),
+        *checks.date_order_aggs("actual_delivery", "shipment_date", True, "act_"),
+        *checks.weight_aggs(WEIGHT_TOLERANCE, True, "w_"),
+        F.count_if(F.col("_tracked").isNull()).alias("untracked"),
+    )
     per_table = [
         checks.as_rows(o, [
             ("null:orders.orderPriority", rate("orderPriority", "rows")),
@@ -204,13 +213,13 @@ def gate_measures(orders: DataFrame, inventory: DataFrame, shipments: DataFrame,
             ("null:shipments.carrier", rate("carrier", "rows")),
             ("null:shipments.shipment_cost", rate("shipment_cost", "rows")),
             ("impossible_dates", rate("act_before", "act_total")),
+            ("missing_events", rate("untracked", "rows")),
+            ("weight_mismatch", rate("w_mismatched", "w_total")),
         ]),
     ]
     joined = {
         "duplicate_skus": validate_duplicate_skus(products).select(F.col("duplicate_pct").alias("value")),
         "orphan_products": validate_orphan_products(shipment_items, products).select(F.col("orphaned_pct").alias("value")),
-        "missing_events": validate_missing_events(shipments, delivery_events).select(F.col("missing_pct").alias("value")),
-        "weight_mismatch": validate_weight_mismatch(shipments, shipment_items, products).select(F.col("mismatch_pct").alias("value")),
     }
     out = per_table[0]
     for part in per_table[1:]:

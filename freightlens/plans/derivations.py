@@ -6,9 +6,14 @@ default parameters to the stored tables, returning the documented columns.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from freightlens.functions.dates import format_date
+from freightlens.functions.draws import uniform_int
+from freightlens.functions.sequence import with_sequence
 from freightlens.operators import derive, sampling
 from freightlens.tables import Tables
 
@@ -139,3 +144,44 @@ def shift_dates(spark: SparkSession, root: str) -> DataFrame:
     s = Tables(spark, root).shipments.select("shipment_id", F.col("estimated_delivery").alias("actual_delivery"))
     shifted = sampling.shift_dates(s, "shipment_id", "actual_delivery", -2, 3, seed=SEED)
     return shifted.withColumn("actual_delivery", F.date_format("actual_delivery", "yyyy-MM-dd"))
+
+
+# Shares of order priorities and statuses, in percent.
+PRIORITY_SHARES = {"standard": 70, "express": 25, "critical": 5}
+STATUS_SHARES = {"delivered": 70, "shipped": 15, "processing": 10, "cancelled": 5}
+# Median order amount by priority; amounts are log-normal within fixed limits.
+MEDIAN_AMOUNTS = {"standard": 100, "express": 250, "critical": 500}
+AMOUNT_SIGMA, LEAST_AMOUNT, MOST_AMOUNT = 0.7, 5, 50000
+ORDER_DAYS = ("2021-01-01", "2024-12-31")
+
+
+def rebuild_orders(spark: SparkSession, root: str, seed: int = SEED) -> DataFrame:
+    """A synthetic orders table with the stored order and customer ids and everything else drawn anew.
+
+    Dates follow the seasonal calendar and never fall as ``order_id`` rises:
+    they are drawn per order, then both are numbered in order and matched.
+    """
+    t = Tables(spark, root)
+    orders = t.orders.select("order_id", "customer_id")
+    calendar = derive.calendar_weights(spark, *ORDER_DAYS)
+    days = sampling.draw_from_table(orders.select("order_id"), "order_id", calendar, "day", "weight", seed, "order_date", "order_date")
+    by_day = with_sequence(days, [F.col("order_date"), F.col("order_id")], "_n").select("_n", "order_date")
+    dated = with_sequence(orders, [F.col("order_id")], "_n").join(by_day, "_n").drop("_n")
+    sent = sampling.draw_from_table(
+        dated, "order_id", derive.throughput_weights(t.warehouses), "warehouse_id", "throughput_weight", seed, "fulfillment_warehouse_id", "warehouse"
+    )
+    drawn = sampling.assign_weighted(sent, "order_id", PRIORITY_SHARES, seed, "orderPriority", "priority")
+    drawn = sampling.assign_weighted(drawn, "order_id", STATUS_SHARES, seed, "order_status", "status")
+    amounts = {p: ("lognormal", math.log(m), AMOUNT_SIGMA, LEAST_AMOUNT, MOST_AMOUNT) for p, m in MEDIAN_AMOUNTS.items()}
+    drawn = sampling.draw_by_group(drawn, "order_id", "orderPriority", amounts, seed, "total_amount", "amount")
+    due = F.date_add("order_date", uniform_int(3, 14, seed, "requested", "order_id").cast("int"))
+    return drawn.select(
+        "order_id",
+        "customer_id",
+        "order_date",
+        "orderPriority",
+        format_date(due).alias("requested_delivery_date"),
+        "fulfillment_warehouse_id",
+        "order_status",
+        F.col("total_amount").cast("decimal(12,2)").alias("total_amount"),
+    )

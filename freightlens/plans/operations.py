@@ -13,15 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens import schemas
-from freightlens.operators import approx, derive, parsing, quality, sampling, validation
+from freightlens.operators import accounts, approx, derive, parsing, quality, sampling, validation
 from freightlens.plans import quality as quality_jobs
 from freightlens.plans import reports as report_jobs
 from freightlens.session import fresh_dir, parallel
-from freightlens.sources import snapshots
 from freightlens.sources.constraints import check_all
 from freightlens.sources import csv
 from freightlens.sources.dataset import export_dataset
-from freightlens.tables import Tables
+from freightlens.tables import Tables, replace_table
 
 
 def check_constraints(spark: SparkSession, root: str) -> DataFrame:
@@ -49,16 +48,34 @@ def export_dataset_csv(spark: SparkSession, root: str, out_dir: str | None = Non
 def refreshed_shipments(tables: Tables) -> DataFrame:
     """The shipments table with ``totalWeight`` recomputed from its lines; other columns as stored."""
     s = tables.shipments
-    w = derive.backfill_shipment_weight(s, tables.shipment_items, tables.products).withColumnRenamed("totalWeight", "_w")
-    cols = [F.col("_w").cast("decimal(10,2)").alias("totalWeight") if c == "totalWeight" else F.col(c) for c in s.columns]
-    return s.join(w, "shipment_id", "left").select(*cols)
+    weights = derive.shipped_weights(tables.shipment_items, tables.products)
+    cols = [F.col("shipped_weight").cast("decimal(10,2)").alias("totalWeight") if c == "totalWeight" else F.col(c) for c in s.columns]
+    return s.join(weights, "shipment_id", "left").select(*cols)
 
 
-def refresh_shipment_weights(spark: SparkSession, root: str, table_dir: str | None = None) -> DataFrame:
-    """Publish the refreshed shipments as a new snapshot version and return it as committed."""
-    target = table_dir or fresh_dir(spark, "shipments_snapshots")
-    snapshots.publish(refreshed_shipments(Tables(spark, root)), target)
-    return snapshots.read_latest(spark, target)
+def refresh_shipment_weights(spark: SparkSession, root: str, target_root: str | None = None) -> DataFrame:
+    """Replace the shipments of ``target_root`` by the refreshed ones, in one step, and return them.
+
+    Give ``root`` itself as the target to have its reports use the new weights;
+    without a target a new dataset folder is made and ``root`` stays as it is.
+    """
+    target = target_root or fresh_dir(spark, "refreshed-dataset")
+    replace_table(refreshed_shipments(Tables(spark, root)), target, "shipments")
+    return Tables(spark, target).shipments
+
+
+def merge_duplicate_customers(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Merge accounts opened more than once and move their orders; totals per surviving account.
+
+    Writes ``accounts`` (every customer id with its surviving id) and
+    ``customer_orders`` (all orders under surviving ids) to ``out_dir``.
+    """
+    out = (out_dir or fresh_dir(spark, "merged_customers")).rstrip("/")
+    t = Tables(spark, root)
+    accounts.surviving_accounts(t.customers).write.parquet(f"{out}/accounts")
+    survivors = spark.read.parquet(f"{out}/accounts")
+    accounts.reassign_orders(t.orders, survivors).write.parquet(f"{out}/customer_orders")
+    return accounts.merged_account_totals(survivors, spark.read.parquet(f"{out}/customer_orders"))
 
 
 BUSINESS_REPORTS = (
@@ -166,7 +183,7 @@ def defect_injection_audit(spark: SparkSession, root: str, seed: int = AUDIT_SEE
         return p.join(b, "defect").join(a, "defect")
 
     def nulls_of(o: DataFrame) -> DataFrame:
-        return quality.dq_null_profile(o, shipments, inventory).filter(F.col("field") == "Nulls in orders.orderPriority").select(F.col("null_count").alias("c"))
+        return o.agg(F.count_if(F.col("orderPriority").isNull()).alias("c"))
 
     o1 = sampling.inject_nulls(orders, "order_id", "orderPriority", "0.04", seed, mark="_planted")
     o2 = sampling.inject_backdated(orders, "order_id", "requested_delivery_date", "order_date", "0.05", seed, mark="_planted")

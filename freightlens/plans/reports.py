@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.operators import costs, delivery, orders, planning, stock, tracking
+from freightlens.operators import costs, delivery, forecast, orders, planning, stock, tracking
 from freightlens.tables import Tables, table_path
 
 
@@ -132,3 +132,8 @@ def tracking_dwell_times(spark: SparkSession, root: str) -> DataFrame:
 def late_tracking_events(spark: SparkSession, root: str) -> DataFrame:
     receipts = spark.read.parquet(table_path(root, "event_receipts"))
     return tracking.late_tracking_events(Tables(spark, root).delivery_events, receipts)
+
+
+def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return forecast.demand_forecast(t.shipments, t.shipment_items, t.products)

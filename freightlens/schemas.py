@@ -36,6 +36,8 @@ class TableSpec:
     required: tuple[str, ...]
     lengths: dict[str, int] = field(default_factory=dict)
     defaults: dict[str, object] = field(default_factory=dict)
+    # Identical rows are one message received again, not repeated keys.
+    repeats: bool = False
 
     @property
     def key(self) -> str:
@@ -217,6 +219,7 @@ DELIVERY_EVENTS = TableSpec(
     ),
     ("event_id", "shipment_id", "eventType"),
     {"eventType": 30, "event_timestamp": 30, "location": 100, "delay_reason": 50},
+    repeats=True,
 )
 
 TABLES: tuple[TableSpec, ...] = (

@@ -23,6 +23,9 @@ NULL_MARKER = "\u0000\u0001null\u0001\u0000"
 
 INTEGER_FLOAT = r"^(-?[0-9]+)\.0$"
 
+# A file with quoted line breaks is read by one task, so files stay this small.
+MAX_RECORDS_PER_FILE = 1_000_000
+
 
 def read_csv_text(spark: SparkSession, path: str, multiline: bool = True) -> DataFrame:
     """Every column of a CSV folder as text, named by the header.
@@ -111,7 +114,7 @@ def as_text(df: DataFrame) -> DataFrame:
     return df.select(*[F.col(f.name).cast("string").alias(f.name) for f in df.schema.fields])
 
 
-def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite", max_records_per_file: int | None = None) -> None:
+def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite", max_records_per_file: int = MAX_RECORDS_PER_FILE) -> None:
     """Write ``df`` as a CSV folder in the format described above.
 
     ``mode='append'`` adds files next to existing ones.  Values are written
@@ -130,7 +133,6 @@ def write_csv_table(df: DataFrame, path: str, mode: str = "overwrite", max_recor
         .option("encoding", "UTF-8")
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
+        .option("maxRecordsPerFile", int(max_records_per_file))
     )
-    if max_records_per_file:
-        writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     writer.csv(path)

@@ -26,35 +26,31 @@ def _log(table_dir: str) -> str:
     return f"{table_dir.rstrip('/')}/commits"
 
 
-def committed_versions(spark: SparkSession, table_dir: str) -> list[int]:
-    """Committed versions, ascending."""
+def _commits(spark: SparkSession, table_dir: str) -> DataFrame | None:
+    """The commit log, or None before the first commit."""
     try:
-        rows = spark.read.parquet(_log(table_dir)).select("version").distinct().collect()
+        return spark.read.schema("version long, committed_at timestamp").parquet(_log(table_dir))
     except AnalysisException as exc:
-        if exc.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
-            return []
+        if exc.getCondition() == "PATH_NOT_FOUND":
+            return None
         raise
-    return sorted(int(r.version) for r in rows)
 
 
-def publish(df: DataFrame, table_dir: str, version: int | None = None) -> int:
+def latest_version(spark: SparkSession, table_dir: str) -> int | None:
+    """The newest committed version, or None before the first commit."""
+    log = _commits(spark, table_dir)
+    return None if log is None else log.agg(F.max("version")).first()[0]
+
+
+def publish(df: DataFrame, table_dir: str) -> int:
     """Write ``df`` as a new version of the snapshot table, commit it, and return its number.
 
-    Without ``version`` the number is the current time in milliseconds (and
-    above every committed version).  An explicit ``version``, such as a
-    stream's batch id, is written again only until it is committed: a batch
-    retried after that leaves what readers see alone.
+    The number is the current time in milliseconds, and above every committed
+    version.  Earlier versions stay, so readers that have started on one finish.
     """
     spark = df.sparkSession
-    existing = committed_versions(spark, table_dir)
-    if version is None:
-        v = max([int(time.time() * 1000), *(x + 1 for x in existing)])
-        mode = "error"
-    else:
-        v, mode = int(version), "overwrite"
-        if v in existing:
-            return v
-    df.write.mode(mode).parquet(_data(table_dir, v))
+    v = max(int(time.time() * 1000), (latest_version(spark, table_dir) or 0) + 1)
+    df.write.mode("error").parquet(_data(table_dir, v))
     commit = spark.range(1).select(F.lit(v).cast("long").alias("version"), F.current_timestamp().alias("committed_at"))
     commit.coalesce(1).write.mode("append").parquet(_log(table_dir))
     return v
@@ -62,7 +58,7 @@ def publish(df: DataFrame, table_dir: str, version: int | None = None) -> int:
 
 def read_latest(spark: SparkSession, table_dir: str) -> DataFrame:
     """The most recent committed version of a snapshot table."""
-    versions = committed_versions(spark, table_dir)
-    if not versions:
+    version = latest_version(spark, table_dir)
+    if version is None:
         raise FileNotFoundError(f"no committed version under {table_dir}")
-    return spark.read.parquet(_data(table_dir, versions[-1]))
+    return spark.read.parquet(_data(table_dir, version))

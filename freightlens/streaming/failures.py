@@ -1,81 +1,42 @@
 """Failure reports kept up to date as tracking events stream in.
 
-Each stream keeps a small running aggregate in complete mode and publishes
-it after every micro-batch as a new snapshot version (readers switch only
-when a version commits).  The report itself is then computed from that
-snapshot: a handful of rows for reasons, one row per month for the rate.
+A stream keeps only the failed events, each once, in a table of its own; a
+micro-batch touches new messages and its state, never the shipments.  The
+reports join shipments when they are read, by the same code as over the
+stored feed.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from freightlens.functions.dates import month_start
-from freightlens.functions.numeric import pct
+from freightlens.operators import delivery
 from freightlens.operators.events import FAILED
-from freightlens.sources import snapshots
-from freightlens.streaming.feed import prefer_disk_state, read_feed
+from freightlens.streaming.feed import append_to, feed_schema, read_feed
 
 
-def _publisher(out_dir: str):
-    def publish(batch: DataFrame, batch_id: int) -> None:
-        snapshots.publish(batch.repartition(1), out_dir, version=batch_id)
+def stream_failures(spark: SparkSession, source_dir: str, table_dir: str, checkpoint_dir: str, once_per: str = "event_id", available_now: bool = True) -> StreamingQuery:
+    """Start the stream that appends failed events to ``table_dir``, one per value of ``once_per``.
 
-    return publish
+    ``event_id`` keeps every failure; ``shipment_id`` keeps one per failing
+    shipment, with less state, which is enough for the monthly rate.
+    """
+    failed = read_feed(spark, source_dir).filter(F.col("eventType") == FAILED).dropDuplicates([once_per])
+    return append_to(failed, table_dir, checkpoint_dir, available_now)
 
 
-def _start(aggregate: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool):
-    writer = (
-        aggregate.writeStream.outputMode("complete")
-        .foreachBatch(_publisher(out_dir))
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+def read_failures(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The failed events as committed by the stream."""
+    return spark.read.schema(feed_schema()).parquet(table_dir)
 
 
-def failure_reason_counts(feed: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Running count of distinct failed events of known shipments per reason."""
-    failed = feed.filter(F.col("eventType") == FAILED).select("event_id", "shipment_id", "delay_reason").dropDuplicates(["event_id"])
-    known = failed.join(shipments.select("shipment_id"), "shipment_id", "left_semi")
-    return known.groupBy("delay_reason").agg(F.count(F.lit(1)).alias("failed_count"))
+def failure_reasons_report(spark: SparkSession, shipments: DataFrame, table_dir: str) -> DataFrame:
+    """The failure-reason breakdown of the events received so far."""
+    return delivery.failure_reasons(read_failures(spark, table_dir), shipments)
 
 
-def stream_failure_reasons(spark: SparkSession, source_dir: str, shipments: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Start the stream that maintains failure counts per reason under ``out_dir``."""
-    prefer_disk_state(spark)
-    return _start(failure_reason_counts(read_feed(spark, source_dir), shipments), out_dir, checkpoint_dir, available_now)
-
-
-def failure_reasons_report(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The failure-reason breakdown from the latest published counts."""
-    counts = snapshots.read_latest(spark, out_dir)
-    # One partition over the published counts: one row per reason.
-    total = F.sum("failed_count").over(Window.partitionBy())
-    return counts.select(
-        "delay_reason", "failed_count", pct(F.col("failed_count"), total).alias("pct_of_failures")
-    ).orderBy(F.desc("failed_count"), F.asc_nulls_last("delay_reason"))
-
-
-def failed_shipments_by_month(feed: DataFrame, shipments: DataFrame) -> DataFrame:
-    """Running count per shipment month of known shipments with at least one failed event."""
-    failing = feed.filter(F.col("eventType") == FAILED).select("shipment_id").dropDuplicates(["shipment_id"])
-    months = shipments.select("shipment_id", month_start("shipment_date").alias("month"))
-    return failing.join(months, "shipment_id").groupBy("month").agg(F.count(F.lit(1)).alias("failed_shipments"))
-
-
-def stream_monthly_failure_rate(spark: SparkSession, source_dir: str, shipments: DataFrame, out_dir: str, checkpoint_dir: str, available_now: bool = True):
-    """Start the stream that maintains failed-shipment counts per month under ``out_dir``."""
-    prefer_disk_state(spark)
-    return _start(failed_shipments_by_month(read_feed(spark, source_dir), shipments), out_dir, checkpoint_dir, available_now)
-
-
-def monthly_failure_rate_report(spark: SparkSession, shipments: DataFrame, out_dir: str) -> DataFrame:
-    """Monthly failed share: batch month totals joined to the latest streamed counts."""
-    totals = shipments.groupBy(month_start("shipment_date").alias("month")).agg(F.count(F.lit(1)).alias("total_shipments"))
-    failed = snapshots.read_latest(spark, out_dir)
-    joined = totals.join(failed, "month", "left").withColumn("failed_shipments", F.coalesce(F.col("failed_shipments"), F.lit(0)).cast("long"))
-    return joined.select(
-        "month", "total_shipments", "failed_shipments", pct(F.col("failed_shipments"), F.col("total_shipments")).alias("failed_pct")
-    ).orderBy("month")
+def monthly_failure_rate_report(spark: SparkSession, shipments: DataFrame, table_dir: str) -> DataFrame:
+    """Monthly share of shipments with a failed event among those received so far."""
+    return delivery.monthly_failure_rate(shipments, read_failures(spark, table_dir))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from freightlens.functions.dates import parse_timestamp
-from freightlens.streaming.feed import prefer_disk_state, read_feed
+from freightlens.streaming.feed import append_to, read_feed
 
 EVENT_COLUMNS = ["event_id", "shipment_id", "eventType", "event_timestamp", "event_time", "location", "delay_reason"]
 
@@ -44,17 +44,7 @@ def ingest_delivery_events(
     ``available_now`` the query processes what has arrived and stops;
     otherwise it keeps running.  Returns the ``StreamingQuery``.
     """
-    prefer_disk_state(spark)
-    feed = read_feed(spark, source_dir, max_files_per_trigger)
-    writer = (
-        typed_events(feed)
-        .writeStream.format("parquet")
-        .outputMode("append")
-        .option("path", table_dir)
-        .option("checkpointLocation", checkpoint_dir)
-    )
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
-    return writer.start()
+    return append_to(typed_events(read_feed(spark, source_dir, max_files_per_trigger)), table_dir, checkpoint_dir, available_now)
 
 
 def read_event_table(spark: SparkSession, table_dir: str) -> DataFrame:

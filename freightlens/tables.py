@@ -1,6 +1,8 @@
 """Reading a dataset folder.
 
 A dataset folder holds one Parquet table per name (``<root>/<name>.parquet``).
+A table that a load or refresh has replaced lives beside it as a snapshot table
+(``<root>/<name>.snapshots``), whose newest committed version is read instead.
 Reads are lazy, so Catalyst prunes columns and pushes filters into each scan.
 """
 
@@ -11,15 +13,29 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from freightlens import schemas
+from freightlens.sources import snapshots
 
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
+def snapshot_path(root: str, name: str) -> str:
+    return f"{root.rstrip('/')}/{name}.snapshots"
+
+
+def replace_table(df: DataFrame, root: str, name: str) -> None:
+    """Make ``df`` the table ``name`` of ``root`` in one step: readers see the old rows or the new ones."""
+    snapshots.publish(df, snapshot_path(root, schemas.spec(name).name))
+
+
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """One stored table, by its stored name (``customer_orders``) or report name (``orders``)."""
-    return spark.read.parquet(table_path(root, schemas.spec(name).name))
+    stored = schemas.spec(name).name
+    replaced = snapshot_path(root, stored)
+    if snapshots.latest_version(spark, replaced) is not None:
+        return snapshots.read_latest(spark, replaced)
+    return spark.read.parquet(table_path(root, stored))
 
 
 @dataclass

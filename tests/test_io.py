@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from freightlens import schemas
 from freightlens.sources import csv, snapshots
 from freightlens.sources.constraints import check_all
-from freightlens.sources.dataset import export_dataset, load_dataset
+from freightlens.sources.dataset import export_dataset, load_dataset, load_violations
 from freightlens.streaming import failures, ingest
 from freightlens.tables import Tables
 from tests.frames import frame
@@ -62,9 +62,10 @@ def test_export_then_load_reproduces_tables(spark, data_dir, scratch):
     exported = {r.table_name: r.rows_written for r in export_dataset(tables, os.path.join(scratch, "csv")).collect()}
     assert exported["orders"] == tables["customer_orders"].count()
     report = {r.table_name: r for r in load_dataset(spark, os.path.join(scratch, "csv"), os.path.join(scratch, "typed")).collect()}
+    tables["delivery_events"] = tables["delivery_events"].distinct()
     valid = {r.table_name: r.valid for r in check_all(tables, list(schemas.TABLES)).collect()}
+    assert report["delivery_events"].rows_read == exported["delivery_events"] > report["delivery_events"].rows_loaded
     assert {n: r.status for n, r in report.items() if n != "TOTAL"} == {n: "LOADED" if v else "REJECTED" for n, v in valid.items()}
-    assert report["delivery_events"].status == "REJECTED"
     loaded = Tables(spark, os.path.join(scratch, "typed"))
     for name, df in tables.items():
         if not valid[schemas.spec(name).report_name]:
@@ -88,7 +89,36 @@ def test_snapshots_switch_versions(spark, scratch):
     snapshots.publish(spark.range(3), table)
     snapshots.publish(spark.range(5), table)
     assert snapshots.read_latest(spark, table).count() == 5
-    assert len(snapshots.committed_versions(spark, table)) == 2
+
+
+def test_rejected_load_keeps_the_previous_table(spark, scratch):
+    src, typed = os.path.join(scratch, "csv"), os.path.join(scratch, "typed")
+    row = {"event_id": 1, "shipment_id": 7, "eventType": "failed"}
+    csv.write_csv_table(frame(spark, schemas.DELIVERY_EVENTS, [row, row]), os.path.join(src, "delivery_events"))
+    first = load_dataset(spark, src, typed, (schemas.DELIVERY_EVENTS,)).first()
+    assert (first.rows_read, first.rows_loaded, first.status) == (2, 1, "LOADED")
+    csv.write_csv_table(frame(spark, schemas.DELIVERY_EVENTS, [row, {**row, "shipment_id": 8}]), os.path.join(src, "delivery_events"))
+    assert load_dataset(spark, src, typed, (schemas.DELIVERY_EVENTS,)).first().status == "REJECTED"
+    assert [r.shipment_id for r in Tables(spark, typed).delivery_events.collect()] == [7]
+
+
+def test_load_violations_names_one_kind_per_value(spark, scratch):
+    # Made-up faults: each value below breaks exactly one rule.
+    good = ("1", "5", "2024-01-01", "9.50", "express")
+    rows = [good, good, ("2", "x", "2023-02-30", "12345678901.00", "p" * 21), ("3", None, "2024-01-01", "-0.5", None), (None, "99999999999999999999", "", "1", None)]
+    text = spark.createDataFrame(rows, "order_id string, customer_id string, order_date string, total_amount string, orderPriority string")
+    csv.write_csv_table(text, os.path.join(scratch, "orders"))
+    found = {(r.table_name, r.column_name, r.kind): r.violations for r in load_violations(spark, scratch).collect()}
+    assert found == {
+        ("orders", "order_id", "key"): 1,
+        ("orders", "order_id", "null"): 1,
+        ("orders", "customer_id", "type"): 1,
+        ("orders", "customer_id", "null"): 1,
+        ("orders", "customer_id", "precision"): 1,
+        ("orders", "order_date", "type"): 2,
+        ("orders", "total_amount", "precision"): 1,
+        ("orders", "orderPriority", "length"): 1,
+    }
 
 
 def test_streams_count_each_event_once_across_restarts(spark, data_dir, scratch):
@@ -100,22 +130,25 @@ def test_streams_count_each_event_once_across_restarts(spark, data_dir, scratch)
     for part in (events.filter(half == 0), events.filter(half == 1), events.filter(half == 0)):
         part.write.mode("append").parquet(landing)
         ingest.run_ingest(spark, landing, table, ckpt)
-        failures.stream_failure_reasons(spark, landing, shipments, out, ckpt2).awaitTermination()
+        failures.stream_failures(spark, landing, out, ckpt2).awaitTermination()
     got = ingest.read_event_table(spark, table)
     assert got.count() == events.select("event_id").distinct().count() == got.select("event_id").distinct().count()
     from freightlens.operators.delivery import failure_reasons
 
-    assert set(map(tuple, failures.failure_reasons_report(spark, out).collect())) == set(map(tuple, failure_reasons(events, shipments).collect()))
+    assert set(map(tuple, failures.failure_reasons_report(spark, shipments, out).collect())) == set(map(tuple, failure_reasons(events, shipments).collect()))
 
 
 def test_refresh_is_idempotent_and_keeps_other_columns(spark, data_dir, scratch):
-    from freightlens.plans import operations
+    from freightlens.plans import operations, quality
 
     root = os.path.join(data_dir, "sf0.001")
-    table = os.path.join(scratch, "shipments")
-    first = operations.refresh_shipment_weights(spark, root, table)
-    second = operations.refresh_shipment_weights(spark, root, table)
-    assert len(snapshots.committed_versions(spark, table)) == 2
+    copy = os.path.join(scratch, "dataset")
+    for name in ("shipments", "shipment_items", "products"):
+        getattr(Tables(spark, root), name).write.parquet(os.path.join(copy, f"{name}.parquet"))
+    first = operations.refresh_shipment_weights(spark, copy, copy)
+    second = operations.refresh_shipment_weights(spark, copy, copy)
+    # Reports over the folder now read the new weights.
+    assert quality.dq_weight_mismatch(spark, copy).first().mismatch_count == 0
     assert first.exceptAll(second).count() == 0 and second.exceptAll(first).count() == 0
     stored = Tables(spark, root).shipments
     assert first.columns == stored.columns
@@ -131,6 +164,6 @@ def test_monthly_failure_stream_matches_batch_after_restarts(spark, data_dir, sc
     third = F.pmod(F.xxhash64("event_id"), F.lit(3))
     for part in (events.filter(third == 0), events.filter(third == 1), events.filter(third != 1)):
         part.write.mode("append").parquet(landing)
-        failures.stream_monthly_failure_rate(spark, landing, shipments, out, ckpt).awaitTermination()
+        failures.stream_failures(spark, landing, out, ckpt, once_per="shipment_id").awaitTermination()
     got = set(map(tuple, failures.monthly_failure_rate_report(spark, shipments, out).collect()))
     assert got == set(map(tuple, monthly_failure_rate(shipments, events).collect()))
