@@ -42,15 +42,24 @@ def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     return None if log is None else log.agg(F.max("version")).first()[0]
 
 
-def publish(df: DataFrame, table_dir: str) -> int:
+def publish(df: DataFrame, table_dir: str, version: int | None = None) -> int:
     """Write ``df`` as a new version of the snapshot table, commit it, and return its number.
 
-    The number is the current time in milliseconds, and above every committed
-    version.  Earlier versions stay, so readers that have started on one finish.
+    Without ``version`` the number is the current time in milliseconds, and
+    above every committed version.  An explicit ``version``, such as a stream's
+    batch id, is written only until it is committed: a batch retried after that
+    leaves what readers see alone.  Earlier versions stay, so readers that have
+    started on one finish.
     """
     spark = df.sparkSession
-    v = max(int(time.time() * 1000), (latest_version(spark, table_dir) or 0) + 1)
-    df.write.mode("error").parquet(_data(table_dir, v))
+    if version is None:
+        v, mode = max(int(time.time() * 1000), (latest_version(spark, table_dir) or 0) + 1), "error"
+    else:
+        v, mode = int(version), "overwrite"
+        log = _commits(spark, table_dir)
+        if log is not None and not log.filter(F.col("version") == v).isEmpty():
+            return v
+    df.write.mode(mode).parquet(_data(table_dir, v))
     commit = spark.range(1).select(F.lit(v).cast("long").alias("version"), F.current_timestamp().alias("committed_at"))
     commit.coalesce(1).write.mode("append").parquet(_log(table_dir))
     return v
