@@ -2,13 +2,17 @@
 
 A rule rejects a document if a measure of its text, such as the share of
 symbols, exceeds a cut-off.  Cut-offs are chosen on labelled documents, for each
-stratum (a language) on its own, so that at most a given share of good
-documents is rejected.  A cut-off counts as safe if so few good ones exceed it
-that a true share at the limit would be improbable by the exact binomial
-distribution.  Cut-offs of a rule are tested from the loosest to the tightest
-and the last safe one is taken; a fixed order needs no correction.  Rules and
-strata share the allowed error between them (Bonferroni), so all guarantees
-hold together.  Without enough labels a rule rejects nothing in that stratum.
+stratum (a language) on its own, so that all rules together reject at most a
+given share of good documents.  A *setting* is one cut-off, or none, for each
+rule.  It counts as safe if it rejects so few good documents that a true share
+at the limit would be improbable by the exact binomial distribution.
+
+Most of the allowed error goes to settings in a fixed order that tightens all
+rules in turn.  Each rejects whatever the one before does, so the order needs no
+correction and few labels suffice.  The rest is shared by all other settings
+(Bonferroni), so that a rule which suits a stratum badly doesn't hold up the
+others where labels are many.  Strata share the error too, so all guarantees
+hold together.  Without enough labels nothing is rejected in a stratum.
 
 Everything is built from Spark's own functions.
 """
@@ -16,6 +20,7 @@ Everything is built from Spark's own functions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from math import prod
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,6 +36,9 @@ CUTOFFS = {
     "repeat_share": [0.02, 0.05, 0.1, 0.15, 0.2, 0.25],
 }
 
+# Part of the error that the fixed order gets.
+ORDER_ERROR = 0.9
+
 
 def _once(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once, however often it is used."""
@@ -113,25 +121,50 @@ def binomial_tail(k: Column, n: Column, p: Column) -> Column:
     return F.when(k >= n * p, F.lit(1.0)).otherwise(F.aggregate(terms, start, add, lambda acc: acc["sum"]))
 
 
+def tightening_order(sizes: list[int]) -> list[list[int]]:
+    """Settings from no rule at all to the tightest: each tightens the rule that is least far by one step."""
+    order = [[0] * len(sizes)]
+    for _ in range(sum(sizes)):
+        setting = order[-1].copy()
+        setting[min(range(len(sizes)), key=lambda m: (setting[m] + 1) / sizes[m])] += 1
+        order.append(setting)
+    return order
+
+
 def safe_cutoffs(good: DataFrame, risk: float = 0.05, error: float = 0.05, cutoffs: dict[str, list[float]] | None = None) -> DataFrame:
-    """``stratum`` and, for each measure, the tightest cut-off that is safe, or null.
+    """``stratum`` and, for each measure, its cut-off in the tightest safe setting, or null for none.
 
     ``good`` has ``stratum`` and the measures of documents labelled good.  With
     probability 1 - ``error`` no stratum loses more than ``risk`` of its good
     documents to all rules together.
     """
-    cutoffs = cutoffs or CUTOFFS
-    over = [F.count_if(F.col(m) > c).alias(f"{m}_{i}") for m, values in cutoffs.items() for i, c in enumerate(values)]
-    counts = good.groupBy("stratum").agg(F.count(F.lit(1)).alias("n"), *over)
+    loosest_first = {m: sorted(values, reverse=True) for m, values in (cutoffs or CUTOFFS).items()}
+    sizes = [len(values) for values in loosest_first.values()]
+    # For each measure the number of cut-offs that a document passes: a setting with more steps rejects it.
+    passed = [F.size(F.array_compact(F.array(*[F.when(F.col(m) <= c, F.lit(c)) for c in values]))).alias(m) for m, values in loosest_first.items()]
+    alike = good.select("stratum", *passed).groupBy("stratum", *loosest_first).agg(F.count(F.lit(1)).alias("size"))
+    strata = alike.groupBy("stratum").agg(F.sum("size").alias("n"), F.collect_list(F.struct(*loosest_first, "size")).alias("alike"))
+
+    settings = good.sparkSession.range(1).select()
+    for m, size in zip(loosest_first, sizes, strict=True):
+        settings = settings.select("*", F.explode(F.sequence(F.lit(0), F.lit(size))).alias(f"steps_{m}"))
+    steps = [F.col(f"steps_{m}") for m in loosest_first]
+    in_order = F.array(*steps).isin([F.array(*map(F.lit, setting)) for setting in tightening_order(sizes)])
+    others = prod(size + 1 for size in sizes) - sum(sizes) - 1
+    share = F.when(in_order, F.lit(ORDER_ERROR)).otherwise(F.lit((1 - ORDER_ERROR) / max(1, others)))
+    settings = settings.select("*", (error * share).alias("error"))
+
+    def lost(total: Column, group: Column) -> Column:
+        rejected = F.greatest(*[(s > group[m]).cast("int") for s, m in zip(steps, loosest_first, strict=True)])
+        return total + rejected * group["size"]
+
     # The number of strata is a column, so that one job plans and counts all.
-    strata = counts.agg(F.count(F.lit(1)).alias("strata"))
-    tests = F.col("strata") * len(cutoffs)
-    limit = F.lit(risk / len(cutoffs))
-    chosen = [
-        F.array_min(F.array(*[F.when(binomial_tail(F.col(f"{m}_{i}"), F.col("n"), limit) <= F.lit(error) / tests, F.lit(c)) for i, c in enumerate(values)])).alias(f"max_{m}")
-        for m, values in cutoffs.items()
-    ]
-    return counts.join(F.broadcast(strata)).select("stratum", *chosen)
+    tests = strata.agg(F.count(F.lit(1)).alias("strata"))
+    tested = strata.join(F.broadcast(tests)).join(F.broadcast(settings)).withColumn("lost", F.aggregate("alike", F.lit(0).cast("long"), lost))
+    safe = tested.where(binomial_tail(F.col("lost"), F.col("n"), F.lit(risk)) <= F.col("error") / F.col("strata"))
+    tightest = safe.groupBy("stratum").agg(F.max(F.struct(sum(steps[1:], steps[0]).alias("steps"), *steps)).alias("best"))
+    chosen = [F.get(F.array(*map(F.lit, values)), F.col(f"best.steps_{m}") - 1).alias(f"max_{m}") for m, values in loosest_first.items()]
+    return strata.select("stratum").join(tightest, "stratum", "left").select("stratum", *chosen)
 
 
 def judge(documents: DataFrame, labels: DataFrame, risk: float = 0.05, error: float = 0.05) -> DataFrame:
@@ -148,7 +181,7 @@ def judge(documents: DataFrame, labels: DataFrame, risk: float = 0.05, error: fl
     measures = measures.withColumn("base_failed", failed).checkpoint()
     good = labels.where("quality = 1").select(F.col("doc_id").cast("long")).distinct()
     cutoffs = safe_cutoffs(measures.where("not base_failed").join(good, "doc_id", "left_semi"), risk, error)
-    judged = measures.join(cutoffs, "stratum", "left")
+    judged = measures.join(F.broadcast(cutoffs), "stratum", "left")
     exceeded = [F.coalesce(F.col(m) > F.col(f"max_{m}"), F.lit(False)) for m in CUTOFFS]
     rejected = exceeded[0]
     for e in exceeded[1:]:

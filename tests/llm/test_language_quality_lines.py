@@ -82,6 +82,21 @@ def test_cutoffs_need_evidence_and_respect_it(spark):
     assert got["xx"].max_symbol_share is None
 
 
+def test_ninety_labels_in_each_of_four_languages_are_enough(spark):
+    good = [(lang, 0.0, 0.0, 0.0) for lang in ("de", "en", "es", "fr") for _ in range(90)]
+    got = quality_rules.safe_cutoffs(spark.createDataFrame(good, "stratum string, symbol_share double, dup_line_share double, repeat_share double")).collect()
+    assert sorted(r.stratum for r in got) == ["de", "en", "es", "fr"]
+    assert all((r.max_symbol_share, r.max_dup_line_share, r.max_repeat_share) == (0.01, 0.05, 0.02) for r in got)
+
+
+def test_rules_together_stay_within_the_risk(spark):
+    # Each rule alone would lose 4 % at its tightest, all of them 12 %.
+    good = [("en", *[0.9 if i % 25 == m else 0.0 for m in range(3)]) for i in range(5000)]
+    names = ["symbol_share", "dup_line_share", "repeat_share"]
+    (r,) = quality_rules.safe_cutoffs(spark.createDataFrame(good, ["stratum", *names])).collect()
+    assert sum(r[f"max_{m}"] is not None for m in names) == 1
+
+
 def test_judged_rows_cover_all_documents(spark):
     text = " ".join(f"word{i}" for i in range(40))
     docs = [(i, text + f" {i}", "en", "", 0) for i in range(600)] + [(600, text + " ###" * 40, "en", "", 0), (601, None, None, "", 0), (602, "short", "en", "", 0)]
