@@ -74,3 +74,37 @@ def test_notices_are_found_with_small_changes(spark):
     assert (by_doc[1].start, by_doc[1].stop, by_doc[1].coverage) == (40, 45, 1.0)
     assert 0.8 <= by_doc[4].coverage < 1
     assert license_scan.find_licenses(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_whole_licenses_are_found_with_their_own_names(spark):
+    texts, rng = license_scan.whole_licenses(), random.Random(5)
+    names = sorted(texts)
+    rows = [(i, f"{filler(rng, 30)}\n{texts[name]}\n{filler(rng, 30)}") for i, name in enumerate(names)]
+    got = {r.doc_id: r for r in license_scan.find_licenses(spark.createDataFrame(rows, SCHEMA)).collect()}
+    assert [got[i].license for i in range(len(names))] == names
+    assert all(r.coverage == 1 and r.start == 30 for r in got.values())
+    assert got[names.index("MIT")].stop - 30 > 150
+
+
+def test_changed_and_repeated_licenses_keep_their_spans(spark):
+    texts = license_scan.whole_licenses()
+    body = texts["Apache-2.0"].split("APPENDIX")[0]
+    words = texts["MIT"].split()
+    changed = " ".join("someone" if i % 40 == 7 else w for i, w in enumerate(words))
+    rows = [(1, body), (2, changed + "\nand again\n" + texts["MIT"])]
+    got = sorted(license_scan.find_licenses(spark.createDataFrame(rows, SCHEMA)).collect(), key=lambda r: (r.doc_id, r.start))
+    assert [(r.doc_id, r.license) for r in got] == [(1, "Apache-2.0"), (2, "MIT"), (2, "MIT")]
+    assert 0.8 <= got[0].coverage < 1
+    assert 0.9 <= got[1].coverage < 1 == got[2].coverage
+    assert got[1].stop <= got[2].start - 2
+
+
+def test_related_notices_are_told_apart(spark):
+    rows = [
+        (1, "it under the terms of the GNU Affero General Public License as published by the Free Software Foundation"),
+        (2, "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License"),
+        (3, "This work is licensed under a Creative Commons Attribution 3.0 Unported License"),
+        (4, "Licensed under CC BY-NC-SA 4.0"),
+    ]
+    got = license_scan.find_licenses(spark.createDataFrame(rows, SCHEMA)).collect()
+    assert sorted((r.doc_id, r.license, r.coverage) for r in got) == [(1, "AGPL", 1.0), (2, "CC-BY-ND-4.0", 1.0), (3, "CC-BY-3.0", 1.0), (4, "CC-BY-NC-SA-4.0", 1.0)]
