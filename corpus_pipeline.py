@@ -37,10 +37,14 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, root: str) -> Da
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
+    """One row of each group of near duplicates: that with the smallest id, or any if none has one."""
     checkpoint_root(spark)
-    groups = simhash.near_duplicate_groups(docs, shingle=4, distance=4)
-    return docs.join(groups.where("doc_id > component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    # Ids can be missing or repeated, so rows get numbers, which must stay the same when they are read again.
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), F.struct(*docs.columns).alias("document")).checkpoint()
+    groups = simhash.near_duplicate_groups(numbered.select(F.col("row").alias("doc_id"), "document.text"), shingle=4, distance=4)
+    members = groups.select(F.col("doc_id").alias("row"), "component_id").join(numbered.select("row", "document.doc_id"), "row")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "row")).alias("first"))
+    return numbered.join(first.select("first.row"), "row", "left_semi").select("document.*")
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

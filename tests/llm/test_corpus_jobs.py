@@ -55,3 +55,12 @@ def test_pipeline_stages_filter_and_keep_columns(spark, data_dir):
     assert sizes[-1] > 0.5 * sizes[0]
     packed = corpus_pipeline.run(spark, root)
     assert {r.doc_id for r in packed.select("doc_id").collect()} == {r.doc_id for r in docs.select("doc_id").collect()}
+
+
+def test_one_row_of_each_group_of_near_duplicates_stays(spark):
+    one, other = (" ".join(f"{w}{i}" for i in range(60)) for w in ("left", "right"))
+    rows = [(3, one), (3, one), (5, one), (None, one), (None, other), (None, other), (7, "something else altogether is written here")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, one), (None, other), rows[-1]], key=str)
