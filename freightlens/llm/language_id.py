@@ -129,9 +129,12 @@ def temperature(scores: np.ndarray, labels: np.ndarray) -> float:
 
 
 def train(labelled: DataFrame, per_language: int = 1000) -> Model:
-    """Learn from the rows of ``labelled`` (``text``, ``lang``) with both columns set."""
+    """Learn from the rows of ``labelled`` (``text``, ``lang``) with both columns set.
+
+    Weights come from about ``per_language`` different texts of each language.
+    """
     labelled = labelled.select(F.col("text").cast("string"), F.col("lang").cast("string")).where("text is not null and lang is not null")
-    sizes = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
+    sizes = {r["lang"]: r["count"] for r in labelled.select("lang", F.xxhash64("text")).distinct().groupBy("lang").count().collect()}
     languages = sorted(sizes)
     if not languages:
         return Model([], np.zeros((0, FEATURES)), np.zeros(0))
@@ -139,10 +142,10 @@ def train(labelled: DataFrame, per_language: int = 1000) -> Model:
     frequency = np.zeros(FEATURES + 1)
     frequency[counts.feature] = counts.n
     idf = np.log((1 + frequency[-1]) / (1 + frequency[:-1])) + 1
-    # Rows are chosen by a hash of the text: the same rows each time, and copies count once more or not at all.
+    # Texts are chosen by their hash, the same each time, and copies count once.
     draw = F.pmod(F.xxhash64("text", F.lit("sample")), F.lit(1_000_000))
     limit = F.element_at(F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1_000_000, 1_000_000 * per_language // n + 1))]), F.col("lang"))
-    sample = labelled.where(draw < limit).mapInArrow(_vectors, "lang string, features binary, shares binary").toPandas()
+    sample = labelled.where(draw < limit).distinct().mapInArrow(_vectors, "lang string, features binary, shares binary").toPandas()
     rows = []
     for lang, features, shares in sample.sort_values(["features", "lang"]).itertuples(index=False):
         feature = np.frombuffer(features, "<u2").astype(np.int64)

@@ -32,6 +32,14 @@ def test_language_is_learned_and_predicted_from_text_alone(spark):
     assert {r.lang_pred for r in language_id.identify(test, none).collect()} == {"und"}
 
 
+def test_copies_do_not_displace_other_training_texts(spark):
+    rows = made_up_sentences(80, seed=2)
+    docs = spark.createDataFrame([r for r in rows for _ in range(200)], DOCS)
+    model = language_id.train(docs, per_language=30)
+    got = language_id.identify(spark.createDataFrame(rows, DOCS), model).collect()
+    assert all(r.lang_pred == r.lang for r in got)
+
+
 def test_neighbouring_texts_do_not_change_features():
     texts = ["Éa b", "", "--", "xyz", "a", "ß9ß"]
     together, first = language_id.grams([t.encode() for t in texts])
