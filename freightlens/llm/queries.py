@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from freightlens.llm import decontamination, language_id, license_scan, line_dedup, packing, quality_rules, simhash, substring_dedup, suffix_array_dedup, token_files
+from freightlens.llm import byte_pairs, decontamination, language_id, license_scan, line_dedup, packing, quality_rules, simhash, substring_dedup, suffix_array_dedup, token_files
 from freightlens.session import checkpoint_root, fresh_dir
 
 
@@ -99,3 +99,11 @@ def repeated_bytes_removed(spark: SparkSession, root: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def byte_pair_round_trip(spark: SparkSession, root: str) -> DataFrame:
+    """Ids of each document and the bytes they are decoded to, as digests."""
+    path = _tokenizer("byte_bpe_50k.tiktoken")
+    decoded = byte_pairs.decode(byte_pairs.encode(_texts(spark, root), path), path)
+    written = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(written, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))
