@@ -13,7 +13,8 @@ the most that frequent words could add to any item.  That is an upper bound, so
 ruling out passages below the threshold loses no item.
 
 Items are indexed in shards of bounded size, and each shard's index is sent to
-all tasks.  The corpus is neither shuffled nor collected.
+all tasks.  Word frequencies and the mean length are those of all items, so scores
+don't depend on the shards.  The corpus is neither shuffled nor collected.
 """
 
 from __future__ import annotations
@@ -34,8 +35,8 @@ from freightlens.llm import text_arrays as ta
 
 K1, B = 1.2, 0.75
 BLOCK = 64
-# Neighbouring items that share one bound before the index is asked; one gives the closest bound.
-GROUP = 1
+# Neighbouring items that share one bound before the index is asked.
+GROUP = 4
 # Items of one index, and the fewest words of a passage.
 SHARD = 20_000
 PASSAGE = 128
@@ -68,10 +69,22 @@ class Postings(NamedTuple):
     blocks: list[float]
 
 
+class Totals(NamedTuple):
+    """What scores need to know of all items: their number, mean and most words, and how many hold each word."""
+
+    items: int
+    mean: float
+    longest: int
+    spread: dict[int, int]
+
+
 class Index:
-    """BM25 weights of items, each divided by the item's score against itself."""
+    """BM25 weights of items, each divided by the item's score against itself.
 
-    def __init__(self, items: list[tuple[int, str]], threshold: float):
+    ``totals`` describes all items where these are only some of them.
+    """
+
+    def __init__(self, items: list[tuple[int, str]], threshold: float, totals: Totals | None = None):
         self.ids = [i for i, _ in items]
         self.threshold = threshold
         parts = [question_and_answer(text) for _, text in items]
@@ -79,12 +92,11 @@ class Index:
         self.answers = [self._hashes(a) for _, a in parts]
         terms = [Counter(q.tolist() + a.tolist()) for q, a in zip(self.questions, self.answers, strict=True)]
         sizes = [sum(t.values()) for t in terms]
-        self.longest = max(sizes, default=0)
-        mean = sum(sizes) / max(1, len(sizes))
-        spread = Counter(word for t in terms for word in t)
+        every = totals or Totals(len(items), sum(sizes) / max(1, len(sizes)), max(sizes, default=0), Counter(word for t in terms for word in t))
+        n_items, mean, self.longest, spread = every
         found: dict[int, list[tuple[int, float]]] = {}
         for i, (t, size) in enumerate(zip(terms, sizes, strict=True)):
-            weight = {w: np.log1p((len(items) - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * size / mean)) for w, n in t.items()}
+            weight = {w: np.log1p((n_items - spread[w] + 0.5) / (spread[w] + 0.5)) * n * (K1 + 1) / (n + K1 * (1 - B + B * size / mean)) for w, n in t.items()}
             whole = sum(weight.values())
             for w, x in weight.items():
                 found.setdefault(w, []).append((i, float(x / whole)))
@@ -229,7 +241,8 @@ def _matches(index: Index, overlap: float):
                         question, answer = (_overlap(x[item], value[a:b]) for x in (index.questions, index.answers))
                         if min(question, answer) >= overlap:
                             first = int(words.first[document[k]])
-                            new = (score, question, answer, a - first, b - first)
+                            # Sums in another order differ in their last digits, which must not choose the passage.
+                            new = (round(score, 12), question, answer, a - first, b - first)
                             best[row, item] = max(best.get((row, item), new), new)
             rows = [(ids[row], index.ids[item], *values) for (row, item), values in best.items()]
             yield pa.RecordBatch.from_arrays([pa.array([r[c] for r in rows], pa.float64() if 2 <= c <= 4 else pa.int64()) for c in range(len(names))], names)
@@ -237,6 +250,14 @@ def _matches(index: Index, overlap: float):
     return matches
 
 
+def _item_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Number of words and distinct word hashes of each item."""
+    for batch in batches:
+        value = [Index._hashes(text) for text in batch.column("text").to_pylist()]
+        words = [np.unique(v).view(np.int64) for v in value]
+        yield pa.RecordBatch.from_arrays([batch.column("shard"), pa.array([len(v) for v in value], pa.int64()), pa.array(words, pa.list_(pa.int64()))], ["shard", "size", "words"])
+
+
 def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold: float = 0.5, overlap: float = 0.8, shard: int = SHARD) -> DataFrame:
     """One row for each document and benchmark item found in it.
 
@@ -248,13 +269,21 @@ def find_benchmark_items(documents: DataFrame, benchmark: DataFrame, threshold:
     """
     items = benchmark.select(F.col("item_id").cast("long"), F.col("text").cast("string")).where(F.col("text").rlike("[\\p{L}\\p{N}]"))
     chosen = documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    shards = -(-items.count() // shard)
-    if not shards:
+    shards = max(1, -(-items.count() // shard))
+    # Equal items may be many, so they are dealt out by a number of their own.
+    dealt = items.withColumn("shard", F.pmod(F.monotonically_increasing_id(), F.lit(shards))).checkpoint()
+    words = dealt.select("shard", "text").mapInArrow(_item_words, "shard long, size long, words array<long>").checkpoint()
+    count, mean, longest = words.agg(F.count(F.lit(1)), F.avg("size"), F.max("size")).first()
+    if not count:
         return chosen.sparkSession.createDataFrame([], MATCHES)
+    each = words.select("shard", F.explode("words").alias("word"))
+    spread = each.groupBy("word").agg(F.count(F.lit(1)).alias("n")).checkpoint()
     found = []
     for k in range(shards):
-        rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(shards)) == k).collect()
+        rows = dealt.where(F.col("shard") == k).collect()
         if rows:
-            index = Index([(r.item_id, r.text) for r in rows], threshold)
+            own = spread.join(each.where(F.col("shard") == k).select("word").distinct(), "word").collect()
+            totals = Totals(count, mean, longest, {r.word % (1 << 64): r.n for r in own})
+            index = Index([(r.item_id, r.text) for r in rows], threshold, totals)
             found.append(chosen.mapInArrow(_matches(index, overlap), MATCHES))
     return reduce(DataFrame.unionAll, found)

@@ -15,10 +15,11 @@ LINES = 3
 
 
 def _windows(documents: DataFrame, lines: int) -> DataFrame:
-    """``doc_id``, position and two independent hashes of every window that has more than white space."""
+    """``doc_id``, a hash of the text, position and two independent hashes of every window that has more than white space."""
     line = F.split("text", "\n")
     hashed = documents.where(F.col("doc_id").isNotNull() & F.col("text").isNotNull()).select(
         "doc_id",
+        F.xxhash64("text").alias("row"),
         F.transform(line, lambda x: F.struct(F.xxhash64(x).alias("a"), F.xxhash64(F.lit(1), x).alias("b"), F.length(F.trim(x)).alias("n"))).alias("line"),
     )
 
@@ -28,19 +29,19 @@ def _windows(documents: DataFrame, lines: int) -> DataFrame:
         return F.struct(i.alias("at"), F.xxhash64(*[p["a"] for p in parts]).alias("a"), F.xxhash64(*[p["b"] for p in parts]).alias("b"), size.alias("n"))
 
     positions = F.sequence(F.lit(0), F.size("line") - lines)
-    found = hashed.where(F.size("line") >= lines).select("doc_id", F.explode(F.transform(positions, window)).alias("w"))
-    return found.where("w.n > 0").select("doc_id", "w.at", "w.a", "w.b")
+    found = hashed.where(F.size("line") >= lines).select("doc_id", "row", F.explode(F.transform(positions, window)).alias("w"))
+    return found.where("w.n > 0").select("doc_id", "row", "w.at", "w.a", "w.b")
 
 
 def repeated_lines(documents: DataFrame, lines: int = LINES) -> DataFrame:
-    """``doc_id`` and ``covered``: ranges of line numbers (first, last + 1) that repeat an earlier window."""
+    """``doc_id``, ``row`` (a hash of the text) and ``covered``: ranges of line numbers (first, last + 1) that repeat an earlier window."""
     windows = _windows(documents.select(F.col("doc_id").cast("long"), F.col("text").cast("string")), lines)
     # One row for each repeated window, written first so that a very common one can be split in the join.
-    first = windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").checkpoint()
-    later = windows.join(first, ["a", "b"]).where(F.struct("doc_id", "at") > F.col("first"))
+    first = windows.groupBy("a", "b").agg(F.min(F.struct("doc_id", "row", "at")).alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").checkpoint()
+    later = windows.join(first, ["a", "b"]).where(F.struct("doc_id", "row", "at") > F.col("first"))
     # Where a window overlaps its own first occurrence, the lines of that one stay.
-    start = F.when(F.col("doc_id") == F.col("first.doc_id"), F.greatest("at", F.col("first.at") + lines)).otherwise(F.col("at"))
-    return later.groupBy("doc_id").agg(F.collect_set(F.struct(start.alias("start"), (F.col("at") + lines).alias("stop"))).alias("covered"))
+    start = F.when((F.col("doc_id") == F.col("first.doc_id")) & (F.col("row") == F.col("first.row")), F.greatest("at", F.col("first.at") + lines)).otherwise(F.col("at"))
+    return later.groupBy("doc_id", "row").agg(F.collect_set(F.struct(start.alias("start"), (F.col("at") + lines).alias("stop"))).alias("covered"))
 
 
 def remove_repeated_lines(documents: DataFrame, lines: int = LINES) -> DataFrame:
@@ -48,13 +49,14 @@ def remove_repeated_lines(documents: DataFrame, lines: int = LINES) -> DataFrame
 
     Lines end at line feeds and are compared as they are; windows of blank
     lines are never repeats.  Texts of fewer lines than a window, null texts
-    and rows with a null ``doc_id`` stay as they are.  Rows with the same
-    ``doc_id`` count as one document and don't repeat each other.
+    and rows with a null ``doc_id`` stay as they are.  Different texts under one
+    ``doc_id`` are documents of their own, in a fixed order; rows that are equal
+    in both stay alike.
     """
-    found = repeated_lines(documents, lines).select(F.col("doc_id").alias("_id"), "covered")
+    found = repeated_lines(documents, lines).select(F.col("doc_id").alias("_id"), F.col("row").alias("_text"), "covered")
     columns = [c for c in documents.columns if c != "lines_removed"]
-    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"), F.col("doc_id").cast("long").alias("_id"))
-    joined = rows.join(found, "_id", "left")
+    rows = documents.select(F.struct(*[F.col(f"`{c}`") for c in columns]).alias("_row"), F.col("doc_id").cast("long").alias("_id"), F.xxhash64(F.col("text").cast("string")).alias("_text"))
+    joined = rows.join(found, ["_id", "_text"], "left")
     line = F.split(F.col("_row.text").cast("string"), "\n")
     gone = F.array_distinct(F.flatten(F.transform("covered", lambda r: F.when(r["start"] < r["stop"], F.sequence(r["start"], r["stop"] - 1)).otherwise(F.array().cast("array<int>")))))
     marked = joined.withColumn("_line", F.when(F.col("covered").isNotNull(), line)).withColumn("_gone", gone)

@@ -22,7 +22,9 @@ come later.  Groups are sized by the volume of text, so their number grows with
 the corpus and their memory does not.
 
 Rows with a null ``doc_id`` have no place in the order: they keep their text and
-take nothing from others.  Rows with the same ``doc_id`` count as one document.
+take nothing from others.  Rows with the same ``doc_id`` don't repeat each other;
+each loses what a smaller ``doc_id`` has.  In the order of their texts they share
+one numbering of units, so that a range finds its row.
 """
 
 from __future__ import annotations
@@ -101,7 +103,18 @@ def _home(doc: np.ndarray, groups: int) -> np.ndarray:
 
 
 def _home_column(groups: int) -> Column:
-    return F.coalesce(F.pmod("doc_id", F.lit(groups)), F.lit(0)).cast("int")
+    return F.pmod("doc_id", F.lit(groups)).cast("int")
+
+
+def _rows_before(ids: np.ndarray, units: np.ndarray, same: int | None, before: int) -> tuple[np.ndarray, int]:
+    """Units of earlier rows with the same id; ``before`` is the total of those that ended with the id ``same``."""
+    total = ta.offsets(units)
+    new = np.flatnonzero(np.append(True, ids[1:] != ids[:-1]))
+    base = np.repeat(total[new], np.diff(np.append(new, len(ids))))
+    earlier = total[:-1] - base
+    if ids[0] == same:
+        earlier[: new[1] if len(new) > 1 else None] += before
+    return earlier, int(earlier[-1] + units[-1])
 
 
 def _packed(key: np.ndarray, *columns: np.ndarray) -> tuple[pa.Array, list[pa.Array]]:
@@ -138,7 +151,7 @@ def _send_minimizers(units, window: int, gram: int, groups: int):
             ):
                 by = np.lexsort((docs, key))  # equal neighbours compress well
                 keys, packed = _packed(key[by], docs[by], values[by])
-                yield pa.RecordBatch.from_arrays([keys, pa.array([known] * len(keys)), *packed], ["bucket", "known", "docs", "hashes"])
+                yield pa.RecordBatch.from_arrays([keys, pa.array([known] * len(keys), pa.bool_()), *packed], ["bucket", "known", "docs", "hashes"])
 
     return send
 
@@ -194,21 +207,23 @@ def _cut_regions(units, window: int, gram: int, groups: int):
         if not len(shared) or not len(documents):
             return rows(pa.array([], pa.int32()), 0, False, empty, empty, empty, empty, empty)
         home = documents.column("home")[0].as_py()
-        documents = documents.sort_by("doc_id")
+        documents = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids, texts = _ids(documents.column("doc_id")), ta.utf8(documents.column("text"))
-        texts = [b"" if i == NO_ID else t for i, t in zip(ids, texts, strict=True)]
         wanted = np.unique(ta.joined(shared.column("hashes"), np.uint64)[0])
         holder: dict[bytes, int] = {}
         found, strings = [], []
+        same, before = None, 0
         for i, j in ta.runs(texts):
             text = units(texts[i:j])
+            earlier, before = _rows_before(ids[i:j], np.diff(text.first), same, before)
+            same = ids[j - 1]
             start, count, value, document = minimizer_runs(text, window, gram)
             hit = wanted[np.minimum(np.searchsorted(wanted, value), len(wanted) - 1)] == value
             start, document, stop = start[hit], document[hit], (start + count + window - 1)[hit]
             raw, doc = text.data.tobytes(), ids[i:j][document]
             own = [raw[a:b] for a, b in zip(text.bounds[start].tolist(), text.bounds[stop].tolist(), strict=True)]
             earliest = np.array([holder.setdefault(s, d) for s, d in zip(own, doc.tolist(), strict=True)], np.int64)
-            shift = text.first[document]
+            shift = text.first[document] - earlier[document]
             found.append(((value[hit] % np.uint64(groups)).astype(np.int64), doc, start - shift, stop - shift, earliest < doc))
             strings += own
         bucket, doc, start, stop, later = (np.concatenate(c) for c in zip(*found, strict=True))
@@ -275,32 +290,37 @@ def _settle(index: Index, window: int, groups: int):
 
 def _remove(units):
     def remove(documents: pa.Table, ranges: pa.Table) -> pa.Table:
+        documents = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids, texts = _ids(documents.column("doc_id")), ta.utf8(documents.column("text"))
         doc, start, stop = merge_ranges(*_ranges(ranges))
-        low, high = np.searchsorted(doc, ids, "left"), np.searchsorted(doc, ids, "right")
-        high = np.where(ids == NO_ID, low, high)
-        totals, kept = [], []
+        low, high = np.searchsorted(doc, ids, "left").tolist(), np.searchsorted(doc, ids, "right").tolist()
+        start, stop = start.tolist(), stop.tolist()
+        totals, kept, removed, spans = [], [], [], []
+        same, before = None, 0
         for i, j in ta.runs(texts):
             text = units(texts[i:j])
-            raw, first = text.data.tobytes(), text.first
-            totals.append(np.diff(first))
-            for d in range(i, j):
-                at, parts = first[d - i], []
-                for r in range(low[d], high[d]):
-                    parts.append(raw[text.bounds[at] : text.bounds[first[d - i] + start[r]]])
-                    at = first[d - i] + stop[r]
-                parts.append(raw[text.bounds[at] : text.bounds[first[d - i + 1]]])
+            raw, size = text.data.tobytes(), np.diff(text.first)
+            earlier, before = _rows_before(ids[i:j], size, same, before)
+            same = ids[j - 1]
+            totals.append(size)
+            for d, first, n, shift in zip(range(i, j), text.first.tolist(), size.tolist(), earlier.tolist(), strict=False):
+                # A range can reach over rows with the same id; each has its own part of it.
+                own = [(max(start[r] - shift, 0), min(stop[r] - shift, n)) for r in range(low[d], high[d])]
+                own = [(a, b) for a, b in own if a < b]
+                at, parts = first, []
+                for a, b in own:
+                    parts.append(raw[text.bounds[at] : text.bounds[first + a]])
+                    at = first + b
+                parts.append(raw[text.bounds[at] : text.bounds[first + n]])
                 kept.append(b"".join(parts))
-        times = high - low
-        hit = np.arange(times.sum()) + np.repeat(low - ta.offsets(times)[:-1], times)
-        spans = pa.StructArray.from_arrays([pa.array(start[hit]), pa.array(stop[hit])], ["start", "stop"])
-        lost = ta.offsets(stop[hit] - start[hit])[ta.offsets(times)]
+                removed.append(sum(b - a for a, b in own))
+                spans.append([{"start": a, "stop": b} for a, b in own])
         return pa.Table.from_arrays(
             [
                 documents.column("doc_id"),
                 pa.array(np.concatenate(totals) if totals else np.zeros(0, np.int64)),
-                pa.array(np.diff(lost)),
-                pa.ListArray.from_arrays(pa.array(ta.offsets(times), pa.int32()), spans),
+                pa.array(removed, pa.int64()),
+                pa.array(spans, pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))),
                 pa.array(kept, pa.binary()),
             ],
             ["doc_id", "n_units", "n_removed", "removed", "kept"],
@@ -309,6 +329,17 @@ def _remove(units):
     return remove
 
 
+def _untouched(units):
+    """Rows without an id, each with its whole text."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        none = pa.table([pa.array([], pa.binary())] * 3, ["docs", "starts", "lengths"])
+        for batch in batches:
+            yield from _remove(units)(pa.Table.from_batches([batch]), none).to_batches()
+
+    return keep
+
+
 def remove_repeats(documents: DataFrame, units: Callable[[list[bytes]], Text], window: int, gram: int, index: Index, groups: int | None = None) -> DataFrame:
     """Every document without the units that windows of earlier documents cover.
 
@@ -323,13 +354,14 @@ def remove_repeats(documents: DataFrame, units: Callable[[list[bytes]], Text], w
     if groups is None:
         total = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
         groups = 2 * (total // (2 * GROUP_BYTES)) + 1
-    by_home = documents.withColumn("home", _home_column(groups)).groupBy("home")
+    placed = documents.where(F.col("doc_id").isNotNull())
+    by_home = placed.withColumn("home", _home_column(groups)).groupBy("home")
     shared = (
-        documents.where(F.col("doc_id").isNotNull())
-        .mapInArrow(_send_minimizers(units, window, gram, groups), "bucket int, known boolean, docs binary, hashes binary")
+        placed.mapInArrow(_send_minimizers(units, window, gram, groups), "bucket int, known boolean, docs binary, hashes binary")
         .groupBy("bucket")
         .applyInArrow(_keep_shared(groups), "home int, hashes binary")
     )
     regions = by_home.cogroup(shared.groupBy("home")).applyInArrow(_cut_regions(units, window, gram, groups), REGIONS)
     ranges = regions.groupBy("bucket").applyInArrow(_settle(index, window, groups), RANGES)
-    return by_home.cogroup(ranges.groupBy("home")).applyInArrow(_remove(units), RESULT)
+    cleaned = by_home.cogroup(ranges.groupBy("home")).applyInArrow(_remove(units), RESULT)
+    return cleaned.union(documents.where(F.col("doc_id").isNull()).mapInArrow(_untouched(units), RESULT))

@@ -14,6 +14,7 @@ a wrong one.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterator
 
@@ -30,11 +31,12 @@ SEQUENCE = 2048
 # Sequences of one record batch.
 BATCH = 512
 
-FILES = "path string, first_doc long, n_docs long, n_tokens long"
+FILES = "path string, first_doc long, first_text long, n_docs long, n_tokens long"
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids binary"
 
 
 def _open(path: str) -> tuple[fs.FileSystem, str]:
+    path = re.sub("^s3[an]://", "s3://", path)  # the scheme's name in Spark
     return fs.FileSystem.from_uri(path) if "://" in path or path.startswith("file:") else (fs.LocalFileSystem(), path)
 
 
@@ -45,7 +47,7 @@ def _write(folder: str, tokenizer: str, end_id: int, length: int):
         kind = pa.uint16() if encoder.tokenizer.get_vocab_size() <= 1 << 16 else pa.uint32()
         schema = pa.schema([("tokens", pa.list_(kind, length)), ("mask", pa.list_(pa.bool_(), length))])
         name = f"part-{uuid.uuid4().hex}.arrow"
-        docs, sizes = [], []
+        docs, sizes, first_text = [], [], None
         rest = np.zeros(0, kind.to_pandas_dtype())
         writer = sink = None
 
@@ -60,7 +62,8 @@ def _write(folder: str, tokenizer: str, end_id: int, length: int):
                 where.create_dir(base, recursive=True)
                 sink = where.open_output_stream(f"{base}/{name}")
                 writer = ipc.new_file(sink, schema)
-            docs.append(batch.column("doc_id").to_numpy())
+                first_text = batch.column("hash")[0].as_py()
+            docs.append(batch.column("doc_id"))
             for _, _, ids, first in tokens.encode_documents(encoder, ta.utf8(batch.column("text")), end_id):
                 sizes.append(np.diff(first))
                 rest = np.concatenate([rest, ids.astype(rest.dtype)])
@@ -72,11 +75,11 @@ def _write(folder: str, tokenizer: str, end_id: int, length: int):
         put(np.concatenate([rest, np.zeros(-len(rest) % length, rest.dtype)]), len(rest))
         writer.close()
         sink.close()
-        docs, sizes = np.concatenate(docs), np.concatenate(sizes)
+        docs, sizes = pa.concat_arrays(docs), np.concatenate(sizes)
         with where.open_output_stream(f"{base}/{name}.documents") as out, ipc.new_file(out, pa.schema([("doc_id", pa.int64()), ("n_tokens", pa.int64())])) as index:
-            index.write_batch(pa.record_batch([pa.array(docs), pa.array(sizes)], names=["doc_id", "n_tokens"]))
-        row = {"path": f"{folder}/{name}", "first_doc": int(docs[0]), "n_docs": len(docs), "n_tokens": int(sizes.sum())}
-        yield pa.RecordBatch.from_pylist([row])
+            index.write_batch(pa.record_batch([docs, pa.array(sizes)], names=["doc_id", "n_tokens"]))
+        row = {"path": f"{folder}/{name}", "first_doc": docs[0].as_py(), "first_text": first_text, "n_docs": len(docs), "n_tokens": int(sizes.sum())}
+        yield pa.RecordBatch.from_pylist([row], pa.schema([(n, pa.string() if n == "path" else pa.int64()) for n in row]))
 
     return write
 
@@ -85,15 +88,17 @@ def write_token_files(documents: DataFrame, folder: str, tokenizer: str, end_id:
     """Write the token stream under ``folder`` and return the listing of its files.
 
     ``folder`` must be seen by all executors: on a shared mount, or a URI that
-    ``pyarrow.fs`` opens.  The listing has ``path``, ``first_doc``,
-    ``n_docs``, ``n_tokens`` and ``start`` (tokens of all files before).  Null
-    texts are empty; rows with a null ``doc_id`` have no place in the order and
-    are left out; rows with equal ids keep their own place each, in text order.
+    ``pyarrow.fs`` opens.  The listing has ``path``, ``first_doc`` and
+    ``first_text`` (id and text hash of its first document), ``n_docs``,
+    ``n_tokens`` and ``start`` (tokens of all files before).  Null texts are empty.
+    Rows with a null ``doc_id`` come before all others, and rows with equal ids
+    follow each other by a hash of their texts.
     """
-    chosen = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text")).where("doc_id is not null")
-    ordered = chosen.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
+    chosen = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    hashed = chosen.withColumn("hash", F.xxhash64("text"))
+    ordered = hashed.repartitionByRange("doc_id", "hash").sortWithinPartitions("doc_id", "hash")
     files = ordered.mapInArrow(_write(folder, tokenizer, end_id, length), FILES).checkpoint()
-    before = Window.orderBy("first_doc", "path").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.orderBy("first_doc", "first_text", "path").rowsBetween(Window.unboundedPreceding, -1)
     return files.withColumn("start", F.coalesce(F.sum("n_tokens").over(before), F.lit(0)))
 
 
@@ -133,4 +138,5 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def read_documents(files: DataFrame) -> DataFrame:
     """The documents of the files in a listing: ``doc_id``, ``start`` in the whole stream, ``n_tokens`` and ``ids``."""
-    return files.select("path", "start").repartition("path").mapInArrow(_read, DOCUMENTS)
+    # The listing is small, so Spark would give all files to one task.
+    return files.select("path", "start").repartitionByRange(max(1, files.count()), "start", "path").mapInArrow(_read, DOCUMENTS)

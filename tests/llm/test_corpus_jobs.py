@@ -64,3 +64,13 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark):
     kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(map(tuple, kept.collect()), key=str) == sorted([(3, one), (None, other), rows[-1]], key=str)
+
+
+def test_leaking_texts_go_whatever_their_ids(spark, data_dir):
+    item = queries.table(spark, f"{data_dir}/sf0.001", "benchmark").where("length(text) > 200").first().text
+    clean = "nothing of any test is written in this text"
+    rows = [(1, clean), (1, f"before {item} after"), (None, item), (None, clean), (2, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, docs, f"{data_dir}/sf0.001")
+    assert kept.columns == docs.columns
+    assert sorted(map(tuple, kept.collect()), key=str) == sorted([rows[0], rows[3], rows[4]], key=str)

@@ -149,3 +149,28 @@ def test_later_line_windows_go_and_first_ones_stay(spark):
         key=str,
     )
     assert line_dedup.remove_repeated_lines(docs.limit(0)).count() == 0
+
+
+def test_lines_against_a_direct_search_with_repeated_and_missing_ids(spark):
+    """Windows of three lines, the first by id staying; texts under one id are documents of their own."""
+    rng = random.Random(12)
+    rows = [(rng.choice([None, *range(12)]), "\n".join(rng.choices("abcdef", k=rng.randrange(9)))) for _ in range(60)]
+    rows += [(3, "only here\n1\n2\n3"), (3, "also here\n4\n5\n6")]
+    documents = spark.createDataFrame(rows, "doc_id long, text string").distinct()
+    got = {(r.doc_id, r.was): (r.text, r.lines_removed) for r in line_dedup.remove_repeated_lines(documents.selectExpr("*", "text as was")).collect()}
+    order = {(r.doc_id, r.text): r.h for r in documents.selectExpr("*", "xxhash64(text) as h").collect()}
+    seen = set()
+    for doc, text in sorted((k for k in order if k[0] is not None), key=lambda k: (k[0], order[k])):
+        lines, gone, first = text.split("\n"), set(), {}
+        for i in range(len(lines) - 2):
+            window = tuple(lines[i : i + 3])
+            if window in seen:
+                gone |= {i, i + 1, i + 2}
+            elif window in first:
+                gone |= set(range(max(i, first[window] + 3), i + 3))
+            else:
+                first[window] = i
+        seen |= set(first)
+        assert got[doc, text] == ("\n".join(x for i, x in enumerate(lines) if i not in gone), len(gone)), (doc, text)
+    assert all(got[k] == (k[1], 0) for k in order if k[0] is None)
+    assert got[3, "only here\n1\n2\n3"][1] == got[3, "also here\n4\n5\n6"][1] == 0

@@ -35,7 +35,7 @@ def made_up_corpus(seed, size=60):
     rng = random.Random(seed)
     words = ["a", "bb", "the", "été", "zu", "x　y", "aaaaaaaa", "ß"] + [f"w{k}" for k in range(30)]
     passage = " ".join(rng.choices(words, k=40))
-    rows = [(0, None), (1, ""), (2, "a" * 300), (3, "b" + "a" * 150), (None, passage), (4, passage), (4, passage), (5, "  \n\t ")]
+    rows = [(0, None), (1, ""), (2, "a" * 300), (3, "b" + "a" * 150), (None, passage), (4, passage), (4, passage), (5, "  \n\t "), (9, passage + " w1 w2"), (9, "w3 " * 40 + passage), (None, passage + " w4")]
     for doc in range(6, size):
         text = " ".join(rng.choices(words, k=rng.randrange(1, 90)))
         kind = rng.random()
@@ -81,6 +81,17 @@ def test_removed_ranges_are_maximal_and_sum_to_the_count(spark):
         assert all(a.stop < b.start for a, b in zip(r.removed, r.removed[1:], strict=False))
 
 
+@pytest.mark.parametrize("texts", [["one two three " * 9, "vier fünf sechs " * 9], ["alone in the world " * 9], ["seven eight " * 20 + str(k) for k in range(4)]])
+def test_documents_apart_from_each_other(spark, texts):
+    """Partitions without repeats of their own, up to one document in each."""
+    rows = [(k, t) for k, t in enumerate(texts)]
+    documents = spark.createDataFrame(rows, SCHEMA).repartition(len(rows), "doc_id")
+    got = suffix_array_dedup.remove_repeated_bytes(documents, window=50).collect()
+    assert sorted((r.doc_id, r.n_units, r.n_removed, bytes(r.kept)) for r in got) == expected(rows, 50, lambda t: [bytes([b]) for b in t.encode()], b"".join)
+    got = substring_dedup.remove_repeated_passages(documents, window=12).collect()
+    assert sorted((r.doc_id, r.n_units, r.n_removed, bytes(r.kept)) for r in got) == expected(rows, 12, lambda t: [w.encode() + b" " for w in t.split()], b"".join)
+
+
 def test_no_documents_give_no_rows(spark):
     empty = spark.createDataFrame([], SCHEMA + ", bucket int, home string")
     assert suffix_array_dedup.remove_repeated_bytes(empty).count() == 0

@@ -41,6 +41,18 @@ def test_items_are_found_wherever_they_stand(spark):
     assert decontamination.find_benchmark_items(docs.limit(0), benchmark).count() == 0
 
 
+def test_scores_do_not_depend_on_the_number_of_shards(spark):
+    rng = random.Random(11)
+    items = [(i, filler(rng, rng.randrange(5, 60)) + "\n" + filler(rng, 4)) for i in range(60)]
+    docs = [(i, " ".join([filler(rng, 150), items[i % 60][1], filler(rng, 150)])) for i in range(40)]
+    docs, benchmark = spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string")
+    found = []
+    for shard in (60, 7):
+        rows = decontamination.find_benchmark_items(docs, benchmark, threshold=0.2, overlap=0, shard=shard).collect()
+        found.append({(r.doc_id, r.item_id): (round(r.score, 9), r.start) for r in rows})
+    assert len(found[0]) > 40 and found[0] == found[1]
+
+
 def test_index_returns_what_scoring_every_item_returns():
     rng = random.Random(2)
     items = made_up_items(rng, 300)

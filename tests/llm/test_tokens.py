@@ -66,9 +66,19 @@ def test_differencing_balances_windows():
 def test_token_files_round_trip(spark, scratch):
     path = f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json"
     texts = [*made_up_texts(), "long text " * 900, None]
-    rows = [(7 * i - 50, t) for i, t in enumerate(texts)] + [(None, "no place")]
+    rows = [(7 * i - 50, t) for i, t in enumerate(texts)]
     files = token_files.write_token_files(spark.createDataFrame(rows, SCHEMA).repartition(3), scratch, path, length=32)
-    got = sorted(token_files.read_documents(files).collect(), key=lambda r: r.doc_id)
+    read = token_files.read_documents(files)
+    got = sorted(read.collect(), key=lambda r: r.doc_id)
+    assert files.count() == 1
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        many = token_files.write_token_files(spark.createDataFrame(rows, SCHEMA).repartition(3), scratch, path, length=32)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    spread = token_files.read_documents(many)
+    assert sorted(map(tuple, spread.collect())) == sorted(map(tuple, read.collect()))
+    assert many.count() > 2 and spread.rdd.mapPartitions(lambda rows: [any(True for _ in rows)]).sum() > 2
     reference, start = tokenizer("byte_bpe_50k.json"), 0
     assert len(got) == len(texts)
     for r, text in zip(got, texts, strict=True):
@@ -80,5 +90,10 @@ def test_token_files_round_trip(spark, scratch):
         assert sequence.shape == mask.shape
         assert sequence.shape[1] == 32
         assert mask.sum() == f.n_tokens
+    mixed = [(None, "first"), (3, "x"), (3, "y"), (None, "second"), (1, None)]
+    listed = token_files.write_token_files(spark.createDataFrame(mixed, SCHEMA).repartition(5), scratch, path)
+    again = sorted(token_files.read_documents(listed).collect(), key=lambda r: r.start)
+    assert [r.doc_id for r in again] == [None, None, 1, 3, 3]
+    assert [r.start for r in again] == [sum(x.n_tokens for x in again[:k]) for k in range(5)]
     none = token_files.write_token_files(spark.createDataFrame([], SCHEMA), scratch, path)
     assert token_files.read_documents(none).count() == 0
