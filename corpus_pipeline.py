@@ -48,9 +48,11 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, root: str)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Documents that hold no benchmark item."""
-    found = decontamination.find_benchmark_items(docs, table(spark, root, "benchmark"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Documents that hold no benchmark item; ids can be missing or repeated, so each text answers for itself."""
+    key = F.xxhash64("doc_id", "text")
+    found = decontamination.find_benchmark_items(docs.select(key.alias("doc_id"), "text"), table(spark, root, "benchmark"))
+    leaking = found.select(F.col("doc_id").alias("_leaking")).distinct()
+    return docs.join(leaking, key == F.col("_leaking"), "left_anti")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
