@@ -8,7 +8,7 @@ single pre-aggregated row by the time it meets a join.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from freightlens.functions.dates import month_start, parse_date
@@ -178,3 +178,19 @@ def perfect_order_rate(orders: DataFrame, order_shipments: DataFrame, shipments:
         F.count_if(on_time & intact).alias("perfect_orders"),
     )
     return counts.withColumn("perfect_pct", 100 * F.col("perfect_orders") / F.col("orders"))
+
+
+def customer_retention(customers: DataFrame, orders: DataFrame) -> DataFrame:
+    """How many customers order again in the months after their first order, by type and month of that order.
+
+    Orders are reduced to one row per customer and month before customers are joined.
+    """
+    months = orders.groupBy("customer_id", month_start("order_date").alias("month")).agg(F.lit(1).alias("_one")).drop("_one")
+    first = months.withColumn("cohort", F.min("month").over(Window.partitionBy("customer_id")))
+    known = first.join(customers.select("customer_id", "customerType"), "customer_id")
+    since = F.months_between("month", "cohort").cast("int").alias("months_since")
+    active = known.groupBy("customerType", "cohort", since).agg(F.count(F.lit(1)).alias("active_customers"))
+    # Every customer of a cohort is active in month 0.
+    cohort = F.first_value("active_customers").over(Window.partitionBy("customerType", "cohort").orderBy("months_since"))
+    sized = active.withColumn("cohort_customers", cohort)
+    return sized.select("customerType", "cohort", "months_since", "cohort_customers", "active_customers", (100 * F.col("active_customers") / F.col("cohort_customers")).alias("retention_pct"))

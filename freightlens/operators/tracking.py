@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from freightlens.functions.dates import month_start, parse_timestamp
 from freightlens.functions.distribution import frequencies, summarize
+from freightlens.operators.derive import FINAL_FAILED_STATUSES
 from freightlens.operators.events import distinct_events
 
 
@@ -68,3 +69,51 @@ def late_tracking_events(delivery_events: DataFrame, event_receipts: DataFrame)
         (100 * F.col("late_events") / F.col("events")).alias("late_pct"),
         (F.col("median") / 60).alias("median_delay_minutes"),
     )
+
+
+# The expected milestones by number of steps: picked, in transit, out for delivery, and the final event.
+TEMPLATES = ("pf", "ptf", "ptof", "pttof")
+
+
+def tracking_departures(shipments: DataFrame, delivery_events: DataFrame) -> DataFrame:
+    """Shipments whose tracking events differ from the expected milestones, with events missing and too many.
+
+    Of the templates of :func:`freightlens.operators.derive.milestone_types`, the one
+    that needs the fewest events removed and added is expected; the shorter one of
+    equals.  Events without a readable time can't be placed and count as missing.  What a
+    template and the events have in common is their longest common subsequence, counted
+    along the events for all templates at once.  A shipment's events are taken together.
+    """
+    events = distinct_events(delivery_events, "shipment_id", "eventType", "event_timestamp").withColumn("_at", parse_timestamp("event_timestamp"))
+    placed = F.when(F.col("_at").isNotNull(), F.struct("_at", "event_id", "eventType"))
+    by_shipment = events.groupBy("shipment_id").agg(F.sort_array(F.collect_list(placed)).alias("_events"))
+    final = F.when(F.col("shipment_status").isin(*FINAL_FAILED_STATUSES), "failed").otherwise("delivered")
+    known = shipments.select("shipment_id", final.alias("_final")).join(by_shipment, "shipment_id")
+    letters = {"picked": "p", "in_transit": "t", "out_for_delivery": "o"}
+
+    def letter(event: Column) -> Column:
+        kind = F.when(event["eventType"] == F.col("_final"), "f")
+        for name, value in letters.items():
+            kind = kind.when(event["eventType"] == name, value)
+        return kind.otherwise("-")
+
+    def common(counts: Column, event: Column) -> Column:
+        """Common events of the part seen so far with each beginning of each template, once ``event`` is added."""
+        out = []
+        for template in TEMPLATES:
+            before, new = F.lit(0), F.lit(0)
+            for i, step in enumerate(template, 1):
+                old = counts[f"{template}{i}"]
+                new = F.greatest(old, new, before + (event == step).cast("int"))
+                out.append(new.alias(f"{template}{i}"))
+                before = old
+        return F.struct(*out)
+
+    none = F.struct(*[F.lit(0).alias(f"{t}{i}") for t in TEMPLATES for i in range(1, len(t) + 1)])
+    counted = known.select("shipment_id", F.size("_events").alias("_n"), F.aggregate(F.transform("_events", letter), none, common).alias("_common"))
+    options = []
+    for t in TEMPLATES:
+        missing, extra = F.lit(len(t)) - F.col(f"_common.{t}{len(t)}"), F.col("_n") - F.col(f"_common.{t}{len(t)}")
+        options.append(F.struct((missing + extra).alias("changes"), F.lit(len(t)).alias("expected_steps"), missing.alias("missing_events"), extra.alias("extra_events")))
+    best = counted.select("shipment_id", F.array_min(F.array(*options)).alias("_best")).filter("_best.changes > 0")
+    return best.select("shipment_id", "_best.expected_steps", "_best.missing_events", "_best.extra_events")

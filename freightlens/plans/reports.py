@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from freightlens.operators import costs, delivery, forecast, orders, planning, stock, tracking
+from freightlens.operators import baskets, costs, delivery, forecast, orders, planning, stock, tracking
 from freightlens.tables import Tables, table_path
 
 
@@ -137,3 +137,41 @@ def late_tracking_events(spark: SparkSession, root: str) -> DataFrame:
 def demand_forecast(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     return forecast.demand_forecast(t.shipments, t.shipment_items, t.products)
+
+
+def delivery_time_curves(spark: SparkSession, root: str) -> DataFrame:
+    return delivery.delivery_time_curves(Tables(spark, root).shipments)
+
+
+def delay_level_changes(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return delivery.delay_level_changes(t.shipments, t.delivery_events)
+
+
+def peak_shipments_under_way(spark: SparkSession, root: str) -> DataFrame:
+    return planning.peak_shipments_under_way(Tables(spark, root).shipments)
+
+
+def stock_transfers(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return planning.stock_transfers(t.inventory, t.products, t.warehouses)
+
+
+def products_ordered_together(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return baskets.products_ordered_together(t.order_shipments, t.shipment_items, t.products)
+
+
+def tracking_departures(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return tracking.tracking_departures(t.shipments, t.delivery_events)
+
+
+def customer_retention(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return orders.customer_retention(t.customers, t.orders)
+
+
+def misfit_shipment_costs(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return costs.misfit_shipment_costs(t.shipments, t.warehouses)
