@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.functions.dates import month_start
+from freightlens.session import checkpoint_root
 
 HORIZON = 12
 
@@ -55,7 +56,9 @@ def demand_forecast(shipments: DataFrame, shipment_items: DataFrame, products: D
 
     Forecasts of past months use only what was known before all of them.
     """
-    units = monthly_units(shipments, shipment_items, products).filter("month IS NOT NULL")
+    checkpoint_root(shipments.sparkSession)
+    # A few rows for each category and month, which the steps below read again and again.
+    units = monthly_units(shipments, shipment_items, products).filter("month IS NOT NULL").checkpoint()
     latest = units.filter("units > 0").agg(F.max("month"), F.add_months(F.max("month"), -HORIZON)).first()
     if latest[0] is None:
         return units.select("productCategory", "month", F.col("units").alias("actual_units"), F.lit(0.0).alias("forecast_units")).limit(0)

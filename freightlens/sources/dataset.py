@@ -8,7 +8,7 @@ stored name, readable with :class:`freightlens.tables.Tables`.
 from __future__ import annotations
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -69,22 +69,29 @@ def violations(staged: DataFrame, spec: TableSpec) -> DataFrame:
     return per_value.unionByName(keys).select(F.lit(spec.report_name).alias("table_name"), "column_name", "kind", "violations")
 
 
-def stage_table(spark: SparkSession, source_dir: str, spec: TableSpec) -> DataFrame | None:
-    """Parse a CSV folder once into :func:`staged_rows` kept as Parquet, or None if the folder is missing."""
+def staged_folder(spark: SparkSession, source_dir: str, spec: TableSpec) -> DataFrame | None:
+    """:func:`staged_rows` of a CSV folder, or None if the folder is missing."""
     try:
         text = read_csv_text(spark, f"{source_dir.rstrip('/')}/{spec.report_name}")
     except AnalysisException as exc:
         if exc.getCondition() == "PATH_NOT_FOUND":
             return None
         raise
-    folder = fresh_dir(spark, f"staged-{spec.name}")
-    staged_rows(text, spec).write.parquet(folder)
-    return spark.read.parquet(folder)
+    return staged_rows(text, spec)
 
 
 def load_violations(spark: SparkSession, source_dir: str, specs: tuple[TableSpec, ...] = schemas.TABLES) -> DataFrame:
     """Why :func:`load_dataset` would reject tables: violations by table, column and kind."""
-    staged = parallel(spark, [lambda s=s: stage_table(spark, source_dir, s) for s in specs])
+
+    def parse(spec: TableSpec) -> DataFrame | None:
+        """Parsed once and kept, since values and keys are counted apart."""
+        staged, folder = staged_folder(spark, source_dir, spec), fresh_dir(spark, f"staged-{spec.name}")
+        if staged is None:
+            return None
+        staged.write.parquet(folder)
+        return spark.read.parquet(folder)
+
+    staged = parallel(spark, [lambda s=s: parse(s) for s in specs])
     found = spark.createDataFrame([], "table_name string, column_name string, kind string, violations bigint")
     for spec, rows in zip(specs, staged):
         if rows is not None:
@@ -99,20 +106,27 @@ def load_dataset(spark: SparkSession, source_dir: str, target_dir: str, specs: t
     reduce repeated messages to one, check constraints; a table with any
     violation is ``REJECTED`` and the previous one stays, otherwise it replaces
     that in one step and is ``LOADED``.  A missing folder loads an empty table.
+    A table is written once: faults are counted as its rows pass, and readers get
+    them only if there was none and the written keys are unique.
     Returns ``table_name, rows_read, rows_loaded, status`` per table plus a
     ``TOTAL`` row.
     """
 
     def one(spec: TableSpec) -> tuple:
-        staged = stage_table(spark, source_dir, spec)
+        staged = staged_folder(spark, source_dir, spec)
         if staged is None:
             replace_table(spark.createDataFrame([], spec.schema), target_dir, spec.name)
             return (spec.report_name, 0, 0, LOADED)
-        n = staged.agg(F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum("_copies"), F.lit(0)).alias("read")).first()
-        if not violations(staged, spec).isEmpty():
-            return (spec.report_name, int(n.read), 0, REJECTED)
-        replace_table(staged.select(*spec.column_names), target_dir, spec.name)
-        return (spec.report_name, int(n.read), int(n.rows), LOADED)
+        seen = Observation()
+        counted = staged.observe(seen, F.count(F.lit(1)).alias("rows"), F.sum("_copies").alias("read"), F.count_if(F.size("_faults") > 0).alias("faulty"))
+
+        def sound(written: DataFrame) -> bool:
+            keys = written.select(spec.key).filter(F.col(spec.key).isNotNull())
+            return not seen.get["faulty"] and keys.groupBy(spec.key).count().filter("count > 1").isEmpty()
+
+        loaded = replace_table(counted.select(*spec.column_names), target_dir, spec.name, accept=sound)
+        rows, read = seen.get["rows"], seen.get["read"] or 0
+        return (spec.report_name, read, rows, LOADED) if loaded else (spec.report_name, read, 0, REJECTED)
 
     results = parallel(spark, [lambda s=s: one(s) for s in specs])
     total = ("TOTAL", sum(r[1] for r in results), sum(r[2] for r in results), None)

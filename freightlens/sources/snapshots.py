@@ -12,6 +12,7 @@ the old table to the new one at that moment and never see a partial write.
 from __future__ import annotations
 
 import time
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -42,9 +43,12 @@ def latest_version(spark: SparkSession, table_dir: str) -> int | None:
     return None if log is None else log.agg(F.max("version")).first()[0]
 
 
-def publish(df: DataFrame, table_dir: str, version: int | None = None) -> int:
+def publish(df: DataFrame, table_dir: str, version: int | None = None, accept: Callable[[DataFrame], bool] | None = None) -> int | None:
     """Write ``df`` as a new version of the snapshot table, commit it, and return its number.
 
+    ``accept`` looks at the rows as written; unless it agrees, the version is never
+    committed, readers keep the one before, and the result is None.
+
     Without ``version`` the number is the current time in milliseconds, and
     above every committed version.  An explicit ``version``, such as a stream's
     batch id, is written only until it is committed: a batch retried after that
@@ -60,6 +64,8 @@ def publish(df: DataFrame, table_dir: str, version: int | None = None) -> int:
         if log is not None and not log.filter(F.col("version") == v).isEmpty():
             return v
     df.write.mode(mode).parquet(_data(table_dir, v))
+    if accept and not accept(spark.read.schema(df.schema).parquet(_data(table_dir, v))):
+        return None
     commit = spark.range(1).select(F.lit(v).cast("long").alias("version"), F.current_timestamp().alias("committed_at"))
     commit.coalesce(1).write.mode("append").parquet(_log(table_dir))
     return v

@@ -8,6 +8,7 @@ Reads are lazy, so Catalyst prunes columns and pushes filters into each scan.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,9 +25,13 @@ def snapshot_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.snapshots"
 
 
-def replace_table(df: DataFrame, root: str, name: str) -> None:
-    """Make ``df`` the table ``name`` of ``root`` in one step: readers see the old rows or the new ones."""
-    snapshots.publish(df, snapshot_path(root, schemas.spec(name).name))
+def replace_table(df: DataFrame, root: str, name: str, accept: Callable[[DataFrame], bool] | None = None) -> bool:
+    """Make ``df`` the table ``name`` of ``root`` in one step: readers see the old rows or the new ones.
+
+    With ``accept``, the old rows stay unless it agrees to the new ones as written.
+    Returns whether the table was replaced.
+    """
+    return snapshots.publish(df, snapshot_path(root, schemas.spec(name).name), accept=accept) is not None
 
 
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
