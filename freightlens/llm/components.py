@@ -2,8 +2,9 @@
 
 Links are rewired to point from each node to the smallest node it knows, by
 turns over larger and over smaller neighbours, until nothing changes.  Each turn
-is a grouped minimum and a join, so no task holds all neighbours of a node, and
-the number of turns grows with the logarithm of a component's size.
+is a grouped minimum and a join, and the number of turns grows with the logarithm of
+a component's size.  In a large component most links come to meet at one node, so the
+few nodes with a thousandth of all links or more are joined without moving the links.
 """
 
 from __future__ import annotations
@@ -12,15 +13,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def _rewired(links: DataFrame) -> DataFrame:
+# A group is large from one in this many rows, so there are no more large groups than that.
+LARGE = 1000
+
+
+def with_least(rows: DataFrame, key: str, value: str, name: str, total: int) -> DataFrame:
+    """``rows`` with the smallest ``value`` of those with the same ``key``; ``total`` is at least half their number.
+
+    No task gets all rows of a large group: its minimum is sent to them instead.
+    """
+    least = rows.groupBy(key).agg(F.min(value).alias(name), F.count(F.lit(1)).alias("_rows"))
+    large = F.col("_rows") * LARGE > total
+    told = rows.join(F.broadcast(least.where(large)), key, "left")
+    others = told.where(F.col("_rows").isNull()).drop(name, "_rows").join(least.where(~large).drop("_rows"), key)
+    return told.where(F.col("_rows").isNotNull()).drop("_rows").unionByName(others)
+
+
+def _rewired(links: DataFrame, total: int) -> DataFrame:
     """Link the larger neighbours of each node, then the smaller ones, to its smallest."""
     both = links.union(links.select("low", "high").toDF("high", "low"))
     # From here "high" is the node in the middle and "low" any neighbour.
-    least = both.groupBy("high").agg(F.least(F.min("low"), F.col("high")).alias("least"))
-    large = both.join(least, "high").where("low > high").select(F.col("low").alias("high"), F.col("least").alias("low"))
-    large = large.where("high > low").distinct()
-    least = large.groupBy("high").agg(F.min("low").alias("least"))
-    small = large.join(least, "high")
+    large = with_least(both, "high", "low", "least", total).where("low > high")
+    large = large.select(F.col("low").alias("high"), F.least("least", "high").alias("low")).distinct()
+    small = with_least(large, "high", "low", "least", total)
     return small.select("high", F.col("least").alias("low")).union(small.where("low > least").select(F.col("low").alias("high"), F.col("least").alias("low"))).distinct()
 
 
@@ -37,4 +52,4 @@ def component_roots(links: DataFrame) -> DataFrame:
         if state == seen or not state[0]:
             return links.select(F.col("high").alias("node"), F.col("low").alias("root"))
         seen = state
-        links = _rewired(links).checkpoint()
+        links = _rewired(links, state[0]).checkpoint()

@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from freightlens.llm import text_arrays as ta
-from freightlens.llm.components import component_roots
+from freightlens.llm.components import component_roots, with_least
 
 BITS = 64
 # Fingerprints expected below one root, fingerprints joined by one task call, and node pairs followed at a time.
@@ -206,5 +206,5 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 4, distance: int
     )
     roots = component_roots(links)
     rooted = distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left").withColumn("root", F.coalesce("root", "fingerprint"))
-    named = rooted.join(rooted.groupBy("root").agg(F.min("least").alias("component_id")), "root").select("fingerprint", "component_id")
+    named = with_least(rooted, "root", "least", "component_id", n).select("fingerprint", "component_id")
     return prints.join(named, "fingerprint").select("doc_id", "fingerprint", "component_id")

@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 import xxhash
 
+from freightlens.llm import components as graph
 from freightlens.llm import simhash
 from freightlens.llm.components import component_roots
 
@@ -74,7 +75,25 @@ def test_trie_join_finds_every_link(monkeypatch, pairs):
     assert label.tolist() == list(components(range(len(keys)), near).values())
 
 
-def test_components_of_chains_stars_and_loops(spark):
+@pytest.mark.parametrize("large", [1, 20, 1000])
+def test_components_of_chains_stars_and_loops(spark, monkeypatch, large):
+    monkeypatch.setattr(graph, "LARGE", large)
     links = [(i, i + 1) for i in range(20)] + [(100, k) for k in range(101, 140)] + [(7, 7), (205, 201), (201, 203), (203, 205)]
     got = {r.node: r.root for r in component_roots(spark.createDataFrame(links, "a long, b long")).collect()}
     assert got == {**dict.fromkeys(range(1, 21), 0), **dict.fromkeys(range(101, 140), 100), 203: 201, 205: 201}
+
+
+def test_no_task_gets_a_whole_star(spark):
+    """Half of all rows belong to one group, and joins by shuffle are forced."""
+    rows = spark.range(40_000).selectExpr("if(id % 2 = 0, 0, id) as key", "id as value")
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        got = graph.with_least(rows, "key", "value", "least", 40_000)
+        sizes = got.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()
+        assert got.where("least <> if(key = 0, 0, value)").count() == 0
+    finally:
+        for name in settings:
+            spark.conf.unset(name)
+    assert sum(sizes) == 40_000 and max(sizes) < 12_000
