@@ -32,6 +32,11 @@ def childless_counts(parents: DataFrame, key: str, children: DataFrame, child_ke
     return joined.agg(F.count(F.lit(1)).alias("total"), F.count_if(F.col("_hit").isNull()).alias("missing"))
 
 
+def before(text_column: str, anchor: str) -> Column:
+    """Whether a date kept as text is real and lies before ``anchor``."""
+    return F.coalesce(parse_date(text_column) < F.col(anchor), F.lit(False))
+
+
 def date_order_aggs(text_column: str, anchor: str, exclude_blank: bool, prefix: str = "") -> list[Column]:
     """Aggregates ``<prefix>total`` (rows with date text) and ``<prefix>before`` (valid dates before ``anchor``).
 
@@ -40,8 +45,7 @@ def date_order_aggs(text_column: str, anchor: str, exclude_blank: bool, prefix:
     """
     text = F.col(text_column)
     present = text.isNotNull() & (text != F.lit("")) if exclude_blank else text.isNotNull()
-    early = present & (parse_date(text) < F.col(anchor))
-    return [F.count_if(present).alias(f"{prefix}total"), F.count_if(early).alias(f"{prefix}before")]
+    return [F.count_if(present).alias(f"{prefix}total"), F.count_if(present & before(text_column, anchor)).alias(f"{prefix}before")]
 
 
 def date_order_counts(df: DataFrame, text_column: str, anchor: str, exclude_blank: bool) -> DataFrame:
@@ -95,6 +99,12 @@ def line_weights(shipment_items: DataFrame, products: DataFrame) -> DataFrame:
     )
 
 
+def weight_off(tolerance: str) -> Column:
+    """Whether ``totalWeight`` is off a positive ``calc`` by more than ``tolerance`` of it."""
+    gap = F.abs(F.col("totalWeight") - F.col("calc"))
+    return F.coalesce((F.col("calc") > 0) & (gap > F.lit(tolerance).cast("decimal(10,6)") * F.col("calc")), F.lit(False))
+
+
 def weight_aggs(tolerance: str, strict: bool, prefix: str = "") -> list[Column]:
     """Aggregates ``<prefix>total`` and ``<prefix>mismatched`` over ``totalWeight`` beside ``calc``."""
     tol = F.lit(tolerance).cast("decimal(10,6)")
@@ -104,7 +114,7 @@ def weight_aggs(tolerance: str, strict: bool, prefix: str = "") -> list[Column]:
         off = compared & (gap > tol * F.greatest(F.col("calc"), F.lit("0.001").cast("decimal(10,3)")))
     else:
         compared = F.col("totalWeight").isNotNull()
-        off = (F.col("calc") > 0) & (gap > tol * F.col("calc"))
+        off = weight_off(tolerance)
     return [F.count_if(compared).alias(f"{prefix}total"), F.count_if(off).alias(f"{prefix}mismatched")]
 
 
