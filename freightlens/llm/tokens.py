@@ -20,7 +20,7 @@ import pyarrow as pa
 from freightlens.llm import text_arrays as ta
 
 # Distinct pieces remembered by a Python worker, and text encoded at a time.
-REMEMBERED = 1_000_000
+REMEMBERED = 600_000
 RUN_BYTES = 4 << 20
 
 # First bytes of characters that may be white space outside ASCII.
