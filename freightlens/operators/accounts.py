@@ -1,8 +1,8 @@
-"""Merging customer accounts that were opened more than once."""
+"""Finding customer accounts that were opened more than once, and merging them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 IDENTITY = ("customer_name", "email", "customerType")
@@ -42,3 +42,56 @@ def merged_account_totals(accounts: DataFrame, orders: DataFrame) -> DataFrame:
     return merged.join(spent, "customer_id", "left").select(
         "customer_id", "accounts", F.coalesce("_orders", F.lit(0)).cast("long").alias("order_count"), F.col("_spent").cast("decimal(22,2)").alias("total_spent")
     )
+
+
+PLACE = ("customerType", "country", "city")
+
+
+def _without_one(texts: Column) -> Column:
+    """Every text that is left when one character is removed from one of ``texts``."""
+    def shorter(text: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.length(text)), lambda i: F.concat(F.substring(text, F.lit(1), i - 1), F.substring(text, i + 1, F.length(text))))
+
+    return F.array_distinct(F.flatten(F.transform(texts, shorter)))
+
+
+def mistyped_accounts(customers: DataFrame) -> DataFrame:
+    """Pairs of accounts of one type, country and city whose names and emails are one or two typing errors apart.
+
+    An error is a character inserted, deleted or replaced, after removing outer
+    spaces and lower-casing.  ``edits`` counts those of both fields together;
+    accounts without a difference are :func:`surviving_accounts`' work.  An account
+    without a type, country, city, name or email is in no pair.
+
+    Texts two errors apart become equal when up to two characters are removed from
+    each, so equal remainders find all pairs without comparing accounts one by one.
+    Few accounts need all their remainders: with two errors in the email the names
+    are equal, and otherwise the emails are at most one removal each apart.
+    """
+    name, email = (F.lower(F.trim(c)).alias(f"_{c}") for c in ("customer_name", "email"))
+    accounts = customers.select("customer_id", *PLACE, name, email).filter(F.col("_email").rlike("\\S")).dropna().distinct()
+    identity = [*PLACE, "_customer_name", "_email"]
+    # Accounts that are equal in everything take part once.
+    distinct = accounts.groupBy(*identity).agg(F.min("customer_id").alias("_id"))
+
+    emails = F.array("_email")
+    hints = F.concat(F.array(F.xxhash64(*PLACE, "_customer_name")), F.transform(F.concat(emails, _without_one(emails)), lambda e: F.xxhash64(*PLACE, e, F.lit("email"))))
+    hinted = distinct.select("_id", F.explode(hints).alias("_hint"))
+    shared = hinted.groupBy("_hint").agg(F.min("_id").alias("_least"), F.max("_id").alias("_most")).filter("_least < _most").select("_hint")
+    likely = hinted.join(shared, "_hint", "left_semi").select("_id").distinct()
+
+    whole = F.array(F.concat_ws("\n", "_customer_name", "_email"))
+    once = _without_one(whole)
+    remainders = F.transform(F.concat(whole, once, _without_one(once)), lambda t: F.xxhash64(*PLACE, t))
+    keys = distinct.join(likely, "_id", "left_semi").select("_id", F.explode(F.array_distinct(remainders)).alias("_key"))
+    pairs = keys.join(keys.withColumnRenamed("_id", "_other"), "_key").filter("_id < _other").select("_id", "_other").distinct()
+
+    one = distinct.select("_id", F.struct(*identity).alias("_a"))
+    other = distinct.select(F.col("_id").alias("_other"), F.struct(*identity).alias("_b"))
+    edits = F.levenshtein("_a._customer_name", "_b._customer_name") + F.levenshtein("_a._email", "_b._email")
+    same_place = F.struct(*[f"_a.{c}" for c in PLACE]) == F.struct(*[f"_b.{c}" for c in PLACE])
+    close = pairs.join(one, "_id").join(other, "_other").filter(same_place).select("_id", "_other", edits.alias("edits")).filter("edits BETWEEN 1 AND 2")
+
+    members = accounts.join(distinct, identity).select("_id", "customer_id")
+    found = close.join(members.withColumnRenamed("customer_id", "_x"), "_id").join(members.select(F.col("_id").alias("_other"), F.col("customer_id").alias("_y")), "_other")
+    return found.select(F.least("_x", "_y").alias("customer_id"), F.greatest("_x", "_y").alias("other_customer_id"), "edits")
