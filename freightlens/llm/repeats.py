@@ -9,17 +9,20 @@ than the corpus, so the work is narrowed without losing any of them:
    inside it.  Equal windows have equal minimizers, and neighbouring windows
    mostly share one.  Minimizers are exchanged by value; those found in one
    document only are dropped, and their windows with them.
-2. Each run of windows with a shared minimizer is cut out as a short string and
+2. Documents that share a passage differ beside it, so windows across its edges
+   would give its minimizers a string of their own from each document.  For
+   minimizers that are common, hashes of whole windows are therefore exchanged
+   too.  Windows found in one document only are dropped, and those that are much
+   rarer than their minimizer go to a group of their own hash.
+3. Each run of other windows with one minimizer is cut out as a short string and
    sent, compressed, to the group of that minimizer.  So equal windows always meet.
-3. Each group is indexed in memory by the caller's index (a suffix array or
+4. Each group is indexed in memory by the caller's index (a suffix array or
    suffix trees), which says which windows an earlier document has too.
-4. The ranges found return to their documents and are merged there.
+5. The ranges found return to their documents and are merged there.
 
-A passage in a large share of all documents would swell one group.  Before each
-exchange a task therefore sends each minimizer, and each distinct string, once:
-for the smallest ``doc_id`` it has seen.  Its other holders are already known to
-come later.  Groups are sized by the volume of text, so their number grows with
-the corpus and their memory does not.
+Documents are handled in groups of about the same volume, so that the number of
+groups grows with the corpus and their memory does not.  A group sends each hash,
+and each distinct string, once, however many of its documents have it.
 
 Rows with a null ``doc_id`` have no place in the order: they keep their text and
 take nothing from others.  Rows with the same ``doc_id`` don't repeat each other;
@@ -35,6 +38,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -42,6 +46,8 @@ from freightlens.llm import text_arrays as ta
 
 # Text that one group of documents, and one group of candidate strings, comes from.
 GROUP_BYTES = 2 << 20
+# A minimizer is common if 2**COMMON groups of documents have it, and a window is much rarer if 2**COMMON times fewer have it.
+COMMON = 6
 NO_ID = np.iinfo(np.int64).min
 
 # (strings, smallest doc_id of each, window) -> string number, first and last + 1 unit of ranges that an earlier document covers.
@@ -124,61 +130,98 @@ def _packed(key: np.ndarray, *columns: np.ndarray) -> tuple[pa.Array, list[pa.Ar
     return pa.array(key[new], pa.int32()), [ta.binary_rows(c, bounds) for c in columns]
 
 
+def _by_key(key: np.ndarray, kind: np.ndarray, hashes: np.ndarray) -> list[pa.Array]:
+    """Rows of a key, a kind below 64 and all hashes with both."""
+    order = np.lexsort((hashes, kind, key))
+    key, kind, hashes = key[order], kind[order], hashes[order]
+    new = ta.changes(key, kind)
+    return [pa.array(key[new], pa.int32()), pa.array(kind[new], pa.int32()), ta.binary_rows(hashes, np.append(new, len(key)))]
+
+
+class Told(NamedTuple):
+    """Hashes in ascending order that a group of documents shares with others, and the binary logarithm of how many groups have each."""
+
+    hashes: np.ndarray
+    level: np.ndarray
+
+    @classmethod
+    def read(cls, table: pa.Table) -> Told:
+        hashes, sizes = ta.joined(table.column("hashes"), np.uint64)
+        order = np.argsort(hashes)
+        return cls(hashes[order], np.repeat(table.column("level").to_numpy(), sizes)[order])
+
+    def levels(self, hashes: np.ndarray) -> np.ndarray:
+        """-1 for hashes that aren't shared."""
+        if not len(self.hashes):
+            return np.full(len(hashes), -1)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return np.where(self.hashes[at] == hashes, self.level[at], -1)
+
+
+def _each_window(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All windows of runs, and the number of the run that each belongs to."""
+    run = np.repeat(np.arange(len(count)), count)
+    return np.arange(len(run)) + (start - ta.offsets(count)[:-1])[run], run
+
+
+HASHES = "bucket int, several int, hashes binary, home int"
+SHARED = "home int, level int, hashes binary"
+
+
+def _distinct(home: int, groups: int, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+    """Each hash of one group of documents once, and whether several of them have it."""
+    value, doc = (np.concatenate(c) for c in zip((np.zeros(0, np.uint64), np.zeros(0, np.int64)), *found, strict=True))
+    order = np.argsort(value, kind="stable")
+    value, doc = value[order], doc[order]
+    new = ta.changes(value)
+    several = np.minimum.reduceat(doc, new) != np.maximum.reduceat(doc, new) if len(new) else np.zeros(0, bool)
+    value = value[new]
+    columns = _by_key((value % np.uint64(groups)).astype(np.int64), several.astype(np.int64), value)
+    return pa.Table.from_arrays([*columns, pa.array([home] * len(columns[0]), pa.int32())], ["bucket", "several", "hashes", "home"])
+
+
 def _send_minimizers(units, window: int, gram: int, groups: int):
-    def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids, texts = _ids(batch.column("doc_id")), ta.utf8(batch.column("text"))
-            found = []
-            for i, j in ta.runs(texts):
-                _, _, value, document = minimizer_runs(units(texts[i:j]), window, gram)
-                found.append((value, ids[i:j][document]))
-            if not found:
-                continue
-            value, doc = (np.concatenate(c) for c in zip(*found, strict=True))
-            order = np.argsort(value, kind="stable")
-            value, doc = value[order], doc[order]
-            new = ta.changes(value)
-            if not len(new):
-                continue
-            size = np.diff(np.append(new, len(value)))
-            least, most = np.minimum.reduceat(doc, new), np.maximum.reduceat(doc, new)
-            # Seen in several documents here: all of them are told at once, and one stands for them elsewhere.
-            told = np.repeat(least != most, size)
-            known_doc, known_value = doc[told], value[told]
-            for known, key, docs, values in (
-                (False, (value[new] % np.uint64(groups)).astype(np.int64), least, value[new]),
-                (True, _home(known_doc, groups), known_doc, known_value),
-            ):
-                by = np.lexsort((docs, key))  # equal neighbours compress well
-                keys, packed = _packed(key[by], docs[by], values[by])
-                yield pa.RecordBatch.from_arrays([keys, pa.array([known] * len(keys), pa.bool_()), *packed], ["bucket", "known", "docs", "hashes"])
+    def send(documents: pa.Table) -> pa.Table:
+        ids, texts = _ids(documents.column("doc_id")), ta.utf8(documents.column("text"))
+        found = []
+        for i, j in ta.runs(texts):
+            _, _, value, document = minimizer_runs(units(texts[i:j]), window, gram)
+            found.append((value, ids[i:j][document]))
+        return _distinct(documents.column("home")[0].as_py(), groups, found)
 
     return send
 
 
-def _keep_shared(groups: int):
-    def keep(table: pa.Table) -> pa.Table:
-        value, sizes = ta.joined(table.column("hashes"), np.uint64)
-        doc, _ = ta.joined(table.column("docs"), np.int64)
-        known = np.repeat(table.column("known").to_numpy(), sizes)
-        shared_doc, shared_value = [doc[known]], [value[known]]
-        value, doc = value[~known], doc[~known]
-        order = np.argsort(value, kind="stable")
-        value, doc = value[order], doc[order]
-        new = ta.changes(value)
-        if len(new):
-            several = np.minimum.reduceat(doc, new) != np.maximum.reduceat(doc, new)
-            several = np.repeat(several, np.diff(np.append(new, len(value))))
-            shared_doc.append(doc[several])
-            shared_value.append(value[several])
-        home, value = _home(np.concatenate(shared_doc), groups), np.concatenate(shared_value)
-        order = np.lexsort((value, home))
-        home, value = home[order], value[order]
-        once = ta.changes(home, value)
-        keys, packed = _packed(home[once], value[once])
-        return pa.Table.from_arrays([keys, *packed], ["home", "hashes"])
+def _send_windows(units, window: int, gram: int, groups: int):
+    def send(documents: pa.Table, common: pa.Table) -> pa.Table:
+        if not len(documents) or not len(common):
+            return _distinct(0, groups, [])
+        ids, texts = _ids(documents.column("doc_id")), ta.utf8(documents.column("text"))
+        told = Told.read(common)
+        found = []
+        for i, j in ta.runs(texts):
+            text = units(texts[i:j])
+            start, count, value, document = minimizer_runs(text, window, gram)
+            hit = told.levels(value) >= 0
+            if hit.any():
+                at, run = _each_window(start[hit], count[hit])
+                found.append((ta.gram_hashes(text.values, window)[at], ids[i:j][document[hit]][run]))
+        return _distinct(documents.column("home")[0].as_py(), groups, found)
+
+    return send
+
 
-    return keep
+def _keep_shared(table: pa.Table) -> pa.Table:
+    """Tells each group of documents which of its hashes another document has too."""
+    value, sizes = ta.joined(table.column("hashes"), np.uint64)
+    home, several = (np.repeat(table.column(c).to_numpy(), sizes) for c in ("home", "several"))
+    order = np.argsort(value, kind="stable")
+    value, home, several = value[order], home[order], several[order]
+    new = ta.changes(value)
+    holders = np.diff(np.append(new, len(value)))
+    shared = np.repeat((holders > 1) | (np.maximum.reduceat(several, new) > 0), holders)
+    level = np.repeat(np.log2(holders).astype(np.int64), holders)
+    return pa.Table.from_arrays(_by_key(home[shared], level[shared], value[shared]), ["home", "level", "hashes"])
 
 
 def _small(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -195,7 +238,27 @@ def _ranges(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 REGIONS = "bucket int, home int, known boolean, docs binary, starts binary, lengths binary, sizes binary, strings binary"
 
 
-def _cut_regions(units, window: int, gram: int, groups: int):
+def _shared_runs(text: Text, window: int, start: np.ndarray, count: np.ndarray, value: np.ndarray, minimizers: Told, windows: Told, common: int) -> tuple[np.ndarray, ...]:
+    """What is left of runs of windows: number of the run, first window, how many follow each other, and the hash they meet by."""
+    level = minimizers.levels(value)
+    run = np.flatnonzero((level >= 0) & (level < common))
+    first, size, meet = start[run], count[run], value[run]
+    often = np.flatnonzero(level >= common)
+    if len(often):
+        at, of = _each_window(start[often], count[often])
+        of, hashes = often[of], ta.gram_hashes(text.values, window)[at]
+        held = windows.levels(hashes)
+        rarer = held <= level[of] - common
+        at, of, hashes, rarer = (x[held >= 0] for x in (at, of, hashes, rarer))
+        meet_by = np.where(rarer, hashes, value[of])
+        new = ta.changes(of, at - np.arange(len(at)), meet_by)
+        run, first, meet = np.append(run, of[new]), np.append(first, at[new]), np.append(meet, meet_by[new])
+        size = np.append(size, np.diff(np.append(new, len(at))))
+    order = np.argsort(first, kind="stable")
+    return run[order], first[order], size[order], meet[order]
+
+
+def _cut_regions(units, window: int, gram: int, groups: int, common: int):
     names = [f.strip().split()[0] for f in REGIONS.split(",")]
 
     def rows(bucket, home, known, docs, starts, lengths, sizes, strings) -> pa.Table:
@@ -209,7 +272,8 @@ def _cut_regions(units, window: int, gram: int, groups: int):
         home = documents.column("home")[0].as_py()
         documents = documents.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         ids, texts = _ids(documents.column("doc_id")), ta.utf8(documents.column("text"))
-        wanted = np.unique(ta.joined(shared.column("hashes"), np.uint64)[0])
+        whole = shared.column("whole")
+        minimizers, windows = Told.read(shared.filter(pc.invert(whole))), Told.read(shared.filter(whole))
         holder: dict[bytes, int] = {}
         found, strings = [], []
         same, before = None, 0
@@ -218,13 +282,13 @@ def _cut_regions(units, window: int, gram: int, groups: int):
             earlier, before = _rows_before(ids[i:j], np.diff(text.first), same, before)
             same = ids[j - 1]
             start, count, value, document = minimizer_runs(text, window, gram)
-            hit = wanted[np.minimum(np.searchsorted(wanted, value), len(wanted) - 1)] == value
-            start, document, stop = start[hit], document[hit], (start + count + window - 1)[hit]
+            run, start, count, value = _shared_runs(text, window, start, count, value, minimizers, windows, common)
+            document, stop = document[run], start + count + window - 1
             raw, doc = text.data.tobytes(), ids[i:j][document]
             own = [raw[a:b] for a, b in zip(text.bounds[start].tolist(), text.bounds[stop].tolist(), strict=True)]
             earliest = np.array([holder.setdefault(s, d) for s, d in zip(own, doc.tolist(), strict=True)], np.int64)
             shift = text.first[document] - earlier[document]
-            found.append(((value[hit] % np.uint64(groups)).astype(np.int64), doc, start - shift, stop - shift, earliest < doc))
+            found.append(((value % np.uint64(groups)).astype(np.int64), doc, start - shift, stop - shift, earliest < doc))
             strings += own
         bucket, doc, start, stop, later = (np.concatenate(c) for c in zip(*found, strict=True))
         # A string that an earlier document of this task holds whole is settled here.
@@ -340,12 +404,12 @@ def _untouched(units):
     return keep
 
 
-def remove_repeats(documents: DataFrame, units: Callable[[list[bytes]], Text], window: int, gram: int, index: Index, groups: int | None = None) -> DataFrame:
+def remove_repeats(documents: DataFrame, units: Callable[[list[bytes]], Text], window: int, gram: int, index: Index, groups: int | None = None, common: int = COMMON) -> DataFrame:
     """Every document without the units that windows of earlier documents cover.
 
     Returns ``doc_id``, ``n_units``, ``n_removed``, ``removed`` (maximal ranges,
     in units) and ``kept`` (what is left, in document order).  The documents'
-    exchange is planned once and read twice, and nothing is cached: a lost
+    exchange is planned once and read by every step, and nothing is cached: a lost
     executor costs the recomputation of its own tasks.
     """
     if not 1 <= gram <= window:
@@ -356,12 +420,15 @@ def remove_repeats(documents: DataFrame, units: Callable[[list[bytes]], Text], w
         groups = 2 * (total // (2 * GROUP_BYTES)) + 1
     placed = documents.where(F.col("doc_id").isNotNull())
     by_home = placed.withColumn("home", _home_column(groups)).groupBy("home")
-    shared = (
-        placed.mapInArrow(_send_minimizers(units, window, gram, groups), "bucket int, known boolean, docs binary, hashes binary")
+    minimizers = by_home.applyInArrow(_send_minimizers(units, window, gram, groups), HASHES).groupBy("bucket").applyInArrow(_keep_shared, SHARED)
+    windows = (
+        by_home.cogroup(minimizers.where(F.col("level") >= common).groupBy("home"))
+        .applyInArrow(_send_windows(units, window, gram, groups), HASHES)
         .groupBy("bucket")
-        .applyInArrow(_keep_shared(groups), "home int, hashes binary")
+        .applyInArrow(_keep_shared, SHARED)
     )
-    regions = by_home.cogroup(shared.groupBy("home")).applyInArrow(_cut_regions(units, window, gram, groups), REGIONS)
+    shared = minimizers.withColumn("whole", F.lit(False)).union(windows.withColumn("whole", F.lit(True)))
+    regions = by_home.cogroup(shared.groupBy("home")).applyInArrow(_cut_regions(units, window, gram, groups, common), REGIONS)
     ranges = regions.groupBy("bucket").applyInArrow(_settle(index, window, groups), RANGES)
     cleaned = by_home.cogroup(ranges.groupBy("home")).applyInArrow(_remove(units), RESULT)
     return cleaned.union(documents.where(F.col("doc_id").isNull()).mapInArrow(_untouched(units), RESULT))

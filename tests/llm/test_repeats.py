@@ -74,6 +74,32 @@ def test_removed_words_match_direct_search(spark, seed, groups):
     assert sum(r[2] for r in want) > 300
 
 
+@pytest.mark.parametrize(("seed", "common"), [(7, 0), (8, 1), (9, 2)])
+def test_common_minimizers_lose_no_window(spark, seed, common):
+    rows = made_up_corpus(seed)
+    documents = spark.createDataFrame(rows, SCHEMA).repartition(5)
+    got = repeats.remove_repeats(documents, repeats.byte_units, 30, 8, suffix_array_dedup.earlier_windows, groups=7, common=common)
+    want = expected(rows, 30, lambda t: [bytes([b]) for b in t.encode()], b"".join)
+    assert sorted([(r.doc_id, r.n_units, r.n_removed, bytes(r.kept)) for r in got.collect()], key=str) == want
+
+
+@pytest.mark.parametrize("size", [100, 800])
+def test_a_passage_of_all_documents_gives_few_strings(spark, size):
+    """The largest group stays as small when the documents, and with them the number of groups, grow."""
+    rng = random.Random(size)
+    passage = " ".join(f"p{rng.randrange(10**6)}" for _ in range(40))
+    rows = [(k, " ".join([f"{rng.randrange(10**12)}" for _ in range(9)] + [passage] + [f"{rng.randrange(10**12)}" for _ in range(9)])) for k in range(size)]
+
+    def index(strings, owner, window):
+        if len(strings) > 200:
+            raise ValueError(f"{len(strings)} strings in one group")
+        return suffix_array_dedup.earlier_windows(strings, owner, window)
+
+    got = repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA), repeats.byte_units, 50, 16, index, groups=size // 20, common=2).collect()
+    want = expected(rows, 50, lambda t: [bytes([b]) for b in t.encode()], b"".join)
+    assert sorted([(r.doc_id, r.n_units, r.n_removed, bytes(r.kept)) for r in got], key=str) == want
+
+
 def test_removed_ranges_are_maximal_and_sum_to_the_count(spark):
     rows = made_up_corpus(6)
     for r in suffix_array_dedup.remove_repeated_bytes(spark.createDataFrame(rows, SCHEMA), window=30, gram=8).collect():
