@@ -46,8 +46,13 @@ from freightlens.llm import text_arrays as ta
 
 # Text that one group of documents, and one group of candidate strings, comes from.
 GROUP_BYTES = 2 << 20
+# Hashes take less room than texts, so those of this many groups of documents make up one group of hashes.
+HASHES_OF = 4
 # A minimizer is common if 2**COMMON groups of documents have it, and a window is much rarer if 2**COMMON times fewer have it.
 COMMON = 6
+# Hashes are exchanged as so many bytes.  Two that are equal by chance only cost a string sent in vain.
+HASH_BYTES = 6
+HASH_BITS = np.uint64((1 << 8 * HASH_BYTES) - 1)
 NO_ID = np.iinfo(np.int64).min
 
 # (strings, smallest doc_id of each, window) -> string number, first and last + 1 unit of ranges that an earlier document covers.
@@ -83,7 +88,7 @@ def minimizer_runs(text: Text, window: int, gram: int) -> tuple[np.ndarray, ...]
     start, document = ta.starts_within(text.first, window)
     smallest = smallest[start]
     new = ta.changes(smallest, document)
-    return start[new], np.diff(np.append(new, len(start))), ta.mixed(smallest[new]), document[new]
+    return start[new], np.diff(np.append(new, len(start))), ta.mixed(smallest[new]) & HASH_BITS, document[new]
 
 
 def merge_ranges(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -130,12 +135,27 @@ def _packed(key: np.ndarray, *columns: np.ndarray) -> tuple[pa.Array, list[pa.Ar
     return pa.array(key[new], pa.int32()), [ta.binary_rows(c, bounds) for c in columns]
 
 
-def _by_key(key: np.ndarray, kind: np.ndarray, hashes: np.ndarray) -> list[pa.Array]:
-    """Rows of a key, a kind below 64 and all hashes with both."""
-    order = np.lexsort((hashes, kind, key))
-    key, kind, hashes = key[order], kind[order], hashes[order]
-    new = ta.changes(key, kind)
-    return [pa.array(key[new], pa.int32()), pa.array(kind[new], pa.int32()), ta.binary_rows(hashes, np.append(new, len(key)))]
+def _window_hashes(text: Text, window: int) -> np.ndarray:
+    return ta.gram_hashes(text.values, window) & HASH_BITS
+
+
+def _short(hashes: np.ndarray) -> np.ndarray:
+    return np.ascontiguousarray(hashes.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]).view(f"V{HASH_BYTES}").ravel()
+
+
+def _read_hashes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """All hashes of a column end to end, and how many each row has."""
+    short, sizes = ta.joined(column, f"V{HASH_BYTES}")
+    wide = np.zeros((len(short), 8), np.uint8)
+    wide[:, :HASH_BYTES] = short.view(np.uint8).reshape(-1, HASH_BYTES)
+    return wide.view("<u8").ravel().astype(np.uint64), sizes
+
+
+def _by_key(key: np.ndarray, flag: np.ndarray, *columns: np.ndarray) -> list[pa.Array]:
+    """A row for each key and flag, with its part of every column; all must be sorted by both."""
+    new = ta.changes(key, flag)
+    bounds = np.append(new, len(key))
+    return [pa.array(key[new], pa.int32()), pa.array(flag[new], pa.bool_()), *[ta.binary_rows(c, bounds) for c in columns]]
 
 
 class Told(NamedTuple):
@@ -146,9 +166,9 @@ class Told(NamedTuple):
 
     @classmethod
     def read(cls, table: pa.Table) -> Told:
-        hashes, sizes = ta.joined(table.column("hashes"), np.uint64)
+        hashes, _ = _read_hashes(table.column("hashes"))
         order = np.argsort(hashes)
-        return cls(hashes[order], np.repeat(table.column("level").to_numpy(), sizes)[order])
+        return cls(hashes[order], ta.joined(table.column("levels"), np.int8)[0][order])
 
     def levels(self, hashes: np.ndarray) -> np.ndarray:
         """-1 for hashes that aren't shared."""
@@ -164,11 +184,11 @@ def _each_window(start: np.ndarray, count: np.ndarray) -> tuple[np.ndarray, np.n
     return np.arange(len(run)) + (start - ta.offsets(count)[:-1])[run], run
 
 
-HASHES = "bucket int, several int, hashes binary, home int"
-SHARED = "home int, level int, hashes binary"
+HASHES = "bucket int, several boolean, hashes binary, home int"
+SHARED = "home int, common boolean, hashes binary, levels binary"
 
 
-def _distinct(home: int, groups: int, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
+def _distinct(home: int, buckets: int, found: list[tuple[np.ndarray, np.ndarray]]) -> pa.Table:
     """Each hash of one group of documents once, and whether several of them have it."""
     value, doc = (np.concatenate(c) for c in zip((np.zeros(0, np.uint64), np.zeros(0, np.int64)), *found, strict=True))
     order = np.argsort(value, kind="stable")
@@ -176,26 +196,28 @@ def _distinct(home: int, groups: int, found: list[tuple[np.ndarray, np.ndarray]]
     new = ta.changes(value)
     several = np.minimum.reduceat(doc, new) != np.maximum.reduceat(doc, new) if len(new) else np.zeros(0, bool)
     value = value[new]
-    columns = _by_key((value % np.uint64(groups)).astype(np.int64), several.astype(np.int64), value)
+    bucket = (value % np.uint64(buckets)).astype(np.int64)
+    order = np.lexsort((several, bucket))
+    columns = _by_key(bucket[order], several[order], _short(value[order]))
     return pa.Table.from_arrays([*columns, pa.array([home] * len(columns[0]), pa.int32())], ["bucket", "several", "hashes", "home"])
 
 
-def _send_minimizers(units, window: int, gram: int, groups: int):
+def _send_minimizers(units, window: int, gram: int, buckets: int):
     def send(documents: pa.Table) -> pa.Table:
         ids, texts = _ids(documents.column("doc_id")), ta.utf8(documents.column("text"))
         found = []
         for i, j in ta.runs(texts):
             _, _, value, document = minimizer_runs(units(texts[i:j]), window, gram)
             found.append((value, ids[i:j][document]))
-        return _distinct(documents.column("home")[0].as_py(), groups, found)
+        return _distinct(documents.column("home")[0].as_py(), buckets, found)
 
     return send
 
 
-def _send_windows(units, window: int, gram: int, groups: int):
+def _send_windows(units, window: int, gram: int, buckets: int):
     def send(documents: pa.Table, common: pa.Table) -> pa.Table:
         if not len(documents) or not len(common):
-            return _distinct(0, groups, [])
+            return _distinct(0, buckets, [])
         ids, texts = _ids(documents.column("doc_id")), ta.utf8(documents.column("text"))
         told = Told.read(common)
         found = []
@@ -205,23 +227,30 @@ def _send_windows(units, window: int, gram: int, groups: int):
             hit = told.levels(value) >= 0
             if hit.any():
                 at, run = _each_window(start[hit], count[hit])
-                found.append((ta.gram_hashes(text.values, window)[at], ids[i:j][document[hit]][run]))
-        return _distinct(documents.column("home")[0].as_py(), groups, found)
+                found.append((_window_hashes(text, window)[at], ids[i:j][document[hit]][run]))
+        return _distinct(documents.column("home")[0].as_py(), buckets, found)
 
     return send
 
 
-def _keep_shared(table: pa.Table) -> pa.Table:
+def _keep_shared(common: int):
     """Tells each group of documents which of its hashes another document has too."""
-    value, sizes = ta.joined(table.column("hashes"), np.uint64)
-    home, several = (np.repeat(table.column(c).to_numpy(), sizes) for c in ("home", "several"))
-    order = np.argsort(value, kind="stable")
-    value, home, several = value[order], home[order], several[order]
-    new = ta.changes(value)
-    holders = np.diff(np.append(new, len(value)))
-    shared = np.repeat((holders > 1) | (np.maximum.reduceat(several, new) > 0), holders)
-    level = np.repeat(np.log2(holders).astype(np.int64), holders)
-    return pa.Table.from_arrays(_by_key(home[shared], level[shared], value[shared]), ["home", "level", "hashes"])
+
+    def keep(table: pa.Table) -> pa.Table:
+        value, sizes = _read_hashes(table.column("hashes"))
+        home, several = (np.repeat(table.column(c).to_numpy(), sizes) for c in ("home", "several"))
+        order = np.argsort(value, kind="stable")
+        value, home, several = value[order], home[order], several[order]
+        new = ta.changes(value)
+        holders = np.diff(np.append(new, len(value)))
+        shared = np.repeat((holders > 1) | np.logical_or.reduceat(several, new), holders)
+        level = np.repeat(np.log2(holders).astype(np.int8), holders)
+        value, home, level = value[shared], home[shared], level[shared]
+        order = np.lexsort((level, level >= common, home))
+        value, home, level = value[order], home[order], level[order]
+        return pa.Table.from_arrays(_by_key(home, level >= common, _short(value), level), ["home", "common", "hashes", "levels"])
+
+    return keep
 
 
 def _small(doc: np.ndarray, start: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -246,7 +275,7 @@ def _shared_runs(text: Text, window: int, start: np.ndarray, count: np.ndarray,
     often = np.flatnonzero(level >= common)
     if len(often):
         at, of = _each_window(start[often], count[often])
-        of, hashes = often[of], ta.gram_hashes(text.values, window)[at]
+        of, hashes = often[of], _window_hashes(text, window)[at]
         held = windows.levels(hashes)
         rarer = held <= level[of] - common
         at, of, hashes, rarer = (x[held >= 0] for x in (at, of, hashes, rarer))
@@ -418,14 +447,15 @@ def remove_repeats(documents: DataFrame, units: Callable[[list[bytes]], Text], w
     if groups is None:
         total = documents.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
         groups = 2 * (total // (2 * GROUP_BYTES)) + 1
+    buckets = groups // HASHES_OF + 1
     placed = documents.where(F.col("doc_id").isNotNull())
     by_home = placed.withColumn("home", _home_column(groups)).groupBy("home")
-    minimizers = by_home.applyInArrow(_send_minimizers(units, window, gram, groups), HASHES).groupBy("bucket").applyInArrow(_keep_shared, SHARED)
+    minimizers = by_home.applyInArrow(_send_minimizers(units, window, gram, buckets), HASHES).groupBy("bucket").applyInArrow(_keep_shared(common), SHARED)
     windows = (
-        by_home.cogroup(minimizers.where(F.col("level") >= common).groupBy("home"))
-        .applyInArrow(_send_windows(units, window, gram, groups), HASHES)
+        by_home.cogroup(minimizers.where("common").groupBy("home"))
+        .applyInArrow(_send_windows(units, window, gram, buckets), HASHES)
         .groupBy("bucket")
-        .applyInArrow(_keep_shared, SHARED)
+        .applyInArrow(_keep_shared(0), SHARED)
     )
     shared = minimizers.withColumn("whole", F.lit(False)).union(windows.withColumn("whole", F.lit(True)))
     regions = by_home.cogroup(shared.groupBy("home")).applyInArrow(_cut_regions(units, window, gram, groups, common), REGIONS)
