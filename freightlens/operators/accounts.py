@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 IDENTITY = ("customer_name", "email", "customerType")
@@ -55,7 +55,12 @@ def _without_one(texts: Column) -> Column:
     return F.array_distinct(F.flatten(F.transform(texts, shorter)))
 
 
-def mistyped_accounts(customers: DataFrame) -> DataFrame:
+def _sharing(keys: DataFrame) -> DataFrame:
+    """The rows whose ``_key`` occurs more than once, with the number of its rows as ``_n``."""
+    return keys.withColumn("_n", F.count(F.lit(1)).over(Window.partitionBy("_key"))).filter("_n > 1")
+
+
+def mistyped_accounts(customers: DataFrame, group_limit: int = 1000) -> DataFrame:
     """Pairs of accounts of one type, country and city whose names and emails are one or two typing errors apart.
 
     An error is a character inserted, deleted or replaced, after removing outer
@@ -63,10 +68,12 @@ def mistyped_accounts(customers: DataFrame) -> DataFrame:
     accounts without a difference are :func:`surviving_accounts`' work.  An account
     without a type, country, city, name or email is in no pair.
 
-    Texts two errors apart become equal when up to two characters are removed from
-    each, so equal remainders find all pairs without comparing accounts one by one.
-    Few accounts need all their remainders: with two errors in the email the names
-    are equal, and otherwise the emails are at most one removal each apart.
+    With two errors in the email the names are equal, and otherwise the emails become
+    equal when at most one character is removed from each.  So accounts are compared
+    within groups of one name, and of one such remainder of the email.  Groups of more
+    than ``group_limit`` accounts are split further: texts two errors apart become equal
+    when up to two characters are removed from each, and only accounts with an equal
+    remainder of name and email together are compared there.
     """
     name, email = (F.lower(F.trim(c)).alias(f"_{c}") for c in ("customer_name", "email"))
     accounts = customers.select("customer_id", *PLACE, name, email).filter(F.col("_email").rlike("\\S")).dropna().distinct()
@@ -75,22 +82,23 @@ def mistyped_accounts(customers: DataFrame) -> DataFrame:
     distinct = accounts.groupBy(*identity).agg(F.min("customer_id").alias("_id"))
 
     emails = F.array("_email")
-    hints = F.concat(F.array(F.xxhash64(*PLACE, "_customer_name")), F.transform(F.concat(emails, _without_one(emails)), lambda e: F.xxhash64(*PLACE, e, F.lit("email"))))
-    hinted = distinct.select("_id", F.explode(hints).alias("_hint"))
-    shared = hinted.groupBy("_hint").agg(F.min("_id").alias("_least"), F.max("_id").alias("_most")).filter("_least < _most").select("_hint")
-    likely = hinted.join(shared, "_hint", "left_semi").select("_id").distinct()
+    keys = F.concat(F.array(F.xxhash64(*PLACE, "_customer_name")), F.transform(F.concat(emails, _without_one(emails)), lambda e: F.xxhash64(*PLACE, e, F.lit("email"))))
+    groups = _sharing(distinct.select("_id", F.explode(keys).alias("_key")))
 
     whole = F.array(F.concat_ws("\n", "_customer_name", "_email"))
     once = _without_one(whole)
     remainders = F.transform(F.concat(whole, once, _without_one(once)), lambda t: F.xxhash64(*PLACE, t))
-    keys = distinct.join(likely, "_id", "left_semi").select("_id", F.explode(F.array_distinct(remainders)).alias("_key"))
-    pairs = keys.join(keys.withColumnRenamed("_id", "_other"), "_key").filter("_id < _other").select("_id", "_other").distinct()
-
-    one = distinct.select("_id", F.struct(*identity).alias("_a"))
-    other = distinct.select(F.col("_id").alias("_other"), F.struct(*identity).alias("_b"))
-    edits = F.levenshtein("_a._customer_name", "_b._customer_name") + F.levenshtein("_a._email", "_b._email")
-    same_place = F.struct(*[f"_a.{c}" for c in PLACE]) == F.struct(*[f"_b.{c}" for c in PLACE])
-    close = pairs.join(one, "_id").join(other, "_other").filter(same_place).select("_id", "_other", edits.alias("edits")).filter("edits BETWEEN 1 AND 2")
+    crowded = groups.filter(F.col("_n") > group_limit).select("_id").distinct()
+    finer = _sharing(distinct.join(crowded, "_id", "left_semi").select("_id", F.explode(F.array_distinct(remainders)).alias("_key")))
+
+    one = groups.filter(F.col("_n") <= group_limit).unionByName(finer).select("_key", "_id").join(distinct, "_id")
+    other = one.select("_key", *[F.col(c).alias(f"{c}_2") for c in ("_id", *identity)])
+    # The distance is -1 beyond two errors.
+    apart = [F.levenshtein(c, f"{c}_2", 2) for c in ("_email", "_customer_name")]
+    edits = apart[0] + apart[1]
+    same_place = [F.col(c) == F.col(f"{c}_2") for c in PLACE]
+    near = (F.col("_id") < F.col("_id_2")) & (apart[0] >= 0) & (apart[1] >= 0) & edits.between(1, 2)
+    close = one.join(other, [one["_key"] == other["_key"], *same_place, near]).select("_id", F.col("_id_2").alias("_other"), edits.alias("edits")).distinct()
 
     members = accounts.join(distinct, identity).select("_id", "customer_id")
     found = close.join(members.withColumnRenamed("customer_id", "_x"), "_id").join(members.select(F.col("_id").alias("_other"), F.col("customer_id").alias("_y")), "_other")

@@ -5,6 +5,7 @@ import random
 from freightlens import schemas
 from freightlens.operators.accounts import mistyped_accounts
 from tests.frames import frame
+from tests.plan_metrics import operator_metrics
 
 
 def account(key, name, email, city="Lowvale", kind="B2C"):
@@ -20,8 +21,8 @@ def edits(a, b):
     return row[-1]
 
 
-def pairs(spark, rows):
-    return sorted(map(tuple, mistyped_accounts(frame(spark, schemas.CUSTOMERS, rows)).collect()))
+def pairs(spark, rows, **options):
+    return sorted(map(tuple, mistyped_accounts(frame(spark, schemas.CUSTOMERS, rows), **options).collect()))
 
 
 def test_one_and_two_errors_in_either_field(spark):
@@ -58,6 +59,18 @@ def test_random_accounts_match_comparing_all(spark):
                     expected.append((a["customer_id"], b["customer_id"], n))
     assert expected
     assert pairs(spark, rows) == sorted(expected)
+    # Large groups are split further, without losing a pair.
+    assert pairs(spark, rows, group_limit=3) == sorted(expected)
+
+
+def test_common_names_need_few_rows(spark):
+    """Many people of one city share a name; that alone mustn't multiply the rows."""
+    rng = random.Random(6)
+    # Made-up emails, all far apart.
+    rows = [account(i, "Ada Pemberly", "".join(rng.choices("abcdefghij", k=24)) + "@mail.test") for i in range(200)]
+    found = mistyped_accounts(frame(spark, schemas.CUSTOMERS, [*rows, account(-1, "Ada Pemberly", rows[1]["email"][1:])]))
+    most = max(operator_metrics(found, "numOutputRows"))
+    assert 10 * len(rows) < most < 100 * len(rows)
 
 
 def test_no_accounts(spark):
