@@ -34,32 +34,40 @@ def tracking_dwell_times(delivery_events: DataFrame, shipments: DataFrame) -> Da
     return s.select(*keys, F.col("count").alias("steps"), (F.col("median") / 3600).alias("median_hours"), (F.col("p95") / 3600).alias("p95_hours"))
 
 
+# Messages and receipts that one task of a report holds at most, but for those of one event or shipment.
+TASK_ROWS = 500_000
+
+
 def late_tracking_events(delivery_events: DataFrame, event_receipts: DataFrame) -> DataFrame:
     """Per month of the event: events received out of time order, repeated messages and the delay of receipt.
 
     An event is late when one of the same shipment with a later time was
     received first.  ``receipt_id`` tells the order of receipt.
+
+    Rows of ids and times compress so well that partitions of the usual size in
+    bytes hold many millions of them, so the rows are counted to set the partitions.
     """
-    receipts = event_receipts.groupBy("event_id").agg(
+    rows = delivery_events.select(F.lit(1)).unionAll(event_receipts.select(F.lit(1))).count()
+    parts = 1 + rows // TASK_ROWS
+    receipts = event_receipts.repartition(parts, "event_id").groupBy("event_id").agg(
         F.min("receipt_id").alias("_first"), (F.count(F.lit(1)) - 1).alias("_repeats"), F.min("received_at").alias("_received")
     )
+    messages = delivery_events.select("event_id", "shipment_id", parse_timestamp("event_timestamp").alias("_at")).repartition(parts, "event_id")
     events = (
-        distinct_events(delivery_events, "shipment_id", "event_timestamp")
-        .select("event_id", "shipment_id", parse_timestamp("event_timestamp").alias("_at"))
+        distinct_events(messages, "shipment_id", "_at")
         .join(receipts, "event_id", "left")
         .withColumn("_second", _seconds(F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), "_at"))
         .withColumn("month", month_start("_at"))
     )
-    timed = events.filter(F.col("_at").isNotNull())
-    later = Window.partitionBy("shipment_id").orderBy(F.desc("_second")).rangeBetween(Window.unboundedPreceding, -1)
-    judged = timed.withColumn("_late", F.min("_first").over(later) < F.col("_first"))
-    untimed = events.filter(F.col("_at").isNull()).withColumn("_late", F.lit(False))
-    counts = judged.unionByName(untimed).groupBy("month").agg(
+    # Events without a time come last, so they are in no other event's window.
+    later = Window.partitionBy("shipment_id").orderBy(F.desc_nulls_last("_second")).rangeBetween(Window.unboundedPreceding, -1)
+    judged = events.repartition(parts, "shipment_id").withColumn("_late", F.col("_second").isNotNull() & (F.min("_first").over(later) < F.col("_first")))
+    counts = judged.groupBy("month").agg(
         F.count(F.lit(1)).alias("events"),
         F.count_if("_late").alias("late_events"),
         F.coalesce(F.sum("_repeats"), F.lit(0)).alias("repeated_messages"),
     )
-    delays = frequencies(timed.filter(F.col("_received").isNotNull()), ["month"], _seconds("_at", "_received"))
+    delays = frequencies(events.filter(F.col("_at").isNotNull() & F.col("_received").isNotNull()), ["month"], _seconds("_at", "_received"))
     median = summarize(delays, ["month"], {"median": "0.5"}, places=1).select("month", "median")
     return counts.join(median, "month", "left").select(
         "month",
